@@ -74,8 +74,8 @@ def age_on(birth: "Column | str", as_of: "str | _dt.date") -> Column:
 
 
 def strip(c: "Column | str") -> Column:
-    """Remove all leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Remove all leading and trailing white space: Unicode spaces, tabs, line breaks and separators."""
+    return F.regexp_replace(col_of(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
 def month_start(d: "Column | str") -> Column:
