@@ -71,7 +71,7 @@ PATIENT_COLUMNS = [
 ]
 
 
-def cleaned_patients(raw: DataFrame, ignore_case: bool = False) -> DataFrame:
+def cleaned_patients(raw: DataFrame, ignore_case: bool = False, carry: list[str] | None = None) -> DataFrame:
     """Parsed, deduplicated patient lines with their decision, keeping the delivered contact columns.
 
     Duplicates are lines equal in first and last name as delivered and in
@@ -89,6 +89,7 @@ def cleaned_patients(raw: DataFrame, ignore_case: bool = False) -> DataFrame:
         restrict_domain("blood_type", BLOOD_TYPES).alias("blood_type"),
         nullify_tokens("insurance_id", MISSING_ID_TOKENS).alias("insurance_id"),
         "phone", "email", "address", "city", "state", "zip_code", "insurance_provider",
+        *(carry or []),
     )
     if ignore_case:
         parsed = parsed.withColumn("_fn", F.lower("first_name")).withColumn("_ln", F.lower("last_name"))
@@ -114,7 +115,7 @@ ADMISSION_COLUMNS = [
 ]
 
 
-def clean_admissions(raw: DataFrame, reconcile: bool = True) -> DataFrame:
+def clean_admissions(raw: DataFrame, reconcile: bool = True, carry: list[str] | None = None) -> DataFrame:
     """Cleaned stay lines, one per delivered stay number (lowest ``extract_seq`` wins).
 
     The flag is cleared when the day count is missing and the day count is
@@ -145,6 +146,7 @@ def clean_admissions(raw: DataFrame, reconcile: bool = True) -> DataFrame:
         normalize_code("primary_diagnosis_code").alias("primary_diagnosis_code"),
         flag_out.alias("readmission_flag"),
         days_out.alias("days_to_readmission"),
+        *(carry or []),
     )
     reasons = REJECT_REASONS["admissions"]
     decided = _with_decision(
@@ -154,7 +156,7 @@ def clean_admissions(raw: DataFrame, reconcile: bool = True) -> DataFrame:
             (valid_icd10("primary_diagnosis_code"), reasons[1]),
         ],
     )
-    return decided.select(ADMISSION_COLUMNS)
+    return decided.select(*ADMISSION_COLUMNS, *(carry or []))
 
 
 LAB_COLUMNS = [
@@ -163,8 +165,12 @@ LAB_COLUMNS = [
 ]
 
 
-def clean_lab_results(raw: DataFrame) -> DataFrame:
-    """Cleaned lab lines, one per delivered line (no duplicate removal); a pure projection."""
+def clean_lab_results(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Cleaned lab lines, one per delivered line (no duplicate removal); a pure projection.
+
+    ``carry`` names extra input columns passed through unchanged (as in the
+    other cleaners), for example the delivered line kept for quarantine.
+    """
     value = parse_number("result_value")
     lo, hi = parse_reference_range("reference_range")
     parsed = raw.select(
@@ -177,6 +183,7 @@ def clean_lab_results(raw: DataFrame) -> DataFrame:
         "result_unit",
         lo.alias("reference_min"),
         hi.alias("reference_max"),
+        *(carry or []),
     ).withColumn("is_abnormal", is_abnormal("result_value", "reference_min", "reference_max"))
     reasons = REJECT_REASONS["lab_results"]
     decided = _with_decision(
@@ -186,7 +193,7 @@ def clean_lab_results(raw: DataFrame) -> DataFrame:
             (~blank("source_admission_id"), reasons[1]),
         ],
     )
-    return decided.select(LAB_COLUMNS)
+    return decided.select(*LAB_COLUMNS, *(carry or []))
 
 
 def transform_stats(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> DataFrame:

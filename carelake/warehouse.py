@@ -132,3 +132,20 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one raw extract table ``<folder>/<table>.parquet`` as delivered."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+
+
+LOADED_TABLES = ["patients", "admissions", "lab_results", "etl_run_log"]
+
+
+def with_loaded_parts(warehouse: Warehouse, target: str, tables: list[str] | None = None) -> Warehouse:
+    """The warehouse plus every committed part that loads have appended below ``target``.
+
+    Appends go to ``<target>/<table>/<run>``; parts without a _SUCCESS
+    marker belong to a write that did not finish and are ignored.
+    """
+    wh = warehouse
+    for name in tables or LOADED_TABLES:
+        for part in list_subdirs(wh.spark, f"{target.rstrip('/')}/{name}"):
+            if committed(wh.spark, part):
+                wh = wh.with_appended(name, part)
+    return wh
