@@ -46,6 +46,16 @@ def assign_surrogate_keys(raw_patients: DataFrame, patients: DataFrame) -> DataF
 # ---------------------------------------------------------------- patients
 
 
+def not_yet_stored(rows: DataFrame, table: DataFrame, source_key: str) -> DataFrame:
+    """Rows whose ``source_key`` matches no stored row, comparing null-safely.
+
+    A line without a source id is loaded once; a rerun finds the stored null
+    and adds it again no more than any other line.
+    """
+    known = table.select(F.col(source_key).alias("_known")).distinct()
+    return rows.join(known, rows[source_key].eqNullSafe(known["_known"]), "left_anti")
+
+
 def new_patients(cleaned: DataFrame, patients: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Accepted extract patients whose source id is not yet in ``patients``, as warehouse rows.
 
@@ -54,10 +64,9 @@ def new_patients(cleaned: DataFrame, patients: DataFrame, run_time: dt.datetime)
     :func:`carelake.operators.cleaning.cleaned_patients`.
     """
     accepted = cleaned.filter("accepted")
-    known = patients.select(F.col("source_patient_id")).distinct()
-    fresh = accepted.join(known, "source_patient_id", "left_anti")
+    fresh = not_yet_stored(accepted, patients, "source_patient_id")
     first = fresh.groupBy("source_patient_id").agg(F.min("extract_seq").alias("extract_seq"))
-    chosen = fresh.join(first, ["source_patient_id", "extract_seq"], "left_semi").dropDuplicates(["extract_seq"])
+    chosen = fresh.join(first, "extract_seq", "left_semi").dropDuplicates(["extract_seq"])
     now = F.lit(run_time).cast("timestamp_ntz")
     keyed = with_new_keys(chosen, patients, "patient_id", ["extract_seq"])
     return conform(keyed.withColumn("created_at", now).withColumn("updated_at", now), "patients")
@@ -110,8 +119,7 @@ def resolve_stays(cleaned: DataFrame, patients: DataFrame, doctors: DataFrame, d
 def new_admissions(resolved: DataFrame, admissions: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Resolved stays whose source id is not yet in ``admissions``, as warehouse rows with new keys."""
     linked = resolved.filter(F.col("orphan_reason").isNull())
-    known = admissions.select("source_admission_id").distinct()
-    fresh = linked.join(known, "source_admission_id", "left_anti")
+    fresh = not_yet_stored(linked, admissions, "source_admission_id")
     keyed = with_new_keys(fresh, admissions, "admission_id", ["extract_seq"])
     return conform(keyed.withColumn("created_at", F.lit(run_time).cast("timestamp_ntz")), "admissions")
 

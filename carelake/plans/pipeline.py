@@ -121,7 +121,7 @@ def validate_new_rows(plan: LoadPlan) -> list[str]:
     """Problems that would break the warehouse's keys or links; empty when the load may be written."""
     problems = []
     checks = {
-        "patients": (plan.new_patients, ["patient_id", "source_patient_id"]),
+        "patients": (plan.new_patients, ["patient_id"]),
         "admissions": (plan.new_admissions, ["admission_id", "patient_id", "doctor_id", "department_id",
                                              "admission_date", "primary_diagnosis_code"]),
         "lab_results": (plan.new_lab_results, ["lab_result_id", "admission_id", "test_date"]),
