@@ -106,7 +106,7 @@ def resolve_stays(cleaned: DataFrame, patients: DataFrame, doctors: DataFrame, d
     joined = (
         accepted.join(by_patient, "_pid", "left")
         .join(by_doctor, "_did", "left")
-        .join(F.broadcast(by_name), "department", "left")
+        .join(by_name, "department", "left")
     )
     reason = F.when(F.col("patient_id").isNull(), "Unresolved patient_id").when(
         F.col("doctor_id").isNull(), "Unresolved doctor_id"

@@ -21,7 +21,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import loading
@@ -118,7 +118,10 @@ def plan_load(wh: Warehouse, raw: dict[str, DataFrame], cleaned: dict[str, DataF
 
 
 def validate_new_rows(plan: LoadPlan) -> list[str]:
-    """Problems that would break the warehouse's keys or links; empty when the load may be written."""
+    """Problems that would break the warehouse's keys or links; empty when the load may be written.
+
+    All three tables are checked in one job: one aggregate row per table.
+    """
     problems = []
     checks = {
         "patients": (plan.new_patients, ["patient_id"]),
@@ -126,18 +129,21 @@ def validate_new_rows(plan: LoadPlan) -> list[str]:
                                              "admission_date", "primary_diagnosis_code"]),
         "lab_results": (plan.new_lab_results, ["lab_result_id", "admission_id", "test_date"]),
     }
+    parts = []
     for table, (df, required) in checks.items():
         key = required[0]
-        row = df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct(key).alias("keys"),
-            *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in required],
-        ).first()
+        nulls = F.array(*[F.struct(F.lit(c).alias("column"), F.count_if(F.col(c).isNull()).alias("rows"))
+                          for c in required])
+        parts.append(df.agg(
+            F.lit(table).alias("table"), F.lit(key).alias("key"), F.count(F.lit(1)).alias("n"),
+            F.count_distinct(key).alias("keys"), nulls.alias("nulls"),
+        ))
+    for row in reduce(DataFrame.unionByName, parts).collect():
         if row["keys"] != row["n"]:
-            problems.append(f"{table}: {row['n'] - row['keys']} repeated {key} values")
-        for c in required:
-            if row[f"null_{c}"]:
-                problems.append(f"{table}: {row[f'null_{c}']} rows without {c}")
+            problems.append(f"{row['table']}: {row['n'] - row['keys']} repeated {row['key']} values")
+        for entry in row["nulls"]:
+            if entry["rows"]:
+                problems.append(f"{row['table']}: {entry['rows']} rows without {entry['column']}")
     return problems
 
 
@@ -165,10 +171,12 @@ def audit_row(
     return conform(row.crossJoin(start).withColumn("log_id", F.col("_m") + 1), "etl_run_log")
 
 
-def _append(df: DataFrame, target: str, table: str, run_id: str) -> str:
+def _append(df: DataFrame, target: str, table: str, run_id: str) -> int:
+    """Append ``df`` as a new committed part of ``table``; returns the rows written (observed while writing)."""
     path = f"{target.rstrip('/')}/{table}/{run_id}"
-    conform(df, table).write.mode("errorifexists").parquet(path)
-    return path
+    written = Observation(f"append_{table}")
+    conform(df, table).observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    return written.get["n"]
 
 
 def run_etl(
@@ -203,7 +211,7 @@ def run_etl(
         written = {}
         for table, rows in (("patients", plan.new_patients), ("admissions", plan.new_admissions),
                             ("lab_results", plan.new_lab_results)):
-            written[table] = spark.read.parquet(_append(rows, target, table, run_id)).count()
+            written[table] = _append(rows, target, table, run_id)
             if after_write:
                 after_write(table)
         plan.quarantine.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/quarantine/{run_id}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.schemas import RAW_COLUMNS, RAW_TABLES
@@ -101,13 +101,14 @@ def stage_raw_extracts(
     """Replace ``<staging_dir>/<source>_staging`` with every line of each extract, unvalidated.
 
     Returns one row per source with the number of staged lines, counted
-    from what was written.
+    while writing (an observed metric, so the lines are read once).
     """
     when = load_time or dt.datetime.now()
     rows = []
     extracts = read_extracts(spark, extracts_dir, fmt)
     for source, df in extracts.items():
         path = f"{staging_dir.rstrip('/')}/{source}_staging"
-        staged(df, when).write.mode("overwrite").parquet(path)
-        rows.append((source, spark.read.parquet(path).count()))
+        seen = Observation(f"staged_{source}")
+        staged(df, when).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        rows.append((source, seen.get["n"]))
     return spark.createDataFrame(rows, "source_name string, rows_staged bigint")
