@@ -28,6 +28,7 @@ from carelake.functions.exprs import (
     to_date_param,
 )
 from carelake.functions.ranking import assign_tiles
+from carelake.operators.windows import HOT_ROWS, previous_in_group
 from carelake.warehouse import Warehouse, as_warehouse
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -372,14 +373,20 @@ def monthly_trend_of(adm: DataFrame) -> DataFrame:
     ).orderBy("admission_month")
 
 
-def days_since_last_discharge(spark: SparkSession, warehouse: "Warehouse | str") -> DataFrame:
-    """For every stay, the previous stay's discharge date and the days from it to this admission."""
+def days_since_last_discharge(
+    spark: SparkSession, warehouse: "Warehouse | str", hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """For every stay, the previous stay's discharge date and the days from it to this admission.
+
+    Patients with more than ``hot_rows`` stays are split by month so that no
+    single task orders all of one patient's stays (see
+    :mod:`carelake.operators.windows`).
+    """
     wh = _wh(spark, warehouse)
-    w = Window.partitionBy("patient_id").orderBy("admission_date", "admission_id")
-    stays = wh.admissions.select(
-        "patient_id", "admission_id", "admission_date", "discharge_date", "primary_diagnosis_code",
-        F.lag("discharge_date").over(w).alias("prev_discharge_date"),
-    )
+    base = wh.admissions.select(
+        "patient_id", "admission_id", "admission_date", "discharge_date", "primary_diagnosis_code")
+    stays = previous_in_group(base, "patient_id", ["admission_date", "admission_id"], "discharge_date",
+                              "prev_discharge_date", "admission_date", hot_rows)
     names = wh.patients.select("patient_id", person_name().alias("patient_name"))
     return (
         stays.join(names, "patient_id")

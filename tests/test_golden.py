@@ -94,3 +94,14 @@ def test_executive_summary_needs_a_flag(spark, golden, tmp_path):
     path = str(tmp_path / "admissions.parquet")
     unflagged.write.parquet(path)
     assert analytics.executive_summary(spark, wh.with_locations("admissions", (path,))).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_split_previous_equals_plain_window(spark, scale):
+    from tests.conftest import data_dir
+
+    folder = data_dir(scale)
+    plain = analytics.days_since_last_discharge(spark, folder).collect()
+    # A threshold of 3 stays sends every patient with more stays through the month-split path.
+    split = analytics.days_since_last_discharge(spark, folder, hot_rows=3).collect()
+    assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, split), key=str)
