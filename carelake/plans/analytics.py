@@ -627,3 +627,94 @@ def derive_length_of_stay(spark: SparkSession, warehouse: "Warehouse | str") ->
     """Each stay's length in days (discharge minus admission), null while open."""
     adm = _wh(spark, warehouse).admissions
     return adm.select("admission_id", length_of_stay().alias("length_of_stay"))
+
+
+def readmission_pairs_by_department(spark: SparkSession, warehouse: "Warehouse | str", days: int = 30) -> DataFrame:
+    """Readmission pairs grouped by the department of the first stay.
+
+    Per department: pairs (every qualifying pair of stays, by the same rule
+    as the pairs report but without requiring a patients row), distinct patients with at least one pair, the exact mean gap in days
+    (half up, 1 place) and the share of pairs whose second stay began within
+    7 days (half up, 2 places).  Departments without pairs are absent.
+    """
+    wh = _wh(spark, warehouse)
+    adm = wh.admissions
+    width = days + 1
+    first = (
+        adm.filter(F.col("discharge_date").isNotNull())
+        .groupBy("patient_id", "department_id", "admission_date", "discharge_date")
+        .agg(F.count(F.lit(1)).alias("c1"))
+        .withColumn("bucket", F.explode(F.array(
+            integral_div(F.unix_date("discharge_date"), F.lit(width)),
+            integral_div(F.unix_date("discharge_date"), F.lit(width)) + 1,
+        )))
+    )
+    second = (
+        adm.groupBy("patient_id", F.col("admission_date").alias("readmission_date"))
+        .agg(F.count(F.lit(1)).alias("c2"))
+        .withColumn("bucket", integral_div(F.unix_date("readmission_date"), F.lit(width)))
+    )
+    gap = F.datediff("readmission_date", "discharge_date")
+    pairs = (
+        first.join(second, ["patient_id", "bucket"])
+        .filter((F.col("readmission_date") > F.col("admission_date")) & gap.between(0, days))
+        .select("patient_id", "department_id", gap.alias("gap"), (F.col("c1") * F.col("c2")).alias("copies"))
+    )
+    g = pairs.groupBy("department_id").agg(
+        F.sum("copies").alias("pairs"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.sum(F.col("gap") * F.col("copies")).alias("gap_sum"),
+        F.sum(F.when(F.col("gap") <= 7, F.col("copies")).otherwise(0)).alias("within_week"),
+    )
+    named = g.join(wh.departments.select("department_id", "department_name"), "department_id")
+    by_name = named.groupBy("department_name").agg(
+        F.sum("pairs").alias("pairs"), F.sum("patients").alias("patients"),
+        F.sum("gap_sum").alias("gap_sum"), F.sum("within_week").alias("within_week"),
+    )
+    return by_name.select(
+        "department_name",
+        F.col("pairs").cast("long").alias("readmission_pairs"),
+        F.col("patients").cast("long").alias("patients_readmitted"),
+        rounded_ratio("gap_sum", "pairs", 1).alias("avg_days_between"),
+        pct("within_week", "pairs").alias("within_7_days_pct"),
+    ).orderBy(F.col("readmission_pairs").desc(), "department_name")
+
+
+STAY_LENGTH_BANDS = ["Open", "0-2 days", "3-7 days", "8-14 days", "15-30 days", "31+ days"]
+
+
+def lab_abnormality_by_stay_length(spark: SparkSession, warehouse: "Warehouse | str") -> DataFrame:
+    """Stays banded by length of stay, with their abnormal-lab share and readmission rate.
+
+    Bands: 'Open' (no discharge), '0-2 days' (negative lengths from bad data
+    included), '3-7 days', '8-14 days', '15-30 days', '31+ days'.  Per band:
+    stays, stays with labs, lab results, abnormal results, the abnormal share
+    of results and the readmission rate of the band's stays (both exact, half
+    up, 2 places).  Lab rows are reduced to one row per stay before joining.
+    """
+    wh = _wh(spark, warehouse)
+    los = length_of_stay()
+    band = (
+        F.when(los.isNull(), STAY_LENGTH_BANDS[0])
+        .when(los <= 2, STAY_LENGTH_BANDS[1])
+        .when(los <= 7, STAY_LENGTH_BANDS[2])
+        .when(los <= 14, STAY_LENGTH_BANDS[3])
+        .when(los <= 30, STAY_LENGTH_BANDS[4])
+        .otherwise(STAY_LENGTH_BANDS[5])
+    )
+    labs = wh.lab_results.groupBy("admission_id").agg(
+        F.count(F.lit(1)).alias("labs"), F.count_if("is_abnormal").alias("abnormal"))
+    stays = wh.admissions.select("admission_id", "readmission_flag", band.alias("stay_length_band"))
+    g = stays.join(labs, "admission_id", "left").groupBy("stay_length_band").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count("labs").alias("stays_with_labs"),
+        F.coalesce(F.sum("labs"), F.lit(0)).alias("lab_results"),
+        F.coalesce(F.sum("abnormal"), F.lit(0)).alias("abnormal_results"),
+        flag_count().alias("r"),
+    )
+    order = F.array_position(F.array(*[F.lit(b) for b in STAY_LENGTH_BANDS]), F.col("stay_length_band"))
+    return g.select(
+        "stay_length_band", "stays", "stays_with_labs", "lab_results", "abnormal_results",
+        pct("abnormal_results", "lab_results").alias("abnormal_share_pct"),
+        pct("r", "stays").alias("readmission_rate_pct"),
+    ).orderBy(order)

@@ -328,3 +328,39 @@ ANALYTICS_SQL: dict[str, str] = {
     "admission_frequency_tiers": ADMISSION_FREQUENCY_TIERS_SQL,
     "derive_length_of_stay": DERIVE_LENGTH_OF_STAY_SQL,
 }
+
+READMISSION_PAIRS_BY_DEPARTMENT_SQL = f"""
+WITH pairs AS (
+  SELECT a1.department_id, a1.patient_id, CAST(a2.admission_date - a1.discharge_date AS BIGINT) AS gap
+  FROM admissions a1
+  JOIN admissions a2 ON a1.patient_id = a2.patient_id AND a2.admission_date > a1.admission_date
+  WHERE a1.discharge_date IS NOT NULL AND a2.admission_date - a1.discharge_date BETWEEN 0 AND 30)
+SELECT d.department_name, count(*) AS readmission_pairs, count(DISTINCT p.patient_id) AS patients_readmitted,
+       {mean1_sql("sum(p.gap)", "count(*)")} AS avg_days_between,
+       {pct_sql("count(*) FILTER (WHERE p.gap <= 7)", "count(*)")} AS within_7_days_pct
+FROM pairs p JOIN departments d ON d.department_id = p.department_id
+GROUP BY d.department_name
+ORDER BY readmission_pairs DESC, d.department_name
+"""
+
+LAB_ABNORMALITY_BY_STAY_LENGTH_SQL = f"""
+WITH labs AS (
+  SELECT admission_id, count(*) AS labs, count(*) FILTER (WHERE is_abnormal) AS abnormal
+  FROM lab_results GROUP BY admission_id),
+s AS (
+  SELECT a.admission_id, a.readmission_flag, l.labs, l.abnormal,
+         CASE WHEN a.discharge_date IS NULL THEN 'Open'
+              WHEN {LOS} <= 2 THEN '0-2 days' WHEN {LOS} <= 7 THEN '3-7 days'
+              WHEN {LOS} <= 14 THEN '8-14 days' WHEN {LOS} <= 30 THEN '15-30 days'
+              ELSE '31+ days' END AS stay_length_band
+  FROM admissions a LEFT JOIN labs l ON l.admission_id = a.admission_id)
+SELECT stay_length_band, count(*) AS stays, count(labs) AS stays_with_labs,
+       coalesce(sum(labs), 0) AS lab_results, coalesce(sum(abnormal), 0) AS abnormal_results,
+       {pct_sql("coalesce(sum(abnormal), 0)", "coalesce(sum(labs), 0)")} AS abnormal_share_pct,
+       {pct_sql("count(*) FILTER (WHERE readmission_flag)", "count(*)")} AS readmission_rate_pct
+FROM s GROUP BY stay_length_band
+ORDER BY list_position(['Open', '0-2 days', '3-7 days', '8-14 days', '15-30 days', '31+ days'], stay_length_band)
+"""
+
+ANALYTICS_SQL["readmission_pairs_by_department"] = READMISSION_PAIRS_BY_DEPARTMENT_SQL
+ANALYTICS_SQL["lab_abnormality_by_stay_length"] = LAB_ABNORMALITY_BY_STAY_LENGTH_SQL
