@@ -160,6 +160,58 @@ def check_foreign_keys(wh: Warehouse) -> DataFrame:
 
 DEPENDANTS_OF_ADMISSIONS = ["diagnoses", "medications", "lab_results"]
 
+# What deleting a parent row does to each child: (child, column, rule) per parent table.
+DELETE_RULES: dict[str, list[tuple[str, str, str]]] = {
+    "departments": [("doctors", "department_id", "restrict"), ("admissions", "department_id", "restrict")],
+    "patients": [("admissions", "patient_id", "restrict")],
+    "doctors": [("admissions", "doctor_id", "restrict"), ("medications", "prescribed_by", "set_null")],
+    "admissions": [("diagnoses", "admission_id", "cascade"), ("medications", "admission_id", "cascade"),
+                   ("lab_results", "admission_id", "cascade")],
+}
+
+
+class DeleteRefused(ValueError):
+    """A delete would leave child rows pointing at a removed parent under a restrict rule."""
+
+
+def delete_rows(wh: Warehouse, table: str, keys: DataFrame, target: str) -> tuple[Warehouse, DataFrame]:
+    """Delete the rows of ``table`` whose primary key is in ``keys`` (one column), honouring the delete rules.
+
+    Restrict rules refuse the delete when a child still points at a deleted
+    row; cascade rules delete those children (recursively); set-null rules
+    clear the child's column.  Every changed table is rewritten as a new
+    version below ``target``.  Returns the new warehouse and rows deleted and
+    remaining per changed table.
+    """
+    pk = PRIMARY_KEYS[table]
+    doomed = keys.select(F.col(keys.columns[0]).alias(pk)).distinct()
+    for child, column, rule in DELETE_RULES.get(table, []):
+        if rule == "restrict":
+            blocking = wh.table(child).join(doomed.withColumnRenamed(pk, column), column, "left_semi")
+            if not blocking.isEmpty():
+                raise DeleteRefused(f"{child}.{column} still refers to rows being deleted from {table}")
+    changes: list[tuple[str, int, int]] = []
+    before = wh.table(table).count()
+    new_wh = wh.rewrite(table, wh.table(table).join(doomed, pk, "left_anti"), target)
+    changes.append((table, before - new_wh.table(table).count(), new_wh.table(table).count()))
+    for child, column, rule in DELETE_RULES.get(table, []):
+        if rule == "cascade":
+            child_pk = PRIMARY_KEYS[child]
+            child_keys = wh.table(child).join(doomed.withColumnRenamed(pk, column), column, "left_semi").select(child_pk)
+            new_wh, more = delete_rows(new_wh, child, child_keys, target)
+            changes.extend(tuple(r) for r in more.collect())
+        elif rule == "set_null":
+            rows = new_wh.table(child)
+            hit = doomed.withColumnRenamed(pk, "_gone").withColumn("_hit", F.lit(True))
+            cleared = rows.join(hit, rows[column] == hit["_gone"], "left").select(
+                *[F.when(F.col("_hit"), F.lit(None)).otherwise(rows[c]).alias(c) if c == column else rows[c]
+                  for c in rows.columns])
+            n = rows.count()
+            new_wh = new_wh.rewrite(child, cleared, target)
+            changes.append((child, 0, n))
+    summary = wh.spark.createDataFrame(changes, "table_name string, rows_deleted bigint, rows_remaining bigint")
+    return new_wh, summary
+
 
 def delete_admissions_before(wh: Warehouse, cutoff: "str | dt.date", target: str) -> tuple[Warehouse, DataFrame]:
     """Delete stays admitted before ``cutoff`` and, by cascade, their diagnoses, medications and labs.
@@ -170,20 +222,8 @@ def delete_admissions_before(wh: Warehouse, cutoff: "str | dt.date", target: str
     rows deleted and remaining.
     """
     day = to_date_param(cutoff)
-    adm = wh.admissions
-    doomed = adm.filter(F.col("admission_date") < F.lit(day)).select("admission_id")
-    before = {t: wh.table(t).count() for t in ["admissions", *DEPENDANTS_OF_ADMISSIONS]}
-    new_wh = wh.rewrite("admissions", adm.filter(~F.coalesce(F.col("admission_date") < F.lit(day), F.lit(False))),
-                        target)
-    for t in DEPENDANTS_OF_ADMISSIONS:
-        kept = wh.table(t).join(doomed, "admission_id", "left_anti")
-        new_wh = new_wh.rewrite(t, kept, target)
-    rows = []
-    for t, n in before.items():
-        after = new_wh.table(t).count()
-        rows.append((t, n - after, after))
-    summary = wh.spark.createDataFrame(rows, "table_name string, rows_deleted bigint, rows_remaining bigint")
-    return new_wh, summary
+    doomed = wh.admissions.filter(F.col("admission_date") < F.lit(day)).select("admission_id")
+    return delete_rows(wh, "admissions", doomed, target)
 
 
 TRUNCATED_WITH_PATIENTS = ["patients", "admissions", "diagnoses", "medications", "lab_results"]

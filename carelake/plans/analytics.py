@@ -487,13 +487,14 @@ def readmission_by_insurer(spark: SparkSession, warehouse: "Warehouse | str") ->
 
 
 def approx_readmission_by_insurer(
-    spark: SparkSession, warehouse: "Warehouse | str", rsd: float = 0.01, exact_below: int = 5000
+    spark: SparkSession, warehouse: "Warehouse | str", rsd: float = 0.005, exact_below: int = 5000
 ) -> DataFrame:
     """Insurer report whose patient counts come from a HyperLogLog++ sketch.
 
     Stays are joined to their patient's insurer and summed per insurer
     without a per-patient shuffle; distinct patients are estimated with
-    relative standard deviation ``rsd``.  Providers whose estimate is below
+    relative standard deviation ``rsd`` (0.5%, so a 2% error is a
+    four-sigma event).  Providers whose estimate is below
     ``exact_below`` get an exact count instead, so small groups are never
     approximated.
     """

@@ -21,7 +21,7 @@ from carelake.plans import pipeline
 from carelake.plans.dashboard import dashboard_refresh
 from carelake.sources.export import export_table
 from carelake.sources.raw import read_extract, read_extracts, stage_raw_extracts
-from carelake.warehouse import Warehouse, as_warehouse, conform, path_exists, scratch_path
+from carelake.warehouse import Warehouse, as_warehouse, conform, new_version_path, path_exists, scratch_path
 
 
 def _target(spark: SparkSession, target: str | None, label: str) -> str:
@@ -74,7 +74,7 @@ def surrogate_keys_for_patient_extract(spark: SparkSession, folder: str) -> Data
 def _plan(spark: SparkSession, folder: str, target: str, now: dt.datetime) -> pipeline.LoadPlan:
     wh = pipeline.loaded_warehouse(spark, folder, target)
     raw = read_extracts(spark, folder)
-    cleaned = pipeline.persist_cleaned(pipeline.clean_all(raw), f"{target}/cleaned/{now:%Y%m%dT%H%M%S%f}")
+    cleaned = pipeline.persist_cleaned(pipeline.clean_all(raw), new_version_path(f"{target}/cleaned", "run"))
     return pipeline.plan_load(wh, raw, cleaned, now)
 
 
@@ -82,8 +82,8 @@ def quarantine_rejects(spark: SparkSession, folder: str, target: str | None = No
     """Write every rejected or unlinkable extract line, with its reason and delivered values, to a quarantine table."""
     out = _target(spark, target, "quarantine")
     plan = _plan(spark, folder, out, dt.datetime.now())
-    path = f"{out}/quarantine"
-    plan.quarantine.write.mode("overwrite").parquet(path)
+    path = new_version_path(f"{out}/quarantine", "q")
+    plan.quarantine.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("source_name", "extract_seq", "rejection_reason")
 
 
@@ -92,17 +92,17 @@ def _load(spark: SparkSession, folder: str, target: str | None, tables: list[str
     now = dt.datetime.now().replace(microsecond=0)
     plan = _plan(spark, folder, out, now)
     rows = {"patients": plan.new_patients, "admissions": plan.new_admissions, "lab_results": plan.new_lab_results}
-    run = f"load-{now:%Y%m%dT%H%M%S}"
+    run = new_version_path("", "load").lstrip("/")
     written = None
     for table in tables:
         path = f"{out}/{table}/{run}"
         conform(rows[table], table).write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
     if "admissions" in tables:
-        plan.resolved_stays.filter(F.col("orphan_reason").isNotNull()).write.mode("overwrite").parquet(
+        plan.resolved_stays.filter(F.col("orphan_reason").isNotNull()).write.mode("errorifexists").parquet(
             f"{out}/quarantine/admissions-{run}")
     if "lab_results" in tables:
-        plan.resolved_labs.filter(F.col("orphan_reason").isNotNull()).write.mode("overwrite").parquet(
+        plan.resolved_labs.filter(F.col("orphan_reason").isNotNull()).write.mode("errorifexists").parquet(
             f"{out}/quarantine/lab_results-{run}")
     return written
 

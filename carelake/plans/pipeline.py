@@ -76,7 +76,7 @@ def persist_cleaned(cleaned: dict[str, DataFrame], folder: str) -> dict[str, Dat
     out = {}
     for source, df in cleaned.items():
         path = f"{folder.rstrip('/')}/{source}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         out[source] = spark.read.parquet(path)
     return out
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.schemas import RAW_COLUMNS, RAW_TABLES
-from carelake.warehouse import path_exists
+from carelake.warehouse import latest_version, new_version_path, path_exists
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -100,15 +100,26 @@ def stage_raw_extracts(
 ) -> DataFrame:
     """Replace ``<staging_dir>/<source>_staging`` with every line of each extract, unvalidated.
 
-    Returns one row per source with the number of staged lines, counted
-    while writing (an observed metric, so the lines are read once).
+    Each run writes a new version folder of the staging table and readers
+    take the newest committed one (:func:`read_staging`), so the table is
+    replaced without deleting anything in place.  Returns one row per source
+    with the number of staged lines, counted while writing (an observed
+    metric, so the lines are read once).
     """
     when = load_time or dt.datetime.now()
     rows = []
     extracts = read_extracts(spark, extracts_dir, fmt)
     for source, df in extracts.items():
-        path = f"{staging_dir.rstrip('/')}/{source}_staging"
+        path = new_version_path(f"{staging_dir.rstrip('/')}/{source}_staging", "load")
         seen = Observation(f"staged_{source}")
-        staged(df, when).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        staged(df, when).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
         rows.append((source, seen.get["n"]))
     return spark.createDataFrame(rows, "source_name string, rows_staged bigint")
+
+
+def read_staging(spark: SparkSession, staging_dir: str, source: str) -> DataFrame:
+    """The current contents of one staging table (its newest committed version)."""
+    path = latest_version(spark, f"{staging_dir.rstrip('/')}/{source}_staging")
+    if path is None:
+        raise FileNotFoundError(f"staging table {source}_staging not found below {staging_dir}")
+    return spark.read.parquet(path)

@@ -2,9 +2,10 @@
 
 Extract lines arrive as Parquet files in a landing folder, in delivery
 order.  Each stream keeps its progress in a checkpoint folder, and every
-micro-batch writes its results to a folder named after its batch id with
-overwrite, so a batch replayed after a failure replaces its own partial
-output: no line is lost and none is counted twice.
+micro-batch writes its results to a new attempt folder below a folder named
+after its batch id.  Readers take the newest committed attempt of each
+batch, so a batch replayed after a failure supersedes its own partial
+output without deleting anything: no line is lost and none is counted twice.
 
 * :func:`ingest_labs` cleans each batch exactly as the batch cleaner does
   (cleaning labs is row-local), appends accepted, linked results to
@@ -29,7 +30,7 @@ from carelake.operators import loading
 from carelake.operators.cleaning import ADMISSION_COLUMNS, LAB_COLUMNS, clean_admissions, clean_lab_results, keep_first
 from carelake.schemas import WAREHOUSE_SCHEMAS, raw_schema
 from carelake.sources.raw import normalize_columns
-from carelake.warehouse import Warehouse, as_warehouse, committed, conform, list_subdirs
+from carelake.warehouse import Warehouse, as_warehouse, conform, latest_version, list_subdirs, new_version_path
 
 
 def read_landing(spark: SparkSession, landing: str, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -42,13 +43,20 @@ def read_landing(spark: SparkSession, landing: str, source: str, files_per_batch
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:010d}"
+    """A new attempt folder for one batch's output below ``root``."""
+    return new_version_path(f"{root.rstrip('/')}/batch={batch_id:010d}", "a")
 
 
 def _committed_parts(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    parts = [p for p in list_subdirs(spark, root) if committed(spark, p)]
-    if before is not None:
-        parts = [p for p in parts if int(p.rstrip("/").rsplit("batch=", 1)[1]) < before]
+    """The newest committed attempt of every batch below ``root`` (batches before ``before`` only)."""
+    parts = []
+    for batch in list_subdirs(spark, root):
+        number = int(batch.rstrip("/").rsplit("batch=", 1)[1])
+        if before is not None and number >= before:
+            continue
+        latest = latest_version(spark, batch)
+        if latest is not None:
+            parts.append(latest)
     return parts
 
 
@@ -61,6 +69,11 @@ def _read_parts(spark: SparkSession, root: str, schema=None, before: int | None
     return reader.parquet(*parts)
 
 
+def read_stream_output(spark: SparkSession, output: str, name: str) -> DataFrame | None:
+    """Everything a stream has committed to ``<output>/<name>`` (newest attempt of each batch)."""
+    return _read_parts(spark, f"{output.rstrip('/')}/{name}")
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -93,9 +106,9 @@ def ingest_labs(
     base_labs = wh.lab_results
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = clean_lab_results(normalize_columns(batch))
-        lines.write.mode("overwrite").parquet(_batch_dir(f"{out}/lines", batch_id))
-        lines = spark.read.parquet(_batch_dir(f"{out}/lines", batch_id))
+        lines_path = _batch_dir(f"{out}/lines", batch_id)
+        clean_lab_results(normalize_columns(batch)).write.mode("errorifexists").parquet(lines_path)
+        lines = spark.read.parquet(lines_path)
         earlier_rows = _read_parts(spark, f"{out}/lab_results", WAREHOUSE_SCHEMAS["lab_results"], batch_id)
         current = base_labs if earlier_rows is None else base_labs.unionByName(earlier_rows)
         resolved = loading.resolve_labs(lines, wh.admissions)
@@ -106,14 +119,14 @@ def ingest_labs(
         else:
             prior = None
         added = _new_stream_labs(resolved, held, prior, current, now)
-        added.write.mode("overwrite").parquet(_batch_dir(f"{out}/lab_results", batch_id))
+        added.write.mode("errorifexists").parquet(_batch_dir(f"{out}/lab_results", batch_id))
         loading.lab_rows(resolved).groupBy(*loading.LAB_CONTENT).agg(F.count(F.lit(1)).alias("n")).withColumn(
-            "batch", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_dir(f"{out}/seen", batch_id))
+            "batch", F.lit(batch_id)).write.mode("errorifexists").parquet(_batch_dir(f"{out}/seen", batch_id))
         rejected = lines.filter(~F.col("accepted")).select("extract_seq", "rejection_reason")
         orphans = resolved.filter(F.col("orphan_reason").isNotNull()).select(
             "extract_seq", F.col("orphan_reason").alias("rejection_reason"))
         rejected.unionByName(orphans).withColumn("source_name", F.lit("lab_results")).write.mode(
-            "overwrite").parquet(_batch_dir(f"{out}/quarantine", batch_id))
+            "errorifexists").parquet(_batch_dir(f"{out}/quarantine", batch_id))
 
     stream = read_landing(spark, landing, "lab_results", files_per_batch)
     query = (
@@ -178,9 +191,9 @@ def ingest_stays(
         if seen is not None:
             earlier = seen.select("admission_id")
             lines = lines.join(earlier, lines["admission_id"].eqNullSafe(earlier["admission_id"]), "left_anti")
-        lines.select("admission_id").withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
+        lines.select("admission_id").withColumn("batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
             _batch_dir(f"{out}/seen", batch_id))
-        clean_admissions(lines).write.mode("overwrite").parquet(_batch_dir(f"{out}/lines", batch_id))
+        clean_admissions(lines).write.mode("errorifexists").parquet(_batch_dir(f"{out}/lines", batch_id))
 
     stream = read_landing(spark, landing, "admissions", files_per_batch)
     query = (
@@ -210,7 +223,8 @@ def monthly_admissions_stream(
 
     Months are few, so the state holds one row per month and needs no
     watermark: a stay loaded a year late still updates its month.  Each
-    batch rewrites the whole (small) result table.
+    batch publishes the whole (small) result table as a new version; readers
+    take the newest.
     """
     out = output.rstrip("/")
     stream = (
@@ -223,7 +237,7 @@ def monthly_admissions_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/result")
+        batch.write.mode("errorifexists").parquet(new_version_path(f"{out}/result", f"b{batch_id:010d}"))
 
     query = (
         monthly.writeStream.outputMode("complete").foreachBatch(publish)
@@ -232,11 +246,11 @@ def monthly_admissions_stream(
         .start()
     )
     _run(query)
-    result = spark.read.parquet(f"{out}/result")
+    result = spark.read.parquet(latest_version(spark, f"{out}/result"))
     return result.select(
         "admission_month", "monthly_admissions", "monthly_readmissions",
         pct("monthly_readmissions", "monthly_admissions").alias("readmission_rate_pct"),
     ).orderBy("admission_month")
 
 
-__all__ = ["ingest_labs", "ingest_stays", "monthly_admissions_stream", "read_landing"]
+__all__ = ["ingest_labs", "ingest_stays", "monthly_admissions_stream", "read_landing", "read_stream_output"]

@@ -9,6 +9,7 @@ failed job leaves every table readable and a rerun can pick up from there.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -149,3 +150,14 @@ def with_loaded_parts(warehouse: Warehouse, target: str, tables: list[str] | Non
             if committed(wh.spark, part):
                 wh = wh.with_appended(name, part)
     return wh
+
+
+def new_version_path(root: str, label: str = "v") -> str:
+    """A fresh, time-ordered version folder below ``root`` (``<label>-<ns>-<id>``)."""
+    return f"{root.rstrip('/')}/{label}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version folder below ``root``, or None when there is none."""
+    versions = [p for p in list_subdirs(spark, root) if committed(spark, p)]
+    return max(versions, key=lambda p: p.rstrip("/").rsplit("/", 1)[-1]) if versions else None

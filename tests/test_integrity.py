@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from carelake.operators import integrity
 from carelake.schemas import WAREHOUSE_SCHEMAS
 from carelake.warehouse import Warehouse
@@ -110,3 +112,23 @@ def test_row_constraints_cover_all_tables(spark, scratch):
     got = sorted((r.table_name, r.row_id, r.rule) for r in integrity.check_row_constraints(wh, as_of=D(2025, 1, 1)).collect())
     assert ("patients", 1, "gender") in got and ("patients", 1, "blood_type") in got
     assert ("patients", 1, "date_of_birth") in got and ("lab_results", 1, "reference_range") in got
+
+
+def test_delete_rules(spark, scratch):
+    wh = write_tables(
+        spark, scratch + "/base",
+        departments=[(1, "ICU", "ICU", 2, 20, T)],
+        doctors=[(10, "D10", "A", "B", "Intensivist", 1, 3, "a@example.test", None, True, T),
+                 (11, "D11", "C", "D", "Intensivist", 1, 3, "c@example.test", None, True, T)],
+        patients=[(1, "P1", "A", "B", D(1990, 1, 1), "F", None, None, None, None, None, None, None, None, None, T, T),
+                  (2, "P2", "C", "D", D(1991, 1, 1), "M", None, None, None, None, None, None, None, None, None, T, T)],
+        admissions=[_stay(1, patient=1, doctor=10)],
+        medications=[(1, 1, "Aspirin", "1 tab", "daily", D(2024, 1, 1), None, 11, T)],
+    )
+    with pytest.raises(integrity.DeleteRefused):
+        integrity.delete_rows(wh, "patients", spark.createDataFrame([(1,)], "k long"), scratch + "/a")
+    after, summary = integrity.delete_rows(wh, "patients", spark.createDataFrame([(2,)], "k long"), scratch + "/b")
+    assert after.patients.count() == 1
+    after, _ = integrity.delete_rows(wh, "doctors", spark.createDataFrame([(11,)], "k long"), scratch + "/c")
+    assert after.doctors.count() == 1
+    assert [r.prescribed_by for r in after.medications.collect()] == [None]

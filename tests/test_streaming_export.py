@@ -14,7 +14,7 @@ from carelake.operators.cleaning import clean_admissions, clean_lab_results
 from carelake.plans.analytics import monthly_trend_of
 from carelake.schemas import WAREHOUSE_SCHEMAS, raw_schema
 from carelake.sources.export import export_table, read_export
-from carelake.streaming.ingest import ingest_labs, ingest_stays, monthly_admissions_stream
+from carelake.streaming.ingest import ingest_labs, ingest_stays, monthly_admissions_stream, read_stream_output
 from carelake.warehouse import Warehouse
 from tests.conftest import data_dir
 
@@ -55,7 +55,7 @@ def test_lab_stream_restarts_without_loss(spark, scratch):
     drop_files(raw, landing, 4, scratch, 2, 4)
     got = ingest_labs(*args, files_per_batch=3)
     assert rows(got) == rows(clean_lab_results(raw))
-    added = spark.read.parquet(f"{scratch}/out/lab_results/*")
+    added = read_stream_output(spark, f"{scratch}/out", "lab_results")
     assert added.select("lab_result_id").distinct().count() == added.count()
 
 
