@@ -186,7 +186,7 @@ def run_etl(
     target: str,
     run_time: dt.datetime | None = None,
     after_write: Callable[[str], None] | None = None,
-    fmt: str = "parquet",
+    fmt: "str | dict[str, str]" = "parquet",
 ) -> DataFrame:
     """Load the extracts in ``extracts_dir`` into the warehouse, appending below ``target``.
 

@@ -75,9 +75,14 @@ def read_extract(spark: SparkSession, folder: str, source: str, fmt: str = "parq
     return conform_raw(df, source)
 
 
-def read_extracts(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """All three extracts by source name."""
-    return {source: read_extract(spark, folder, source, fmt) for source in RAW_TABLES}
+def read_extracts(spark: SparkSession, folder: str, fmt: "str | dict[str, str]" = "parquet") -> dict[str, DataFrame]:
+    """All three extracts by source name.
+
+    ``fmt`` is one format for all extracts or a format per source, for
+    example ``{"patients": "csv", "admissions": "csv", "lab_results": "json"}``.
+    """
+    formats = fmt if isinstance(fmt, dict) else {source: fmt for source in RAW_TABLES}
+    return {source: read_extract(spark, folder, source, formats.get(source, "parquet")) for source in RAW_TABLES}
 
 
 def staged(df: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -96,7 +101,7 @@ def stage_raw_extracts(
     extracts_dir: str,
     staging_dir: str,
     load_time: dt.datetime | None = None,
-    fmt: str = "parquet",
+    fmt: "str | dict[str, str]" = "parquet",
 ) -> DataFrame:
     """Replace ``<staging_dir>/<source>_staging`` with every line of each extract, unvalidated.
 
