@@ -487,23 +487,24 @@ def readmission_by_insurer(spark: SparkSession, warehouse: "Warehouse | str") ->
 
 
 def approx_readmission_by_insurer(
-    spark: SparkSession, warehouse: "Warehouse | str", rsd: float = 0.005, exact_below: int = 5000
+    spark: SparkSession, warehouse: "Warehouse | str", lg_config_k: int = 16, exact_below: int = 5000
 ) -> DataFrame:
-    """Insurer report whose patient counts come from a HyperLogLog++ sketch.
+    """Insurer report whose patient counts come from HyperLogLog sketches.
 
     Stays are joined to their patient's insurer and summed per insurer
-    without a per-patient shuffle; distinct patients are estimated with
-    relative standard deviation ``rsd`` (0.5%, so a 2% error is a
-    four-sigma event).  Providers whose estimate is below
-    ``exact_below`` get an exact count instead, so small groups are never
-    approximated.
+    without a per-patient shuffle; distinct patients are estimated with a
+    DataSketches HLL sketch of ``2**lg_config_k`` buckets (relative standard
+    error about 0.4% at the default, so a 2% error is a five-sigma event).
+    The sketch is one binary aggregation buffer, merged map-side.  Providers
+    whose estimate is below ``exact_below`` get an exact count instead, so
+    small groups are never approximated.
     """
     wh = _wh(spark, warehouse)
     insured = wh.patients.filter(F.col("insurance_provider").isNotNull()).select("patient_id", "insurance_provider")
     los = length_of_stay()
     stays = wh.admissions.select("patient_id", "readmission_flag", los.alias("los")).join(insured, "patient_id")
     g = stays.groupBy("insurance_provider").agg(
-        F.approx_count_distinct("patient_id", rsd).alias("approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_config_k)).alias("approx"),
         F.count(F.lit(1)).alias("n"),
         flag_count().alias("r"),
         F.sum("los").alias("s"),
