@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.exprs import length_of_stay, strip
 from carelake.functions.ranking import dense_keys
+from carelake.functions.rows import repeat_rows
 from carelake.schemas import DEPARTMENT_SEED, WAREHOUSE_SCHEMAS
 from carelake.warehouse import conform
 
@@ -172,6 +173,38 @@ def lab_rows(resolved: DataFrame) -> DataFrame:
     )
 
 
+def number_new_copies(incoming: DataFrame, held: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Incoming lab rows that are new results, each with its occurrence number ``_k`` within its content.
+
+    Rows are equal when all content columns are equal (nulls equal).  The
+    k-th incoming copy of a content, in delivery order, is new when fewer
+    than k equal rows were held (``held``: content and ``_held`` count).
+    ``prior`` counts equal rows delivered earlier in the same feed (content
+    and ``_prior``); they take the first occurrence numbers.
+
+    Identical lines (re-deliveries share ``extract_seq``) are collapsed to a
+    count first and running sums run over distinct lines, so a line
+    delivered millions of times is one row until the new copies are
+    generated, in chunks spread across tasks.
+    """
+    lines = incoming.groupBy(*LAB_CONTENT, "extract_seq", "is_abnormal").agg(F.count(F.lit(1)).alias("_copies"))
+    upto = Window.partitionBy(*LAB_CONTENT).orderBy("extract_seq", "is_abnormal").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumn("_through", F.sum("_copies").over(upto))
+    cond = [lines[c].eqNullSafe(held[c]) for c in LAB_CONTENT]
+    lines = lines.join(held, cond, "left").select(lines["*"], held["_held"])
+    if prior is not None:
+        cond = [lines[c].eqNullSafe(prior[c]) for c in LAB_CONTENT]
+        lines = lines.join(prior, cond, "left").select(lines["*"], prior["_prior"])
+    else:
+        lines = lines.withColumn("_prior", F.lit(0).cast("long"))
+    before = F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_through") - F.col("_copies")
+    last = before + F.col("_copies")
+    first = F.greatest(before, F.coalesce(F.col("_held"), F.lit(0))) + 1
+    ranged = lines.withColumn("_first", first).withColumn("_last", last)
+    return repeat_rows(ranged, "_first", "_last", "_k").drop("_copies", "_through", "_held", "_prior", "_first", "_last")
+
+
 def new_lab_results(resolved: DataFrame, lab_results: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Linked lab lines not yet stored, as warehouse rows with new keys.
 
@@ -181,12 +214,8 @@ def new_lab_results(resolved: DataFrame, lab_results: DataFrame, run_time: dt.da
     and a rerun adds nothing.
     """
     incoming = lab_rows(resolved)
-    occurrence = F.row_number().over(Window.partitionBy(*LAB_CONTENT).orderBy("extract_seq"))
-    numbered = incoming.withColumn("_k", occurrence)
     stored = lab_results.groupBy(*LAB_CONTENT).agg(F.count(F.lit(1)).alias("_held"))
-    cond = [numbered[c].eqNullSafe(stored[c]) for c in LAB_CONTENT]
-    matched = numbered.join(stored, cond, "left").select(numbered["*"], stored["_held"])
-    fresh = matched.filter(F.col("_k") > F.coalesce(F.col("_held"), F.lit(0)))
+    fresh = number_new_copies(incoming, stored)
     keyed = with_new_keys(fresh, lab_results, "lab_result_id", ["extract_seq", "_k"])
     return conform(keyed.withColumn("created_at", F.lit(run_time).cast("timestamp_ntz")), "lab_results")
 

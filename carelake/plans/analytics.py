@@ -28,6 +28,7 @@ from carelake.functions.exprs import (
     to_date_param,
 )
 from carelake.functions.ranking import assign_tiles
+from carelake.functions.rows import repeat_rows
 from carelake.operators.windows import HOT_ROWS, previous_in_group
 from carelake.warehouse import Warehouse, as_warehouse
 
@@ -217,9 +218,9 @@ def readmission_pairs(spark: SparkSession, warehouse: "Warehouse | str", days: i
         )
     )
     names = wh.patients.select("patient_id", person_name().alias("patient_name"))
+    named = pairs.join(names, "patient_id").withColumn("_one", F.lit(1).cast("long"))
     return (
-        pairs.join(names, "patient_id")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+        repeat_rows(named, "_one", "copies", "copy")
         .select(
             "patient_id", "patient_name", "first_admission_date", "discharge_date", "readmission_date",
             F.col("days_between").cast("int").alias("days_between"),

@@ -150,19 +150,7 @@ def _new_stream_labs(resolved: DataFrame, held: DataFrame, prior: DataFrame | No
     batches plus its position in this batch; it is added when the table
     held fewer equal rows before the stream began.
     """
-    from pyspark.sql import Window
-
-    incoming = loading.lab_rows(resolved)
-    local = F.row_number().over(Window.partitionBy(*loading.LAB_CONTENT).orderBy("extract_seq"))
-    numbered = incoming.withColumn("_k", local)
-    cond = [numbered[c].eqNullSafe(held[c]) for c in loading.LAB_CONTENT]
-    numbered = numbered.join(held, cond, "left").select(numbered["*"], held["_held"])
-    if prior is not None:
-        cond = [numbered[c].eqNullSafe(prior[c]) for c in loading.LAB_CONTENT]
-        numbered = numbered.join(prior, cond, "left").select(numbered["*"], prior["_prior"])
-    else:
-        numbered = numbered.withColumn("_prior", F.lit(0))
-    fresh = numbered.filter(F.col("_k") + F.coalesce("_prior", F.lit(0)) > F.coalesce("_held", F.lit(0)))
+    fresh = loading.number_new_copies(loading.lab_rows(resolved), held, prior)
     keyed = loading.with_new_keys(fresh, current, "lab_result_id", ["extract_seq", "_k"])
     return conform(keyed.withColumn("created_at", F.lit(now).cast("timestamp_ntz")), "lab_results")
 

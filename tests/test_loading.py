@@ -91,3 +91,13 @@ def test_failed_run_is_logged(spark, scratch):
     assert len(log) == 1 and log[0].status == "FAILED"
     assert (log[0].rows_extracted, log[0].rows_loaded, log[0].rows_rejected) == (0, 0, 0)
     assert "not found" in log[0].error_message
+
+
+def test_many_copies_of_one_line(spark):
+    from carelake.functions.rows import repeat_rows
+
+    df = spark.createDataFrame([(1, 1, 5), (2, 3, 2), (3, 1, 2_500_000)], "id long, lo long, hi long")
+    got = repeat_rows(df, "lo", "hi", "k", chunk=1_000_000)
+    counts = {r.id: r.n for r in got.groupBy("id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {1: 5, 3: 2_500_000}
+    assert got.filter("id = 3").agg(F.min("k"), F.max("k"), F.countDistinct("k")).first() == (1, 2_500_000, 2_500_000)
