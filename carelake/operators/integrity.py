@@ -17,6 +17,7 @@ from carelake.functions.exprs import to_date_param
 from carelake.schemas import (
     ADMISSION_TYPES,
     BLOOD_TYPES,
+    DEPARTMENT_NAMES,
     DIAGNOSIS_TYPES,
     DISCHARGE_DISPOSITIONS,
     FOREIGN_KEYS,
@@ -74,7 +75,7 @@ def table_rules(table: str, as_of: dt.date) -> list[tuple[str, Column]]:
     for col, n in TEXT_LENGTHS.get(table, {}).items():
         rules.append((f"length:{col}", F.char_length(col) <= n))
     if table == "departments":
-        rules += [("department_type", c("department_type").isin([d for d in _department_names()])),
+        rules += [("department_type", c("department_type").isin(DEPARTMENT_NAMES)),
                   ("floor_number", c("floor_number") > 0), ("total_beds", c("total_beds") > 0)]
     elif table == "doctors":
         rules += [("years_experience", c("years_experience") >= 0)]
@@ -97,12 +98,6 @@ def table_rules(table: str, as_of: dt.date) -> list[tuple[str, Column]]:
     return rules
 
 
-def _department_names() -> list[str]:
-    from carelake.schemas import DEPARTMENT_NAMES
-
-    return DEPARTMENT_NAMES
-
-
 def check_row_constraints(wh: Warehouse, as_of: "str | dt.date | None" = None) -> DataFrame:
     """Every row breaking a declared rule in the eight tables: (table_name, row_id, rule)."""
     today = to_date_param(as_of) if as_of is not None else dt.date.today()

@@ -239,7 +239,7 @@ def doctors_from_roster(roster: DataFrame, departments: DataFrame, run_time: dt.
     The roster carries ``source_doctor_id``, names, ``specialization`` and
     optionally ``years_experience``, ``email`` and ``phone``.
     """
-    spec = spark_specializations(roster.sparkSession)
+    spec = specialization_departments(roster.sparkSession)
     linked = roster.join(F.broadcast(spec), "specialization", "left").join(
         departments.select("department_name", "department_id"), "department_name", "left"
     )
@@ -251,7 +251,7 @@ def doctors_from_roster(roster: DataFrame, departments: DataFrame, run_time: dt.
     return conform(keyed.withColumn("created_at", F.lit(run_time).cast("timestamp_ntz")), "doctors")
 
 
-def spark_specializations(spark: SparkSession) -> DataFrame:
+def specialization_departments(spark: SparkSession) -> DataFrame:
     """Specialization -> department name, from the department seed list."""
     return spark.createDataFrame([(spec, name) for _, name, _, _, spec in DEPARTMENT_SEED],
                                  "specialization string, department_name string")

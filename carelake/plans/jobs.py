@@ -21,7 +21,7 @@ from carelake.plans import pipeline
 from carelake.plans.dashboard import dashboard_refresh
 from carelake.sources.export import export_table
 from carelake.sources.raw import read_extract, read_extracts, stage_raw_extracts
-from carelake.warehouse import Warehouse, as_warehouse, conform, new_version_path, path_exists, scratch_path
+from carelake.warehouse import Warehouse, as_warehouse, conform, new_version_path, scratch_path
 
 
 def _target(spark: SparkSession, target: str | None, label: str) -> str:
@@ -232,10 +232,3 @@ def nightly_load_and_report(spark: SparkSession, folder: str, target: str | None
     flags = refreshed.admissions.agg(F.count_if("readmission_flag").alias("row_count")).select(
         F.lit("flagged_stays").alias("dataset"), "row_count")
     return summary.unionByName(flags).unionByName(reports.select("dataset", "row_count"))
-
-
-def extracts_present(spark: SparkSession, folder: str) -> bool:
-    """True when all three raw extracts exist in ``folder``."""
-    from carelake.schemas import RAW_TABLES
-
-    return all(path_exists(spark, f"{folder.rstrip('/')}/{t}.parquet") for t in RAW_TABLES.values())

@@ -25,16 +25,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import loading
-from carelake.operators.cleaning import (
-    ADMISSION_COLUMNS,
-    LAB_COLUMNS,
-    PATIENT_COLUMNS,
-    clean_admissions,
-    clean_lab_results,
-    cleaned_patients,
-    transform_stats,
-)
-from carelake.schemas import RAW_COLUMNS, RAW_TABLES, WAREHOUSE_SCHEMAS
+from carelake.operators.cleaning import clean_admissions, clean_lab_results, cleaned_patients, transform_stats
+from carelake.schemas import RAW_COLUMNS, RAW_TABLES
 from carelake.sources.raw import read_extracts, stage_raw_extracts
 from carelake.warehouse import Warehouse, as_warehouse, conform, with_loaded_parts
 
@@ -249,17 +241,3 @@ def table_counts(wh: Warehouse, tables: list[str]) -> DataFrame:
     parts = [wh.table(t).agg(F.count(F.lit(1)).alias("rows_after")).select(F.lit(t).alias("table_name"), "rows_after")
              for t in tables]
     return reduce(DataFrame.unionByName, parts)
-
-
-def etl_full_run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Load the extracts found beside the warehouse tables in ``sf_dir`` into a fresh target folder."""
-    from carelake.warehouse import scratch_path
-
-    out = target or scratch_path(spark, "etl")
-    return run_etl(spark, sf_dir, sf_dir, out)
-
-
-__all__ = [
-    "ADMISSION_COLUMNS", "LAB_COLUMNS", "PATIENT_COLUMNS", "LoadPlan", "WAREHOUSE_SCHEMAS", "clean_all",
-    "etl_full_run", "loaded_warehouse", "plan_load", "run_etl", "table_counts",
-]

@@ -240,5 +240,3 @@ def monthly_admissions_stream(
         pct("monthly_readmissions", "monthly_admissions").alias("readmission_rate_pct"),
     ).orderBy("admission_month")
 
-
-__all__ = ["ingest_labs", "ingest_stays", "monthly_admissions_stream", "read_landing", "read_stream_output"]

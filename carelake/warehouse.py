@@ -130,11 +130,6 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one raw extract table ``<folder>/<table>.parquet`` as delivered."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-
-
 LOADED_TABLES = ["patients", "admissions", "lab_results", "etl_run_log"]
 
 
