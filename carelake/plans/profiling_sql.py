@@ -124,3 +124,60 @@ PROFILING_SQL: dict[str, str] = {
     "sliced_readmission_by_department": SLICED_READMISSION_BY_DEPARTMENT_SQL,
     "patients_in_tier": PATIENTS_IN_TIER_SQL,
 }
+
+RISK_TIER_PROFILE_SQL = f"""
+WITH s AS ({_NOTEBOOK_SCORES}),
+t AS (SELECT *, ntile(4) OVER (ORDER BY CAST(num AS DOUBLE) / den DESC, patient_id) AS tile,
+             CAST(sign(num) * ((200 * abs(CAST(num AS HUGEINT)) + den) // (2 * den)) AS BIGINT) AS score_cents
+      FROM s)
+SELECT ['High Risk', 'Medium-High', 'Medium-Low', 'Low Risk'][tile] AS risk_tier,
+       CAST(CAST((200 * sum(total_admissions) + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01
+            AS DECIMAL(38,2)) AS avg_admissions,
+       CAST(CAST((200 * sum(total_readmissions) + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01
+            AS DECIMAL(38,2)) AS avg_readmissions,
+       CAST(CAST((2 * sum(score_cents) + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01
+            AS DECIMAL(38,2)) AS avg_risk_score
+FROM t GROUP BY tile ORDER BY tile
+"""
+
+NULL_PROFILE_SQL = """
+WITH p AS (UNPIVOT (SELECT
+    count(*) FILTER (WHERE patient_id IS NULL) AS patient_id,
+    count(*) FILTER (WHERE source_patient_id IS NULL) AS source_patient_id,
+    count(*) FILTER (WHERE first_name IS NULL) AS first_name,
+    count(*) FILTER (WHERE last_name IS NULL) AS last_name,
+    count(*) FILTER (WHERE date_of_birth IS NULL) AS date_of_birth,
+    count(*) FILTER (WHERE gender IS NULL) AS gender,
+    count(*) FILTER (WHERE blood_type IS NULL) AS blood_type,
+    count(*) FILTER (WHERE phone IS NULL) AS phone,
+    count(*) FILTER (WHERE email IS NULL) AS email,
+    count(*) FILTER (WHERE address IS NULL) AS address,
+    count(*) FILTER (WHERE city IS NULL) AS city,
+    count(*) FILTER (WHERE state IS NULL) AS state,
+    count(*) FILTER (WHERE zip_code IS NULL) AS zip_code,
+    count(*) FILTER (WHERE insurance_provider IS NULL) AS insurance_provider,
+    count(*) FILTER (WHERE insurance_id IS NULL) AS insurance_id,
+    count(*) FILTER (WHERE created_at IS NULL) AS created_at,
+    count(*) FILTER (WHERE updated_at IS NULL) AS updated_at
+  FROM patients) ON COLUMNS(*) INTO NAME column_name VALUE null_count),
+a AS (UNPIVOT (SELECT
+    count(*) FILTER (WHERE admission_id IS NULL) AS admission_id,
+    count(*) FILTER (WHERE source_admission_id IS NULL) AS source_admission_id,
+    count(*) FILTER (WHERE patient_id IS NULL) AS patient_id,
+    count(*) FILTER (WHERE doctor_id IS NULL) AS doctor_id,
+    count(*) FILTER (WHERE department_id IS NULL) AS department_id,
+    count(*) FILTER (WHERE admission_date IS NULL) AS admission_date,
+    count(*) FILTER (WHERE discharge_date IS NULL) AS discharge_date,
+    count(*) FILTER (WHERE admission_type IS NULL) AS admission_type,
+    count(*) FILTER (WHERE discharge_disposition IS NULL) AS discharge_disposition,
+    count(*) FILTER (WHERE primary_diagnosis_code IS NULL) AS primary_diagnosis_code,
+    count(*) FILTER (WHERE readmission_flag IS NULL) AS readmission_flag,
+    count(*) FILTER (WHERE days_to_readmission IS NULL) AS days_to_readmission,
+    count(*) FILTER (WHERE created_at IS NULL) AS created_at
+  FROM admissions) ON COLUMNS(*) INTO NAME column_name VALUE null_count)
+SELECT 'patients' AS table_name, column_name, null_count FROM p WHERE null_count > 0
+UNION ALL SELECT 'admissions', column_name, null_count FROM a WHERE null_count > 0
+"""
+
+PROFILING_SQL["risk_tier_profile"] = RISK_TIER_PROFILE_SQL
+PROFILING_SQL["null_profile"] = NULL_PROFILE_SQL
