@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.functions.exprs import month_start, pct
+from carelake.functions.ranking import dense_keys
 from carelake.operators import loading
 from carelake.operators.cleaning import ADMISSION_COLUMNS, LAB_COLUMNS, clean_admissions, clean_lab_results, keep_first
 from carelake.schemas import WAREHOUSE_SCHEMAS, raw_schema
@@ -97,30 +98,49 @@ def ingest_labs(
 
     Writes below ``output``: ``lines`` (cleaned lines, one per delivery),
     ``lab_results`` (new warehouse rows), ``quarantine`` (rejected or
-    unlinked lines) and ``seen`` (per-content counts of linked lines, used
-    to number re-delivered results across batches).
+    unlinked lines), ``seen`` (per-content counts of linked lines, used to
+    number re-delivered results across batches), ``keys`` (the largest key
+    handed out after each batch) and ``held`` (per-content counts of the
+    table before the stream, computed once when the stream starts).
+
+    Each batch only touches rows that share content with the batch: the
+    held and seen counts are semi-joined on the batch's contents, and the
+    next key comes from the one-row ``keys`` table, so a batch's work does
+    not grow with the size of ``lab_results``.
     """
     wh = as_warehouse(spark, warehouse)
     now = run_time or dt.datetime.now().replace(microsecond=0)
     out = output.rstrip("/")
     base_labs = wh.lab_results
+    held_path = new_version_path(f"{out}/held", "h")
+    base_labs.groupBy(*loading.LAB_CONTENT).agg(F.count(F.lit(1)).alias("_held")).write.mode(
+        "errorifexists").parquet(held_path)
+    held_all = spark.read.parquet(held_path)
+    base_max = base_labs.agg(F.coalesce(F.max("lab_result_id"), F.lit(0)).alias("m")).first()["m"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines_path = _batch_dir(f"{out}/lines", batch_id)
         clean_lab_results(normalize_columns(batch)).write.mode("errorifexists").parquet(lines_path)
         lines = spark.read.parquet(lines_path)
-        earlier_rows = _read_parts(spark, f"{out}/lab_results", WAREHOUSE_SCHEMAS["lab_results"], batch_id)
-        current = base_labs if earlier_rows is None else base_labs.unionByName(earlier_rows)
         resolved = loading.resolve_labs(lines, wh.admissions)
+        incoming = loading.lab_rows(resolved)
+        contents = incoming.select(*loading.LAB_CONTENT).distinct()
+        held = _matching(held_all, contents)
         seen = _read_parts(spark, f"{out}/seen", before=batch_id)
-        held = base_labs.groupBy(*loading.LAB_CONTENT).agg(F.count(F.lit(1)).alias("_held"))
+        prior = None
         if seen is not None:
-            prior = seen.groupBy(*loading.LAB_CONTENT).agg(F.sum("n").alias("_prior"))
-        else:
-            prior = None
-        added = _new_stream_labs(resolved, held, prior, current, now)
-        added.write.mode("errorifexists").parquet(_batch_dir(f"{out}/lab_results", batch_id))
-        loading.lab_rows(resolved).groupBy(*loading.LAB_CONTENT).agg(F.count(F.lit(1)).alias("n")).withColumn(
+            prior = _matching(seen, contents).groupBy(*loading.LAB_CONTENT).agg(F.sum("n").alias("_prior"))
+        keys = _read_parts(spark, f"{out}/keys", before=batch_id)
+        start = base_max if keys is None else max(base_max, keys.agg(F.max("max_key")).first()[0] or 0)
+        fresh = loading.number_new_copies(incoming, held, prior)
+        numbered = dense_keys(fresh, [F.col("extract_seq"), F.col("_k")], start, "lab_result_id")
+        added = conform(numbered.withColumn("created_at", F.lit(now).cast("timestamp_ntz")), "lab_results")
+        added_path = _batch_dir(f"{out}/lab_results", batch_id)
+        added.write.mode("errorifexists").parquet(added_path)
+        top = spark.read.parquet(added_path).agg(F.max("lab_result_id")).first()[0]
+        spark.createDataFrame([(batch_id, int(top if top is not None else start))], "batch long, max_key long").write.mode(
+            "errorifexists").parquet(_batch_dir(f"{out}/keys", batch_id))
+        incoming.groupBy(*loading.LAB_CONTENT).agg(F.count(F.lit(1)).alias("n")).withColumn(
             "batch", F.lit(batch_id)).write.mode("errorifexists").parquet(_batch_dir(f"{out}/seen", batch_id))
         rejected = lines.filter(~F.col("accepted")).select("extract_seq", "rejection_reason")
         orphans = resolved.filter(F.col("orphan_reason").isNotNull()).select(
@@ -142,17 +162,10 @@ def ingest_labs(
     return found.select(LAB_COLUMNS)
 
 
-def _new_stream_labs(resolved: DataFrame, held: DataFrame, prior: DataFrame | None, current: DataFrame,
-                     now: dt.datetime) -> DataFrame:
-    """Linked lines of one batch that are new results, numbered after the current largest key.
-
-    A line's occurrence number counts equal lines delivered in earlier
-    batches plus its position in this batch; it is added when the table
-    held fewer equal rows before the stream began.
-    """
-    fresh = loading.number_new_copies(loading.lab_rows(resolved), held, prior)
-    keyed = loading.with_new_keys(fresh, current, "lab_result_id", ["extract_seq", "_k"])
-    return conform(keyed.withColumn("created_at", F.lit(now).cast("timestamp_ntz")), "lab_results")
+def _matching(counts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Rows of ``counts`` whose content equals one of ``contents`` (nulls equal)."""
+    cond = [counts[c].eqNullSafe(contents[c]) for c in loading.LAB_CONTENT]
+    return counts.join(contents, cond, "left_semi")
 
 
 # ---------------------------------------------------------------- stays

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -43,7 +44,7 @@ def _raw(spark, source):
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_lab_stream_restarts_without_loss(spark, scratch):
@@ -86,3 +87,21 @@ def test_export_round_trip(spark, scratch, table, fmt):
     assert back.count() == df.count()
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
     assert [f.dataType for f in back.schema.fields] == [f.dataType for f in WAREHOUSE_SCHEMAS[table].fields]
+
+
+def test_lab_stream_adds_what_a_batch_load_adds(spark, scratch):
+    from carelake.operators import loading
+
+    raw = _raw(spark, "lab_results")
+    wh = Warehouse.at(spark, data_dir("odd"))
+    landing = f"{scratch}/landing"
+    drop_files(raw, landing, 3, scratch)
+    ingest_labs(spark, landing, wh, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
+    streamed = read_stream_output(spark, f"{scratch}/out", "lab_results")
+    batch = loading.new_lab_results(loading.resolve_labs(clean_lab_results(raw), wh.admissions), wh.lab_results,
+                                    dt.datetime(2025, 1, 1))
+    cols = loading.LAB_CONTENT + ["is_abnormal"]
+    assert rows(streamed.select(cols)) == rows(batch.select(cols))
+    ids = [r.lab_result_id for r in streamed.collect()]
+    top = wh.lab_results.agg(F.max("lab_result_id")).first()[0]
+    assert sorted(ids) == list(range(top + 1, top + 1 + len(ids)))
