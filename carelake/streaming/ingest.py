@@ -10,8 +10,8 @@ output without deleting anything: no line is lost and none is counted twice.
 * :func:`ingest_labs` cleans each batch exactly as the batch cleaner does
   (cleaning labs is row-local), appends accepted, linked results to
   ``lab_results`` and quarantines rejected or unlinked lines.
-* :func:`ingest_stays` drops stay numbers already seen in any earlier batch
-  by keeping a table of seen stay numbers beside its output.
+* :func:`ingest_stays` drops stay numbers already seen in any earlier batch,
+  keeping the first line of each stay number in Spark's state store.
 * :func:`monthly_admissions_stream` keeps one running aggregate per
   admission month in Spark's state store, so stays loaded late for an
   earlier month update that month.
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carelake.functions.exprs import month_start, pct
 from carelake.functions.ranking import dense_keys
 from carelake.operators import loading
-from carelake.operators.cleaning import ADMISSION_COLUMNS, LAB_COLUMNS, clean_admissions, clean_lab_results, keep_first
+from carelake.operators.cleaning import ADMISSION_COLUMNS, LAB_COLUMNS, clean_admissions, clean_lab_results
 from carelake.schemas import WAREHOUSE_SCHEMAS, raw_schema
 from carelake.sources.raw import normalize_columns
 from carelake.warehouse import Warehouse, as_warehouse, conform, latest_version, list_subdirs, new_version_path
@@ -180,25 +180,38 @@ def ingest_stays(
 ) -> DataFrame:
     """Clean stay lines as they arrive, dropping stay numbers seen in any earlier batch.
 
-    Lines arrive in delivery order, so the first batch holding a stay
-    number holds its lowest ``extract_seq``; inside a batch the lowest wins.
-    Returns every cleaned line so far.
+    A streaming aggregation keeps, in Spark's state store, the first line of
+    every stay number (``min`` over a struct led by ``extract_seq``) and the
+    latest sequence seen.  Lines arrive in delivery order, so a stay number
+    is new in a batch exactly when its first line's sequence is above every
+    sequence committed before the batch; the previous high mark is a
+    one-row table per batch (``progress``).  Each batch's work is
+    proportional to the batch, not to the history.  Returns every cleaned
+    line so far.
     """
     out = output.rstrip("/")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = keep_first(normalize_columns(batch), ["admission_id"])
-        seen = _read_parts(spark, f"{out}/seen", before=batch_id)
-        if seen is not None:
-            earlier = seen.select("admission_id")
-            lines = lines.join(earlier, lines["admission_id"].eqNullSafe(earlier["admission_id"]), "left_anti")
-        lines.select("admission_id").withColumn("batch", F.lit(batch_id)).write.mode("errorifexists").parquet(
-            _batch_dir(f"{out}/seen", batch_id))
+    rest = [c for c in raw_schema("admissions").fieldNames() if c not in ("admission_id", "extract_seq")]
+    stream = normalize_columns(read_landing(spark, landing, "admissions", files_per_batch))
+    firsts = stream.groupBy("admission_id").agg(
+        F.min(F.struct("extract_seq", *rest)).alias("_first"), F.max("extract_seq").alias("_latest"))
+
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        # The batch's updated state rows are written once, then everything else reads that copy.
+        updates_path = _batch_dir(f"{out}/updates", batch_id)
+        updates.select("admission_id", "_first", "_latest").write.mode("errorifexists").parquet(updates_path)
+        changed = spark.read.parquet(updates_path)
+        progress = _read_parts(spark, f"{out}/progress", before=batch_id)
+        before = progress.agg(F.max("high_mark")).first()[0] if progress is not None else None
+        fresh = changed if before is None else changed.filter(F.col("_first.extract_seq") > F.lit(before))
+        lines = fresh.select("_first.extract_seq", "admission_id", *[f"_first.{c}" for c in rest])
         clean_admissions(lines).write.mode("errorifexists").parquet(_batch_dir(f"{out}/lines", batch_id))
+        latest = changed.agg(F.max("_latest")).first()[0]
+        marks = [v for v in (before, latest) if v is not None]
+        spark.createDataFrame([(batch_id, max(marks) if marks else None)], "batch long, high_mark long").write.mode(
+            "errorifexists").parquet(_batch_dir(f"{out}/progress", batch_id))
 
-    stream = read_landing(spark, landing, "admissions", files_per_batch)
     query = (
-        stream.writeStream.foreachBatch(handle)
+        firsts.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
