@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.exprs import length_of_stay, strip
 from carelake.functions.ranking import dense_keys
 from carelake.functions.rows import repeat_rows
+from carelake.operators.windows import HOT_ROWS, running_total_in_group
 from carelake.schemas import DEPARTMENT_SEED, WAREHOUSE_SCHEMAS
 from carelake.warehouse import conform
 
@@ -173,7 +174,9 @@ def lab_rows(resolved: DataFrame) -> DataFrame:
     )
 
 
-def number_new_copies(incoming: DataFrame, held: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def number_new_copies(
+    incoming: DataFrame, held: DataFrame, prior: DataFrame | None = None, hot_lines: int = HOT_ROWS
+) -> DataFrame:
     """Incoming lab rows that are new results, each with its occurrence number ``_k`` within its content.
 
     Rows are equal when all content columns are equal (nulls equal).  The
@@ -185,12 +188,13 @@ def number_new_copies(incoming: DataFrame, held: DataFrame, prior: DataFrame | N
     Identical lines (re-deliveries share ``extract_seq``) are collapsed to a
     count first and running sums run over distinct lines, so a line
     delivered millions of times is one row until the new copies are
-    generated, in chunks spread across tasks.
+    generated, in chunks spread across tasks.  A content with more than
+    ``hot_lines`` distinct lines has its running sums split over ranges of
+    ``extract_seq`` (:func:`carelake.operators.windows.running_total_in_group`).
     """
     lines = incoming.groupBy(*LAB_CONTENT, "extract_seq", "is_abnormal").agg(F.count(F.lit(1)).alias("_copies"))
-    upto = Window.partitionBy(*LAB_CONTENT).orderBy("extract_seq", "is_abnormal").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("_through", F.sum("_copies").over(upto))
+    lines = running_total_in_group(lines, LAB_CONTENT, ["extract_seq", "is_abnormal"], "_copies", "_through",
+                                   hot_rows=hot_lines)
     cond = [lines[c].eqNullSafe(held[c]) for c in LAB_CONTENT]
     lines = lines.join(held, cond, "left").select(lines["*"], held["_held"])
     if prior is not None:
