@@ -721,3 +721,72 @@ def lab_abnormality_by_stay_length(spark: SparkSession, warehouse: "Warehouse |
         pct("abnormal_results", "lab_results").alias("abnormal_share_pct"),
         pct("r", "stays").alias("readmission_rate_pct"),
     ).orderBy(order)
+
+
+MEDICATION_BANDS = ["None", "1", "2", "3", "4 or more"]
+
+
+def readmission_by_medication_count(spark: SparkSession, warehouse: "Warehouse | str") -> DataFrame:
+    """Stays grouped by how many distinct medications they received, with readmission rate and stay length.
+
+    Medication rows are reduced to one count of distinct non-null names per
+    stay before joining the stays; stays without such a row are 'None'.
+    Bands: 'None', '1', '2', '3', '4 or more'.  Per band: stays, readmitted
+    stays, the readmission rate (exact, half up, 2 places) and the mean
+    length of its closed stays (1 place).
+    """
+    wh = _wh(spark, warehouse)
+    meds = wh.medications.groupBy("admission_id").agg(F.count_distinct("medication_name").alias("drugs"))
+    drugs = F.coalesce(F.col("drugs"), F.lit(0))
+    band = (
+        F.when(drugs == 0, MEDICATION_BANDS[0])
+        .when(drugs >= 4, MEDICATION_BANDS[4])
+        .otherwise(drugs.cast("string"))
+    )
+    stays = wh.admissions.join(meds, "admission_id", "left").withColumn("medication_band", band)
+    g = stays.groupBy("medication_band").agg(*stay_measures(stays))
+    order = F.array_position(F.array(*[F.lit(b) for b in MEDICATION_BANDS]), F.col("medication_band"))
+    return g.select(
+        "medication_band",
+        F.col("n").alias("stays"),
+        F.col("r").alias("readmissions"),
+        pct("r", "n").alias("readmission_rate_pct"),
+        rounded_ratio("los_sum", "los_n", 1).alias("avg_length_of_stay"),
+    ).orderBy(order)
+
+
+SEVERITIES = ["Critical", "Severe", "Moderate", "Mild"]
+UNRECORDED = "Unrecorded"
+
+
+def readmission_by_diagnosis_severity(spark: SparkSession, warehouse: "Warehouse | str") -> DataFrame:
+    """Stays grouped by the most severe severity among their diagnoses, with readmission rate.
+
+    Severities rank Critical, Severe, Moderate, Mild; a stay whose diagnosis
+    rows carry none of them (or that has no diagnosis row) is 'Unrecorded'.
+    Diagnosis rows are reduced to one row per stay before joining.  Per
+    group, most severe first: stays, their diagnosis rows, readmitted stays,
+    the readmission rate (exact, half up, 2 places) and the mean length of
+    closed stays (1 place).
+    """
+    wh = _wh(spark, warehouse)
+    rank = F.array_position(F.array(*[F.lit(s) for s in reversed(SEVERITIES)]), F.col("severity"))
+    per_stay = wh.diagnoses.groupBy("admission_id").agg(
+        F.count(F.lit(1)).alias("diagnoses"), F.max(F.when(rank > 0, rank)).alias("worst"))
+    stays = wh.admissions.join(per_stay, "admission_id", "left")
+    label = F.coalesce(
+        F.try_element_at(F.array(*[F.lit(s) for s in reversed(SEVERITIES)]), F.col("worst").cast("int")),
+        F.lit(UNRECORDED),
+    )
+    stays = stays.withColumn("worst_severity", label)
+    g = stays.groupBy("worst_severity").agg(
+        *stay_measures(stays), F.coalesce(F.sum("diagnoses"), F.lit(0)).alias("diagnoses"))
+    order = F.array_position(F.array(*[F.lit(s) for s in [*SEVERITIES, UNRECORDED]]), F.col("worst_severity"))
+    return g.select(
+        "worst_severity",
+        F.col("n").alias("stays"),
+        "diagnoses",
+        F.col("r").alias("readmissions"),
+        pct("r", "n").alias("readmission_rate_pct"),
+        rounded_ratio("los_sum", "los_n", 1).alias("avg_length_of_stay"),
+    ).orderBy(order)

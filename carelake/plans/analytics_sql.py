@@ -364,3 +364,39 @@ ORDER BY list_position(['Open', '0-2 days', '3-7 days', '8-14 days', '15-30 days
 
 ANALYTICS_SQL["readmission_pairs_by_department"] = READMISSION_PAIRS_BY_DEPARTMENT_SQL
 ANALYTICS_SQL["lab_abnormality_by_stay_length"] = LAB_ABNORMALITY_BY_STAY_LENGTH_SQL
+
+READMISSION_BY_MEDICATION_COUNT_SQL = f"""
+WITH meds AS (
+  SELECT admission_id, count(DISTINCT medication_name) AS drugs FROM medications GROUP BY admission_id),
+s AS (
+  SELECT a.*, CASE WHEN coalesce(m.drugs, 0) = 0 THEN 'None' WHEN m.drugs >= 4 THEN '4 or more'
+                   ELSE CAST(m.drugs AS VARCHAR) END AS medication_band
+  FROM admissions a LEFT JOIN meds m ON m.admission_id = a.admission_id)
+SELECT medication_band, count(*) AS stays, count(*) FILTER (WHERE readmission_flag) AS readmissions,
+       {pct_sql("count(*) FILTER (WHERE readmission_flag)", "count(*)")} AS readmission_rate_pct,
+       {mean1_sql(f"sum({LOS})", f"count({LOS})")} AS avg_length_of_stay
+FROM s GROUP BY medication_band
+ORDER BY list_position(['None', '1', '2', '3', '4 or more'], medication_band)
+"""
+
+READMISSION_BY_DIAGNOSIS_SEVERITY_SQL = f"""
+WITH per_stay AS (
+  SELECT admission_id, count(*) AS diagnoses,
+         max(CASE severity WHEN 'Mild' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'Severe' THEN 3
+                           WHEN 'Critical' THEN 4 END) AS worst
+  FROM diagnoses GROUP BY admission_id),
+s AS (
+  SELECT a.*, p.diagnoses,
+         CASE p.worst WHEN 4 THEN 'Critical' WHEN 3 THEN 'Severe' WHEN 2 THEN 'Moderate' WHEN 1 THEN 'Mild'
+                      ELSE 'Unrecorded' END AS worst_severity
+  FROM admissions a LEFT JOIN per_stay p ON p.admission_id = a.admission_id)
+SELECT worst_severity, count(*) AS stays, coalesce(sum(diagnoses), 0) AS diagnoses,
+       count(*) FILTER (WHERE readmission_flag) AS readmissions,
+       {pct_sql("count(*) FILTER (WHERE readmission_flag)", "count(*)")} AS readmission_rate_pct,
+       {mean1_sql(f"sum({LOS})", f"count({LOS})")} AS avg_length_of_stay
+FROM s GROUP BY worst_severity
+ORDER BY list_position(['Critical', 'Severe', 'Moderate', 'Mild', 'Unrecorded'], worst_severity)
+"""
+
+ANALYTICS_SQL["readmission_by_medication_count"] = READMISSION_BY_MEDICATION_COUNT_SQL
+ANALYTICS_SQL["readmission_by_diagnosis_severity"] = READMISSION_BY_DIAGNOSIS_SEVERITY_SQL
