@@ -163,11 +163,23 @@ def audit_row(
     return conform(row.crossJoin(start).withColumn("log_id", F.col("_m") + 1), "etl_run_log")
 
 
+# Columns each appended part is sorted by inside every file, so that date filters pushed to the
+# Parquet scan skip row groups by their min/max statistics.
+CLUSTER_BY = {"admissions": ["admission_date", "admission_id"], "lab_results": ["test_date", "lab_result_id"]}
+
+
 def _append(df: DataFrame, target: str, table: str, run_id: str) -> int:
-    """Append ``df`` as a new committed part of ``table``; returns the rows written (observed while writing)."""
+    """Append ``df`` as a new committed part of ``table``; returns the rows written (observed while writing).
+
+    Rows are sorted by the table's ``CLUSTER_BY`` columns within each task
+    (no shuffle) before they are written.
+    """
     path = f"{target.rstrip('/')}/{table}/{run_id}"
     written = Observation(f"append_{table}")
-    conform(df, table).observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    rows = conform(df, table)
+    if table in CLUSTER_BY:
+        rows = rows.sortWithinPartitions(*CLUSTER_BY[table])
+    rows.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
     return written.get["n"]
 
 
