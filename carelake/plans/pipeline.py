@@ -28,7 +28,7 @@ from carelake.operators import loading
 from carelake.operators.cleaning import clean_admissions, clean_lab_results, cleaned_patients, transform_stats
 from carelake.schemas import RAW_COLUMNS, RAW_TABLES
 from carelake.sources.raw import read_extracts, stage_raw_extracts
-from carelake.warehouse import Warehouse, as_warehouse, conform, with_loaded_parts
+from carelake.warehouse import Warehouse, as_warehouse, conform, run_together, with_loaded_parts
 
 SOURCES = ["patients", "admissions", "lab_results"]
 DELIVERED = "delivered"
@@ -63,14 +63,18 @@ def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def persist_cleaned(cleaned: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each cleaned frame once and read it back, so later steps reuse it without recomputing."""
+    """Write each cleaned frame once and read it back, so later steps reuse it without recomputing.
+
+    The frames are independent, so they are written as concurrent jobs.
+    """
     spark = next(iter(cleaned.values())).sparkSession
-    out = {}
-    for source, df in cleaned.items():
-        path = f"{folder.rstrip('/')}/{source}"
-        df.write.mode("errorifexists").parquet(path)
-        out[source] = spark.read.parquet(path)
-    return out
+    paths = {source: f"{folder.rstrip('/')}/{source}" for source in cleaned}
+
+    def write(source: str) -> Callable[[], None]:
+        return lambda: cleaned[source].write.mode("errorifexists").parquet(paths[source])
+
+    run_together({source: write(source) for source in cleaned})
+    return {source: spark.read.parquet(path) for source, path in paths.items()}
 
 
 def quarantine_lines(cleaned: dict[str, DataFrame], stays: DataFrame, labs: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ given) ``extract_seq``, its delivery order, because Spark has no row order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.schemas import RAW_COLUMNS, RAW_TABLES
-from carelake.warehouse import latest_version, new_version_path, path_exists
+from carelake.warehouse import latest_version, new_version_path, path_exists, run_together
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -112,13 +113,18 @@ def stage_raw_extracts(
     metric, so the lines are read once).
     """
     when = load_time or dt.datetime.now()
-    rows = []
     extracts = read_extracts(spark, extracts_dir, fmt)
-    for source, df in extracts.items():
-        path = new_version_path(f"{staging_dir.rstrip('/')}/{source}_staging", "load")
-        seen = Observation(f"staged_{source}")
-        staged(df, when).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
-        rows.append((source, seen.get["n"]))
+
+    def stage(source: str, df: DataFrame) -> Callable[[], int]:
+        def write() -> int:
+            path = new_version_path(f"{staging_dir.rstrip('/')}/{source}_staging", "load")
+            seen = Observation(f"staged_{source}")
+            staged(df, when).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+            return seen.get["n"]
+        return write
+
+    counts = run_together({source: stage(source, df) for source, df in extracts.items()})
+    rows = [(source, counts[source]) for source in extracts]
     return spark.createDataFrame(rows, "source_name string, rows_staged bigint")
 
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -147,6 +150,21 @@ def with_loaded_parts(warehouse: Warehouse, target: str, tables: list[str] | Non
     return wh
 
 
+T = TypeVar("T")
+
+
+def run_together(actions: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions as concurrent jobs; returns each action's result by name.
+
+    Each action is submitted from its own thread, so the scheduler fills
+    slots left idle by one job's last tasks with the others' tasks.  Every
+    action finishes before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def new_version_path(root: str, label: str = "v") -> str:
     """A fresh, time-ordered version folder below ``root`` (``<label>-<ns>-<id>``)."""
     return f"{root.rstrip('/')}/{label}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
