@@ -13,6 +13,7 @@ REPORTS = [
     analytics.doctor_rank_in_department, analytics.monthly_running_total, analytics.days_since_last_discharge,
     analytics.monthly_cohorts, analytics.readmission_by_insurer, analytics.readmission_by_lab_tier,
     analytics.abnormal_lab_tests, analytics.executive_summary, profiling.null_profile, profiling.key_insights,
+    analytics.readmission_by_medication_count, analytics.readmission_by_diagnosis_severity,
 ]
 
 
