@@ -48,17 +48,22 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return new_version_path(f"{root.rstrip('/')}/batch={batch_id:010d}", "a")
 
 
-def _committed_parts(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """The newest committed attempt of every batch below ``root`` (batches before ``before`` only)."""
-    parts = []
+def _committed_batches(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """Batch number -> newest committed attempt, for every batch below ``root`` (before ``before`` only)."""
+    found = {}
     for batch in list_subdirs(spark, root):
         number = int(batch.rstrip("/").rsplit("batch=", 1)[1])
         if before is not None and number >= before:
             continue
         latest = latest_version(spark, batch)
         if latest is not None:
-            parts.append(latest)
-    return parts
+            found[number] = latest
+    return found
+
+
+def _committed_parts(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """The newest committed attempt of every batch below ``root`` (batches before ``before`` only)."""
+    return [path for _, path in sorted(_committed_batches(spark, root, before).items())]
 
 
 def _read_parts(spark: SparkSession, root: str, schema=None, before: int | None = None) -> DataFrame | None:
@@ -84,6 +89,9 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 
 # ---------------------------------------------------------------- labs
 
+# Batches between sums of the lab stream's per-content counts.
+SEEN_SUMMARY_EVERY = 20
+
 
 def ingest_labs(
     spark: SparkSession,
@@ -93,6 +101,7 @@ def ingest_labs(
     checkpoint: str,
     files_per_batch: int = 1,
     run_time: dt.datetime | None = None,
+    summarize_every: int = SEEN_SUMMARY_EVERY,
 ) -> DataFrame:
     """Clean, link and append lab lines as they arrive; returns every cleaned line so far.
 
@@ -105,8 +114,11 @@ def ingest_labs(
 
     Each batch only touches rows that share content with the batch: the
     held and seen counts are semi-joined on the batch's contents, and the
-    next key comes from the one-row ``keys`` table, so a batch's work does
-    not grow with the size of ``lab_results``.
+    next key comes from the newest batch's one-row ``keys`` part (keys only
+    grow), so a batch's work does not grow with the size of ``lab_results``.
+    Every ``summarize_every`` batches the seen counts so far are summed into
+    ``seen_total``, so a batch reads one summed table and fewer than
+    ``summarize_every`` batch parts, not every earlier part.
     """
     wh = as_warehouse(spark, warehouse)
     now = run_time or dt.datetime.now().replace(microsecond=0)
@@ -126,12 +138,14 @@ def ingest_labs(
         incoming = loading.lab_rows(resolved)
         contents = incoming.select(*loading.LAB_CONTENT).distinct()
         held = _matching(held_all, contents)
-        seen = _read_parts(spark, f"{out}/seen", before=batch_id)
+        seen = _seen_before(spark, out, batch_id, summarize_every)
         prior = None
         if seen is not None:
             prior = _matching(seen, contents).groupBy(*loading.LAB_CONTENT).agg(F.sum("n").alias("_prior"))
-        keys = _read_parts(spark, f"{out}/keys", before=batch_id)
-        start = base_max if keys is None else max(base_max, keys.agg(F.max("max_key")).first()[0] or 0)
+        keys = _committed_batches(spark, f"{out}/keys", before=batch_id)
+        start = base_max
+        if keys:
+            start = max(base_max, spark.read.parquet(keys[max(keys)]).agg(F.max("max_key")).first()[0] or 0)
         fresh = loading.number_new_copies(incoming, held, prior)
         numbered = dense_keys(fresh, [F.col("extract_seq"), F.col("_k")], start, "lab_result_id")
         added = conform(numbered.withColumn("created_at", F.lit(now).cast("timestamp_ntz")), "lab_results")
@@ -162,6 +176,32 @@ def ingest_labs(
     return found.select(LAB_COLUMNS)
 
 
+def _seen_before(spark: SparkSession, out: str, batch_id: int, summarize_every: int) -> DataFrame | None:
+    """Per-content counts (content columns and ``n``) of linked lines in batches before ``batch_id``.
+
+    Reads the newest summed table at or before ``batch_id`` plus the batch
+    parts after it.  At every ``summarize_every``-th batch the result is
+    written as the summed table for that batch first; a replayed batch
+    rewrites it from the same committed inputs.
+    """
+    cols = [*loading.LAB_CONTENT, "n"]
+    totals = _committed_batches(spark, f"{out}/seen_total")
+    base = max((b for b in totals if b <= batch_id), default=None)
+    parts = [path for b, path in sorted(_committed_batches(spark, f"{out}/seen", before=batch_id).items())
+             if base is None or b >= base]
+    frames = [spark.read.parquet(totals[base]).select(cols)] if base is not None else []
+    if parts:
+        frames.append(spark.read.parquet(*parts).select(cols))
+    if not frames:
+        return None
+    seen = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    if batch_id > 0 and batch_id % summarize_every == 0 and base != batch_id:
+        path = _batch_dir(f"{out}/seen_total", batch_id)
+        seen.groupBy(*loading.LAB_CONTENT).agg(F.sum("n").alias("n")).write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+    return seen
+
+
 def _matching(counts: DataFrame, contents: DataFrame) -> DataFrame:
     """Rows of ``counts`` whose content equals one of ``contents`` (nulls equal)."""
     cond = [counts[c].eqNullSafe(contents[c]) for c in loading.LAB_CONTENT]

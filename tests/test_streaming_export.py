@@ -52,12 +52,14 @@ def test_lab_stream_restarts_without_loss(spark, scratch):
     landing = f"{scratch}/landing"
     drop_files(raw, landing, 4, scratch, 0, 2)
     args = (spark, landing, data_dir("odd"), f"{scratch}/out", f"{scratch}/ckpt")
-    ingest_labs(*args, files_per_batch=1)
+    ingest_labs(*args, files_per_batch=1, summarize_every=1)
     drop_files(raw, landing, 4, scratch, 2, 4)
-    got = ingest_labs(*args, files_per_batch=3)
+    got = ingest_labs(*args, files_per_batch=3, summarize_every=1)
     assert rows(got) == rows(clean_lab_results(raw))
     added = read_stream_output(spark, f"{scratch}/out", "lab_results")
     assert added.select("lab_result_id").distinct().count() == added.count()
+    # Summed counts were written for the batches after the first.
+    assert read_stream_output(spark, f"{scratch}/out", "seen_total") is not None
 
 
 def test_stay_stream_drops_numbers_seen_earlier(spark, scratch):
@@ -89,14 +91,16 @@ def test_export_round_trip(spark, scratch, table, fmt):
     assert [f.dataType for f in back.schema.fields] == [f.dataType for f in WAREHOUSE_SCHEMAS[table].fields]
 
 
-def test_lab_stream_adds_what_a_batch_load_adds(spark, scratch):
+@pytest.mark.parametrize("pieces, summarize_every", [(3, 20), (5, 2)])
+def test_lab_stream_adds_what_a_batch_load_adds(spark, scratch, pieces, summarize_every):
     from carelake.operators import loading
 
     raw = _raw(spark, "lab_results")
     wh = Warehouse.at(spark, data_dir("odd"))
     landing = f"{scratch}/landing"
-    drop_files(raw, landing, 3, scratch)
-    ingest_labs(spark, landing, wh, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
+    drop_files(raw, landing, pieces, scratch)
+    ingest_labs(spark, landing, wh, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1,
+                summarize_every=summarize_every)
     streamed = read_stream_output(spark, f"{scratch}/out", "lab_results")
     batch = loading.new_lab_results(loading.resolve_labs(clean_lab_results(raw), wh.admissions), wh.lab_results,
                                     dt.datetime(2025, 1, 1))
