@@ -119,3 +119,44 @@ def test_approximate_insurer_counts(spark):
         assert abs(r.total_patients - exact[r.insurance_provider]) <= 0.02 * exact[r.insurance_provider]
     small = {r.insurance_provider: r.total_patients for r in analytics.approx_readmission_by_insurer(spark, folder).collect()}
     assert small == exact
+
+
+def _with_children(spark, folder):
+    """The seven-stay warehouse plus made-up diagnosis and medication rows."""
+    from carelake.schemas import WAREHOUSE_SCHEMAS
+    from tests.golden import T
+
+    write_golden(spark, folder)
+    meds = [(1, 1, "Aspirin"), (2, 1, "Aspirin"), (3, 1, "Heparin"), (4, 2, "Aspirin"), (5, 2, None),
+            (6, 3, None), (7, 4, "A"), (8, 4, "B"), (9, 4, "C"), (10, 4, "D"), (11, 9, "X")]
+    diags = [(1, 1, "Mild"), (2, 1, "Severe"), (3, 2, "severe"), (4, 2, None), (5, 3, "Critical"),
+             (6, 4, "Moderate"), (7, 4, "Moderate")]
+    rows = {
+        "medications": [(m, a, name, "1 mg", "daily", D(2024, 1, 1), None, None, T) for m, a, name in meds],
+        "diagnoses": [(d, a, f"I{d:02d}", "made up", "Primary", D(2024, 1, 1), sev, T) for d, a, sev in diags],
+    }
+    for name, data in rows.items():
+        spark.createDataFrame(data, WAREHOUSE_SCHEMAS[name]).write.mode("overwrite").parquet(
+            f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_medication_bands_and_worst_severity(spark, tmp_path):
+    folder = _with_children(spark, str(tmp_path))
+    meds = [tuple(r) for r in analytics.readmission_by_medication_count(spark, folder).collect()]
+    # Stay 1 has two distinct names, stay 2 one (a null name is not counted), stay 3 only a null name,
+    # stay 4 four names; stays 5-7 have no rows and the row for stay 9 matches no stay.
+    assert meds == [
+        ("None", 4, 0, Decimal("0.00"), Decimal("0.5")),
+        ("1", 1, 1, Decimal("100.00"), Decimal("2.0")),
+        ("2", 1, 0, Decimal("0.00"), Decimal("4.0")),
+        ("4 or more", 1, 0, Decimal("0.00"), Decimal("10.0")),
+    ]
+    worst = [tuple(r) for r in analytics.readmission_by_diagnosis_severity(spark, folder).collect()]
+    # Stay 2 carries only an unknown word and a null, so it is unrecorded with stays 5-7.
+    assert worst == [
+        ("Critical", 1, 1, 0, Decimal("0.00"), Decimal("1.0")),
+        ("Severe", 1, 2, 0, Decimal("0.00"), Decimal("4.0")),
+        ("Moderate", 1, 2, 0, Decimal("0.00"), Decimal("10.0")),
+        ("Unrecorded", 4, 2, 1, Decimal("25.00"), Decimal("1.0")),
+    ]
