@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.warehouse import shared_work_dir
+from carelake.warehouse import scratch_path
 
 
 def hash_buckets(spark: SparkSession) -> int:
@@ -13,6 +13,11 @@ def hash_buckets(spark: SparkSession) -> int:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder."""
-    shared_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and written to the cluster's shared checkpoint folder, from where it is read again.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows
+    only once and keeps them as compressed Parquet.
+    """
+    path = scratch_path(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
