@@ -103,14 +103,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         groups = min(-(-left.count() // GROUP), groups // 2)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str | None = None, capacity: int = 1024) -> DataFrame:
     """Where every piece of every document goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     The checksum is that of the piece's ids as unsigned little-endian 32-bit
-    numbers.  The tokenizer defaults to byte_bpe_50k.json in the folder that
-    TOKENIZER_DIR names.
+    numbers.  ``ranks_path`` is a byte-level BPE as a file of ranks; it defaults
+    to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names, whose ids
+    equal those of byte_bpe_50k.json.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = token_pieces(docs, path, capacity)
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
 

@@ -14,6 +14,7 @@ from carelake.llm.packing import best_fit, lower_bound, pack_documents, pack_pie
 from carelake.llm.tokens import WordEncoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def test_ids_equal_those_of_whole_texts():
@@ -23,7 +24,7 @@ def test_ids_equal_those_of_whole_texts():
     tokenizer = Tokenizer.from_file(PATH)
     tokenizer.encode_special_tokens = True
     want = [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    assert [ids.tolist() for ids in WordEncoder(PATH).encode(pa.array(texts))] == want
+    assert [ids.tolist() for ids in WordEncoder(RANKS).encode(pa.array(texts))] == want
 
 
 def test_bound_and_packing_agree_on_known_cases():
@@ -55,7 +56,7 @@ def test_groups_exchange_pieces(spark):
 def test_documents_come_back_whole(spark):
     texts = ["word " * n for n in (0, 1, 30, 31, 32, 33, 100)] + [None, "", "a b"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "a", 1)], "doc_id long, text string, piece int")
-    rows = pack_documents(docs, PATH, capacity=32).collect()
+    rows = pack_documents(docs, RANKS, capacity=32).collect()
     check(rows, 32)
     tokenizer = Tokenizer.from_file(PATH)
     for i, text in enumerate(texts):
@@ -64,4 +65,4 @@ def test_documents_come_back_whole(spark):
         assert [r.start for r in own] == [sum(x.length for x in own[:k]) for k in range(len(own))] and sum(r.length for r in own) == len(ids)
         assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in own)
         assert all(r.length == 32 for r in own[1:])
-    assert pack_documents(docs.limit(0), PATH).count() == 0
+    assert pack_documents(docs.limit(0), RANKS).count() == 0
