@@ -166,5 +166,5 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts by format, and all spans as text."""
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("certain", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(F.col("certain")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(F.col("certain")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

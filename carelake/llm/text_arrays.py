@@ -129,3 +129,14 @@ def unpack_positions(packed: bytes) -> np.ndarray:
     """The positions that :func:`pack_positions` packed."""
     gaps = np.frombuffer(packed, dtype=np.uint8)
     return np.cumsum(gaps, dtype=np.int64)[gaps != 255]
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of every value among them."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
+    new = np.ones(len(ranked), dtype=bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    places = np.empty(len(values), dtype=np.int64)
+    places[order] = np.cumsum(new) - 1
+    return ranked[new], places
