@@ -91,7 +91,7 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [f"{' '.join(before[-n:])} <{shape}" for n in (1, 2) if len(before) >= n] + [f"{shape}> {w}" for w in after]
 
 
-_FOUND = "row_id long, doc_id long, spans array<struct<start:int,end:int,kind:string>>, seen array<struct<start:int,end:int,kind:string,value:string,patterns:array<string>>>"
+_FOUND = "doc_id long, spans array<struct<start:int,end:int,kind:string>>, seen array<struct<start:int,end:int,kind:string,value:string,patterns:array<string>>>"
 
 
 def _read_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +106,8 @@ def _read_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             certain[i] = certain_spans(text)
             values[i] = [(a, b, kind or None, text[a:b], _patterns(text, a, b)) for a, b, kind in certain[i] + _open_values(text, certain[i])]
         named = lambda rows, kind: pa.array([[dict(zip((f.name for f in kind), r)) for r in row] for row in rows], pa.list_(kind))
-        yield pa.RecordBatch.from_arrays([part.column("row_id"), part.column("doc_id"), named(certain, span), named(values, seen)], names=["row_id", "doc_id", "spans", "seen"])
+        row = [part.column("row")] if "row" in part.schema.names else []
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), named(certain, span), named(values, seen), *row], names=["doc_id", "spans", "seen", "row"][: 3 + len(row)])
 
 
 def _reliable_patterns(seen: DataFrame, rounds: int, least_seeds: int, confidence: float) -> DataFrame:
@@ -133,9 +134,9 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = (), rounds: int
     certain values and score ``confidence``.  Null and empty texts have none.
     ``carry`` names columns of ``docs`` to return in a struct named ``row``.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), "text", *([F.struct(*carry).alias("row")] if carry else []))
-    numbered = settled(numbered) if carry else numbered
-    read = settled(numbered.select("row_id", "doc_id", "text").mapInArrow(_read_texts, _FOUND))
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *([F.struct(*carry).alias("row")] if carry else []))
+    schema = _FOUND + (f", row {source.schema['row'].dataType.simpleString()}" if carry else "")
+    read = settled(source.mapInArrow(_read_texts, schema).withColumn("row_id", F.monotonically_increasing_id()))
     seen = read.select("row_id", F.explode("seen").alias("s")).select("row_id", "s.*")
     patterns = _reliable_patterns(seen, rounds, least_seeds, confidence)
     open_ = seen.where("kind is null").select("row_id", "start", "end", F.explode("patterns").alias("reliable")).join(patterns, "reliable")
@@ -143,8 +144,7 @@ def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = (), rounds: int
     place = lambda s: F.struct(s["start"], F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]), s["end"], s["kind"].alias("kind"))
     every = F.concat("spans", F.coalesce("more", F.expr("array()").cast("array<struct<start:int,end:int,kind:string>>")))
     ordered = F.transform(F.sort_array(F.transform(every, place)), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    out = read.select("row_id", "doc_id", "spans").join(settled(more), "row_id", "left").select("row_id", "doc_id", F.col("spans").alias("certain"), ordered.alias("spans"))
-    return (out.join(numbered.select("row_id", "row"), "row_id") if carry else out).drop("row_id")
+    return read.join(settled(more), "row_id", "left").select("doc_id", F.col("spans").alias("certain"), ordered.alias("spans"), *(["row"] if carry else []))
 
 
 def redact(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
