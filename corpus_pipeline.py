@@ -6,7 +6,7 @@ kept.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.frames import settled
@@ -17,9 +17,21 @@ from carelake.llm.personal_data import find_personal_data, redact
 from carelake.llm.quality_rules import judge_quality
 
 
+def _join_results(docs: DataFrame, found: DataFrame, *results: Column) -> DataFrame:
+    """``docs`` with the results of their rows in ``found``, whose ``row`` carries the digest of the text.
+
+    Only small rows pass through the operators; the texts are moved once, here.
+    Rows that repeat both doc_id and text share one result.
+    """
+    small = found.groupBy(F.col("doc_id").alias("of"), F.col("row.digest").alias("digest")).agg(*results)
+    keyed = docs.withColumn("digest", F.xxhash64("text"))
+    return keyed.join(small, F.col("doc_id").eqNullSafe(F.col("of")) & keyed["digest"].eqNullSafe(small["digest"])).drop("of", "digest")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return judge_quality(docs, carry=tuple(docs.columns)).where("kept").select("row.*")
+    judged = judge_quality(docs.withColumn("digest", F.xxhash64("text")), carry=("digest",))
+    return _join_results(docs, judged.where("kept"), F.first("kept").alias("kept")).drop("kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +42,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    found = find_personal_data(docs, carry=tuple(docs.columns)).select("row.*", "spans")
-    return found.mapInArrow(redact, docs.schema).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    found = find_personal_data(docs.withColumn("digest", F.xxhash64("text")), carry=("digest",))
+    return _join_results(docs, found, F.first("spans").alias("spans")).mapInArrow(redact, docs.schema).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their weights; a repeated document is a repeated row."""
-    mixed = mix_sources(docs, carry=tuple(docs.columns)).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    mixed = mix_sources(docs.withColumn("digest", F.xxhash64("text")), carry=("digest",)).where("copies > 0")
+    joined = _join_results(docs, mixed, F.round(F.avg("copies")).cast("int").alias("copies"))
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
