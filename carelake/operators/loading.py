@@ -166,10 +166,10 @@ def lab_rows(resolved: DataFrame) -> DataFrame:
         "admission_id",
         F.coalesce(F.col("test_name"), F.lit("Unknown")).alias("test_name"),
         "test_date",
-        F.round(F.col("result_value").try_cast("decimal(38,10)"), 3).try_cast("decimal(10,3)").alias("result_value"),
+        F.col("result_value").try_cast("decimal(10,3)").alias("result_value"),
         "result_unit",
-        F.round(F.col("reference_min").try_cast("decimal(38,10)"), 3).try_cast("decimal(10,3)").alias("reference_min"),
-        F.round(F.col("reference_max").try_cast("decimal(38,10)"), 3).try_cast("decimal(10,3)").alias("reference_max"),
+        F.col("reference_min").try_cast("decimal(10,3)").alias("reference_min"),
+        F.col("reference_max").try_cast("decimal(10,3)").alias("reference_max"),
         "is_abnormal",
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelake.operators import cleaning, integrity, loading, maintenance
 from carelake.plans import pipeline
 from carelake.plans.dashboard import dashboard_refresh
-from carelake.sources.export import export_table
+from carelake.sources.export import export_table, read_export
 from carelake.sources.raw import read_extract, read_extracts, stage_raw_extracts
 from carelake.warehouse import Warehouse, as_warehouse, conform, new_version_path, scratch_path
 
@@ -211,9 +211,7 @@ def export_tables(
         for fmt in ("csv", "json"):
             path = f"{out}/{table}.{fmt}"
             export_table(wh.table(table), path, fmt)
-            reader = spark.read.option("header", "true").option("multiLine", "true") if fmt == "csv" else spark.read
-            written = reader.csv(path) if fmt == "csv" else reader.json(path)
-            rows.append((table, fmt, written.count()))
+            rows.append((table, fmt, read_export(spark, path, fmt, table).count()))
     return spark.createDataFrame(rows, "table_name string, format string, rows_written bigint")
 
 

@@ -242,7 +242,7 @@ def run_etl(
             "rows_accepted bigint, rows_loaded bigint",
         )
     except Exception as error:
-        failed = audit_row(spark, wh.etl_run_log, now, {}, "FAILED", str(error)[:2000], time.time() - started)
+        failed = audit_row(spark, wh.etl_run_log, now, {}, "FAILED", str(error), time.time() - started)
         _append(failed, target, "etl_run_log", f"{run_id}-failed")
         raise
 

@@ -93,7 +93,7 @@ def departments_above_mean(spark: SparkSession, warehouse: "Warehouse | str") ->
         F.col("n").alias("total_admissions"),
         F.col("r").alias("readmissions"),
         F.col("rate").alias("readmission_rate_pct"),
-        (total / count).cast("double").alias("mean_rate"),
+        (total.cast("double") / count).alias("mean_rate"),
         (F.col("rate") * count > total).alias("above_mean"),
     ).orderBy(F.col("readmission_rate_pct").desc(), "department_name")
 

@@ -265,15 +265,18 @@ TEXT_LENGTHS: dict[str, dict[str, int]] = {
 
 # Declared NOT NULL columns (primary keys aside).
 NOT_NULL: dict[str, list[str]] = {
-    "departments": ["department_name", "department_type"],
-    "doctors": ["first_name", "last_name", "specialization", "email"],
-    "patients": ["first_name", "last_name", "date_of_birth", "gender"],
+    "departments": ["department_name", "department_type", "floor_number", "total_beds", "created_at"],
+    "doctors": [
+        "first_name", "last_name", "specialization", "department_id", "years_experience", "email", "is_active",
+        "created_at",
+    ],
+    "patients": ["first_name", "last_name", "date_of_birth", "gender", "created_at", "updated_at"],
     "admissions": [
         "patient_id", "doctor_id", "department_id", "admission_date", "admission_type",
-        "primary_diagnosis_code", "readmission_flag",
+        "primary_diagnosis_code", "readmission_flag", "created_at",
     ],
-    "diagnoses": ["admission_id", "icd10_code", "icd10_description", "diagnosis_type", "diagnosis_date"],
-    "medications": ["admission_id", "medication_name", "dosage", "frequency", "start_date"],
-    "lab_results": ["admission_id", "test_name", "test_date"],
-    "etl_run_log": ["pipeline_stage", "status"],
+    "diagnoses": ["admission_id", "icd10_code", "icd10_description", "diagnosis_type", "diagnosis_date", "created_at"],
+    "medications": ["admission_id", "medication_name", "dosage", "frequency", "start_date", "created_at"],
+    "lab_results": ["admission_id", "test_name", "test_date", "is_abnormal", "created_at"],
+    "etl_run_log": ["run_timestamp", "pipeline_stage", "status"],
 }

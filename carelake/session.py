@@ -15,12 +15,16 @@ MB = 1 << 20
 
 
 def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int = 256 * MB,
-                     min_partitions: int = 8, max_partitions: int = 100_000) -> dict[str, str]:
-    """Spark settings for these jobs; ``input_bytes`` (largest scan) sizes the shuffle partitions."""
-    partitions = min_partitions
+                     min_partitions: int = 8) -> dict[str, str]:
+    """Spark settings for these jobs.
+
+    ``input_bytes`` (largest scan) sizes the shuffle partitions; when it is
+    unknown, their number is left as the session has it.
+    """
+    partitions = {}
     if input_bytes:
-        partitions = max(min_partitions, min(max_partitions, -(-input_bytes // target_partition_bytes)))
-    return {
+        partitions["spark.sql.shuffle.partitions"] = str(max(min_partitions, -(-input_bytes // target_partition_bytes)))
+    return partitions | {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
@@ -29,7 +33,6 @@ def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * MB),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
-        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.session.timeZone": "UTC",
     }

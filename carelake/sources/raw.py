@@ -45,12 +45,19 @@ def conform_raw(df: DataFrame, source: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV as text; doubled quotes inside quoted values are unescaped, nothing is inferred."""
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    """A headed CSV as text; doubled quotes inside quoted values are unescaped, blank cells stay ``''``."""
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).na.fill("")
 
 
-def read_raw_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """JSON records as text (one array per file, or JSON Lines with ``multi_line=False``)."""
+def read_raw_json(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """JSON records as text, from arrays or from JSON Lines.
+
+    Files are read line by line, in parallel, unless their text begins with a
+    bracket; ``multi_line`` overrides what that first character says.
+    """
+    if multi_line is None:
+        first = spark.read.text(path).where(F.trim("value") != "").first()
+        multi_line = first is not None and first[0].lstrip().startswith("[")
     return spark.read.option("multiLine", multi_line).option("primitivesAsString", True).json(path)
 
 
