@@ -71,7 +71,7 @@ def fit_languages(labelled: DataFrame, bits: int = 15) -> LanguageModel:
     found = counts.toArrow()
     names, codes = np.unique(found.column("lang").to_numpy().astype(str), return_inverse=True)
     table = np.zeros((len(names), len(GRAM_SIZES), width))
-    table.reshape(len(names), -1)[codes, found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    table.reshape(len(names), len(GRAM_SIZES) * width)[codes, found.column("bucket").to_numpy()] = found.column("n").to_numpy()
     texts = table[:, 0, -1]
     smooth = table[:, :, :-1] + 1
     logs = np.zeros_like(table)
