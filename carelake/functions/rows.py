@@ -1,25 +1,21 @@
-"""Repeating rows by a count without putting a huge count in one task."""
+"""Repeating rows by a count."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK = 1 << 20
+SEQUENCE_LENGTH = 1 << 16
 
 
-def repeat_rows(df: DataFrame, first: str, last: str, out: str, chunk: int = CHUNK) -> DataFrame:
+def repeat_rows(df: DataFrame, first: str, last: str, out: str) -> DataFrame:
     """One row per integer ``out`` in ``[first, last]`` for every input row (none when last < first).
 
-    Ranges longer than ``chunk`` are cut into chunks that are shuffled across
-    tasks before their rows are generated; there are at most ``rows /
-    chunk`` such chunks, so ordinary rows never pay for the extra shuffle.
+    Numbers are generated in two steps, first the start of every run of
+    ``SEQUENCE_LENGTH`` numbers and then the run itself, so no array in memory
+    grows with the count.
     """
     lo, hi = F.col(first).cast("long"), F.col(last).cast("long")
-    small = df.filter(hi - lo < chunk).withColumn(out, F.explode(F.sequence(lo, hi)))
-    big = df.filter(hi - lo >= chunk)
-    starts = big.withColumn("_start", F.explode(F.sequence(lo, hi, F.lit(chunk).cast("long"))))
-    spread = starts.repartition(F.col("_start")).withColumn(
-        out, F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + chunk - 1, hi)))
-    ).drop("_start")
-    return small.filter(hi >= lo).unionByName(spread)
+    runs = df.filter(hi >= lo).withColumn("_start", F.explode(F.sequence(lo, hi, F.lit(SEQUENCE_LENGTH).cast("long"))))
+    end = F.least(F.col("_start") + SEQUENCE_LENGTH - 1, hi)
+    return runs.withColumn(out, F.explode(F.sequence(F.col("_start"), end))).drop("_start")

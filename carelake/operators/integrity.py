@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carelake.functions.exprs import to_date_param
@@ -169,43 +169,48 @@ class DeleteRefused(ValueError):
     """A delete would leave child rows pointing at a removed parent under a restrict rule."""
 
 
-def delete_rows(wh: Warehouse, table: str, keys: DataFrame, target: str) -> tuple[Warehouse, DataFrame]:
-    """Delete the rows of ``table`` whose primary key is in ``keys`` (one column), honouring the delete rules.
+def _rewrite_counted(wh: Warehouse, table: str, rows: DataFrame, target: str) -> tuple[Warehouse, int]:
+    """Rewrite ``table`` with ``rows``; also returns how many were written, counted while writing."""
+    written = Observation(f"rewrite_{table}")
+    new_wh = wh.rewrite(table, rows.observe(written, F.count(F.lit(1)).alias("n")), target)
+    return new_wh, written.get["n"]
+
+
+def delete_rows(wh: Warehouse, table: str, keys: DataFrame, target: str, column: str | None = None) -> tuple[Warehouse, DataFrame]:
+    """Delete the rows of ``table`` whose ``column`` (its primary key by default) is in ``keys`` (one column).
 
     Restrict rules refuse the delete when a child still points at a deleted
     row; cascade rules delete those children (recursively); set-null rules
     clear the child's column.  Every changed table is rewritten as a new
-    version below ``target``.  Returns the new warehouse and rows deleted and
+    version below ``target``, with one anti-join on the column that refers to
+    the deleted rows.  Returns the new warehouse and rows deleted and
     remaining per changed table.
     """
-    pk = PRIMARY_KEYS[table]
-    doomed = keys.select(F.col(keys.columns[0]).alias(pk)).distinct()
-    for child, column, rule in DELETE_RULES.get(table, []):
-        if rule == "restrict":
-            blocking = wh.table(child).join(doomed.withColumnRenamed(pk, column), column, "left_semi")
-            if not blocking.isEmpty():
-                raise DeleteRefused(f"{child}.{column} still refers to rows being deleted from {table}")
-    changes: list[tuple[str, int, int]] = []
+    column = column or PRIMARY_KEYS[table]
+    doomed = keys.select(F.col(keys.columns[0]).alias("_gone")).distinct()
+    rules = DELETE_RULES.get(table, [])
+    if rules and column != PRIMARY_KEYS[table]:
+        pk = PRIMARY_KEYS[table]
+        gone = wh.table(table).join(doomed, F.col(column) == F.col("_gone"), "left_semi").select(F.col(pk).alias("_gone"))
+    else:
+        gone = doomed
+    for child, reference, rule in rules:
+        if rule == "restrict" and not wh.table(child).join(gone, F.col(reference) == F.col("_gone"), "left_semi").isEmpty():
+            raise DeleteRefused(f"{child}.{reference} still refers to rows being deleted from {table}")
     before = wh.table(table).count()
-    new_wh = wh.rewrite(table, wh.table(table).join(doomed, pk, "left_anti"), target)
-    changes.append((table, before - new_wh.table(table).count(), new_wh.table(table).count()))
-    for child, column, rule in DELETE_RULES.get(table, []):
+    new_wh, kept = _rewrite_counted(wh, table, wh.table(table).join(doomed, F.col(column) == F.col("_gone"), "left_anti"), target)
+    changes: list[tuple[str, int, int]] = [(table, before - kept, kept)]
+    for child, reference, rule in rules:
         if rule == "cascade":
-            child_pk = PRIMARY_KEYS[child]
-            child_keys = wh.table(child).join(doomed.withColumnRenamed(pk, column), column, "left_semi").select(child_pk)
-            new_wh, more = delete_rows(new_wh, child, child_keys, target)
+            new_wh, more = delete_rows(new_wh, child, gone, target, reference)
             changes.extend(tuple(r) for r in more.collect())
         elif rule == "set_null":
             rows = new_wh.table(child)
-            hit = doomed.withColumnRenamed(pk, "_gone").withColumn("_hit", F.lit(True))
-            cleared = rows.join(hit, rows[column] == hit["_gone"], "left").select(
-                *[F.when(F.col("_hit"), F.lit(None)).otherwise(rows[c]).alias(c) if c == column else rows[c]
-                  for c in rows.columns])
-            n = rows.count()
-            new_wh = new_wh.rewrite(child, cleared, target)
+            cleared = rows.join(gone, rows[reference] == F.col("_gone"), "left").withColumn(
+                reference, F.when(F.col("_gone").isNull(), F.col(reference))).drop("_gone")
+            new_wh, n = _rewrite_counted(new_wh, child, cleared, target)
             changes.append((child, 0, n))
-    summary = wh.spark.createDataFrame(changes, "table_name string, rows_deleted bigint, rows_remaining bigint")
-    return new_wh, summary
+    return new_wh, wh.spark.createDataFrame(changes, "table_name string, rows_deleted bigint, rows_remaining bigint")
 
 
 def delete_admissions_before(wh: Warehouse, cutoff: "str | dt.date", target: str) -> tuple[Warehouse, DataFrame]:

@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.exprs import length_of_stay, strip
 from carelake.functions.ranking import dense_keys
 from carelake.functions.rows import repeat_rows
-from carelake.operators.windows import HOT_ROWS, running_total_in_group
 from carelake.schemas import DEPARTMENT_SEED, WAREHOUSE_SCHEMAS
-from carelake.warehouse import conform
+from carelake.warehouse import conform, shared_work_dir
 
 
 def _max_key(df: DataFrame, key: str) -> DataFrame:
@@ -145,14 +144,19 @@ LAB_CONTENT = [
 def resolve_labs(cleaned: DataFrame, admissions: DataFrame) -> DataFrame:
     """Accepted lab lines with their stay's admission_id, or 'Unresolved admission_id' as ``orphan_reason``.
 
-    The stay lookup is reduced to one row per source id before the join;
-    lines of a very busy stay meet a single lookup row, and adaptive
-    execution splits that hot partition.
+    The lookup holds one row per stay number of the extract.  It is
+    checkpointed, so that both sides of the join are plain shuffles and
+    adaptive execution can split the lines of a very busy stay.
     """
-    lookup = admissions.groupBy(F.col("source_admission_id").alias("_aid")).agg(
-        F.min("admission_id").alias("admission_id")
-    )
     accepted = cleaned.filter("accepted").withColumn("_aid", strip("source_admission_id"))
+    wanted = accepted.select("_aid").distinct()
+    shared_work_dir(cleaned.sparkSession)
+    lookup = (
+        admissions.select(F.col("source_admission_id").alias("_aid"), "admission_id")
+        .join(wanted, "_aid", "left_semi")
+        .groupBy("_aid").agg(F.min("admission_id").alias("admission_id"))
+        .checkpoint()
+    )
     joined = accepted.join(lookup, "_aid", "left").drop("_aid")
     return joined.withColumn(
         "orphan_reason", F.when(F.col("admission_id").isNull(), F.lit("Unresolved admission_id"))
@@ -174,9 +178,11 @@ def lab_rows(resolved: DataFrame) -> DataFrame:
     )
 
 
-def number_new_copies(
-    incoming: DataFrame, held: DataFrame, prior: DataFrame | None = None, hot_lines: int = HOT_ROWS
-) -> DataFrame:
+# Delivery numbers that one task orders at a time for one content.
+DELIVERY_RANGE = 1 << 20
+
+
+def number_new_copies(incoming: DataFrame, held: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Incoming lab rows that are new results, each with its occurrence number ``_k`` within its content.
 
     Rows are equal when all content columns are equal (nulls equal).  The
@@ -185,28 +191,44 @@ def number_new_copies(
     ``prior`` counts equal rows delivered earlier in the same feed (content
     and ``_prior``); they take the first occurrence numbers.
 
-    Identical lines (re-deliveries share ``extract_seq``) are collapsed to a
-    count first and running sums run over distinct lines, so a line
-    delivered millions of times is one row until the new copies are
-    generated, in chunks spread across tasks.  A content with more than
-    ``hot_lines`` distinct lines has its running sums split over ranges of
-    ``extract_seq`` (:func:`carelake.operators.windows.running_total_in_group`).
+    A content delivered very often is counted per range of delivery numbers.
+    Each range starts with one extra row that carries the copies before it
+    and the count held, so no task orders a whole content and no join follows.
     """
-    lines = incoming.groupBy(*LAB_CONTENT, "extract_seq", "is_abnormal").agg(F.count(F.lit(1)).alias("_copies"))
-    lines = running_total_in_group(lines, LAB_CONTENT, ["extract_seq", "is_abnormal"], "_copies", "_through",
-                                   hot_rows=hot_lines)
-    cond = [lines[c].eqNullSafe(held[c]) for c in LAB_CONTENT]
-    lines = lines.join(held, cond, "left").select(lines["*"], held["_held"])
+    lines = incoming.groupBy(*LAB_CONTENT, "extract_seq", "is_abnormal").agg(
+        F.count(F.lit(1)).alias("_copies")).withColumn("_range", F.floor(F.col("extract_seq") / DELIVERY_RANGE))
+    counts = lines.groupBy(*LAB_CONTENT, "_range").agg(F.sum("_copies").alias("_copies"))
+    counts = counts.unionByName(held.select(*LAB_CONTENT, "_held"), allowMissingColumns=True)
     if prior is not None:
-        cond = [lines[c].eqNullSafe(prior[c]) for c in LAB_CONTENT]
-        lines = lines.join(prior, cond, "left").select(lines["*"], prior["_prior"])
-    else:
-        lines = lines.withColumn("_prior", F.lit(0).cast("long"))
-    before = F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_through") - F.col("_copies")
-    last = before + F.col("_copies")
-    first = F.greatest(before, F.coalesce(F.col("_held"), F.lit(0))) + 1
-    ranged = lines.withColumn("_first", first).withColumn("_last", last)
-    return repeat_rows(ranged, "_first", "_last", "_k").drop("_copies", "_through", "_held", "_prior", "_first", "_last")
+        counts = counts.unionByName(prior.select(*LAB_CONTENT, F.col("_prior").alias("_copies")), allowMissingColumns=True)
+    # Counts held and prior have no range and sort first.
+    earlier = Window.partitionBy(*LAB_CONTENT).orderBy(F.col("_range").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = counts.select(
+        *LAB_CONTENT, "_range",
+        F.coalesce(F.sum("_copies").over(earlier), F.lit(0)).alias("_before"),
+        F.coalesce(F.max("_held").over(earlier), F.lit(0)).alias("_held"),
+    ).filter("_range is not null")
+    so_far = Window.partitionBy(*LAB_CONTENT, "_range").orderBy(
+        F.col("_before").asc_nulls_last(), "extract_seq", "is_abnormal").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    numbered = lines.unionByName(starts, allowMissingColumns=True).withColumn(
+        "_last", F.sum(F.coalesce("_before", "_copies")).over(so_far)).withColumn(
+        "_held", F.max("_held").over(so_far)).filter("_copies is not null")
+    ranged = numbered.withColumn("_first", F.greatest(F.col("_last") - F.col("_copies"), F.col("_held")) + 1)
+    return repeat_rows(ranged, "_first", "_last", "_k").select(*LAB_CONTENT, "extract_seq", "is_abnormal", "_k")
+
+
+def held_copies(incoming: DataFrame, lab_results: DataFrame) -> DataFrame:
+    """How many rows ``lab_results`` holds of each content, for stays and days that ``incoming`` touches.
+
+    The incoming dates bound the scan, so row groups outside them are skipped.
+    """
+    days = incoming.agg(F.min("test_date").alias("first"), F.max("test_date").alias("last")).first()
+    touched = incoming.select("admission_id", "test_date").distinct()
+    near = lab_results.filter(F.col("test_date").between(F.lit(days["first"]), F.lit(days["last"])))
+    return near.join(touched, ["admission_id", "test_date"], "left_semi").groupBy(*LAB_CONTENT).agg(
+        F.count(F.lit(1)).alias("_held"))
 
 
 def new_lab_results(resolved: DataFrame, lab_results: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -218,8 +240,7 @@ def new_lab_results(resolved: DataFrame, lab_results: DataFrame, run_time: dt.da
     and a rerun adds nothing.
     """
     incoming = lab_rows(resolved)
-    stored = lab_results.groupBy(*LAB_CONTENT).agg(F.count(F.lit(1)).alias("_held"))
-    fresh = number_new_copies(incoming, stored)
+    fresh = number_new_copies(incoming, held_copies(incoming, lab_results))
     keyed = with_new_keys(fresh, lab_results, "lab_result_id", ["extract_seq", "_k"])
     return conform(keyed.withColumn("created_at", F.lit(run_time).cast("timestamp_ntz")), "lab_results")
 

@@ -1,108 +1,29 @@
-"""Per-group "previous row" and running totals that stay balanced when one group is huge.
+"""The previous row of a group, without ordering a whole group in one task.
 
-A window over ``Window.partitionBy(group)`` sends each group to one task.
-That is right for ordinary patients, but a single key holding a large share
-of all rows would make one task sort all of them.  Here groups with more
-than ``hot_rows`` rows are split off: there are at most ``total /
-hot_rows`` of them, so their keys can be broadcast.  Their rows are
-windowed per (group, month) instead, and the first row of each month takes
-its previous value from the last row of the group's preceding month, found
-with an aggregate and a window over one row per (group, month).  Running
-totals of huge groups are split the same way, over ranges of an ordering
-column instead of months.
+A window over ``Window.partitionBy(group)`` sends each group to one task,
+and a single key may hold a large share of all rows.  Here every group is
+cut by month.  Each month starts with one extra row that carries the last
+value of the group's month before, so one window per (group, month) gives
+every row its predecessor.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_ROWS = 1_000_000
-SPAN = 1 << 20
 
-
-def previous_in_group(
-    df: DataFrame,
-    group: str,
-    order: list[str],
-    value: str,
-    out: str,
-    date_col: str,
-    hot_rows: int = HOT_ROWS,
-) -> DataFrame:
+def previous_in_group(df: DataFrame, group: str, order: list[str], value: str, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the row just before each row in ``order`` within ``group``.
 
-    ``order`` must be a strict order inside a group (end it with a unique
-    key) and start with ``date_col``, whose month is used to split large
-    groups.
+    ``order`` must be a strict order inside a group and start with a date
+    that is never null; that date's month cuts the groups.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > hot_rows).select(group)
-    cold_rows = df.join(F.broadcast(hot), group, "left_anti")
-    hot_part = df.join(F.broadcast(hot), group, "left_semi")
-    w = Window.partitionBy(group).orderBy(*order)
-    cold = cold_rows.withColumn(out, F.lag(value).over(w))
-    return cold.unionByName(_split_previous(hot_part, group, order, value, out, date_col))
-
-
-def _split_previous(df: DataFrame, group: str, order: list[str], value: str, out: str, date_col: str) -> DataFrame:
-    month = F.trunc(F.col(date_col), "month")
-    rows = df.withColumn("_month", month)
-    inside = Window.partitionBy(group, "_month").orderBy(*order)
-    marked = rows.withColumn(out, F.lag(value).over(inside)).withColumn(
-        "_first", F.lag(F.lit(1)).over(inside).isNull())
-    key: Column = F.struct(*order)
-    last = rows.groupBy(group, "_month").agg(F.max_by(F.col(value), key).alias("_last"))
-    carry = last.withColumn("_carried", F.lag("_last").over(Window.partitionBy(group).orderBy("_month")))
-    joined = marked.join(carry.select(group, "_month", "_carried"), [group, "_month"], "left")
-    fixed = joined.withColumn(out, F.when(F.col("_first"), F.col("_carried")).otherwise(F.col(out)))
-    return fixed.drop("_month", "_first", "_carried")
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = left[cols[0]].eqNullSafe(right[cols[0]])
-    for c in cols[1:]:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
-def running_total_in_group(
-    df: DataFrame,
-    group: list[str],
-    order: list[str],
-    value: str,
-    out: str,
-    hot_rows: int = HOT_ROWS,
-    span: int = SPAN,
-) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the rows of the same ``group`` up to this row in ``order``.
-
-    Group columns may be null (nulls are equal).  ``order`` must be a strict
-    order inside a group and start with a whole-number column.  Groups with
-    more than ``hot_rows`` rows are cut into ranges of ``span`` values of that
-    column: each range is windowed on its own, and the totals of earlier
-    ranges are added from one row per (group, range).
-    """
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = F.broadcast(sizes.filter(F.col("_rows") > hot_rows).drop("_rows"))
-    on = _null_safe_on(df, hot, group)
-    cold_rows = df.join(hot, on, "left_anti")
-    hot_rows_df = df.join(hot, on, "left_semi")
-    upto = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cold = cold_rows.withColumn(out, F.sum(value).over(upto))
-    return cold.unionByName(_split_running_total(hot_rows_df, group, order, value, out, span))
-
-
-def _split_running_total(
-    df: DataFrame, group: list[str], order: list[str], value: str, out: str, span: int
-) -> DataFrame:
-    rows = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(span)))
-    inside = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranged = rows.withColumn(out, F.sum(value).over(inside))
-    totals = rows.groupBy(*group, "_range").agg(F.sum(value).alias("_range_total"))
-    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.withColumn("_carried", F.sum("_range_total").over(before)).drop("_range_total")
-    joined = ranged.join(carry, _null_safe_on(ranged, carry, [*group, "_range"]), "left")
-    kept = joined.select(ranged["*"], carry["_carried"])
-    return kept.withColumn(out, F.col(out) + F.coalesce(F.col("_carried"), F.lit(0))).drop("_range", "_carried")
+    rows = df.withColumn("_month", F.trunc(order[0], "month"))
+    last = rows.groupBy(group, "_month").agg(F.max_by(F.struct(value), F.struct(*order)).alias("_carried"))
+    following = F.lead("_month").over(Window.partitionBy(group).orderBy("_month"))
+    carried = last.select(group, following.alias("_month"), F.col(f"_carried.{value}").alias(value),
+                          F.lit(True).alias("_carry")).filter("_month is not null")
+    inside = Window.partitionBy(group, "_month").orderBy(F.col("_carry").desc_nulls_last(), *order)
+    both = rows.withColumn("_carry", F.lit(None).cast("boolean")).unionByName(carried, allowMissingColumns=True)
+    return both.withColumn(out, F.lag(value).over(inside)).filter("_carry is null").drop("_month", "_carry")

@@ -29,7 +29,7 @@ from carelake.functions.exprs import (
 )
 from carelake.functions.ranking import assign_tiles
 from carelake.functions.rows import repeat_rows
-from carelake.operators.windows import HOT_ROWS, previous_in_group
+from carelake.operators.windows import previous_in_group
 from carelake.warehouse import Warehouse, as_warehouse
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -374,20 +374,17 @@ def monthly_trend_of(adm: DataFrame) -> DataFrame:
     ).orderBy("admission_month")
 
 
-def days_since_last_discharge(
-    spark: SparkSession, warehouse: "Warehouse | str", hot_rows: int = HOT_ROWS
-) -> DataFrame:
+def days_since_last_discharge(spark: SparkSession, warehouse: "Warehouse | str") -> DataFrame:
     """For every stay, the previous stay's discharge date and the days from it to this admission.
 
-    Patients with more than ``hot_rows`` stays are split by month so that no
-    single task orders all of one patient's stays (see
-    :mod:`carelake.operators.windows`).
+    Stays are ordered per patient and month, so no single task orders all of
+    one patient's stays (see :mod:`carelake.operators.windows`).
     """
     wh = _wh(spark, warehouse)
     base = wh.admissions.select(
         "patient_id", "admission_id", "admission_date", "discharge_date", "primary_diagnosis_code")
     stays = previous_in_group(base, "patient_id", ["admission_date", "admission_id"], "discharge_date",
-                              "prev_discharge_date", "admission_date", hot_rows)
+                              "prev_discharge_date")
     names = wh.patients.select("patient_id", person_name().alias("patient_name"))
     return (
         stays.join(names, "patient_id")
@@ -488,37 +485,27 @@ def readmission_by_insurer(spark: SparkSession, warehouse: "Warehouse | str") ->
 
 
 def approx_readmission_by_insurer(
-    spark: SparkSession, warehouse: "Warehouse | str", lg_config_k: int = 16, exact_below: int = 5000
+    spark: SparkSession, warehouse: "Warehouse | str", lg_nominal_entries: int = 16
 ) -> DataFrame:
-    """Insurer report whose patient counts come from HyperLogLog sketches.
+    """Insurer report whose patient counts come from theta sketches.
 
     Stays are joined to their patient's insurer and summed per insurer
-    without a per-patient shuffle; distinct patients are estimated with a
-    DataSketches HLL sketch of ``2**lg_config_k`` buckets (relative standard
-    error about 0.4% at the default, so a 2% error is a five-sigma event).
-    The sketch is one binary aggregation buffer, merged map-side.  Providers
-    whose estimate is below ``exact_below`` get an exact count instead, so
-    small groups are never approximated.
+    without a per-patient shuffle.  A sketch counts exactly until it holds
+    ``2**lg_nominal_entries`` patients; beyond that its relative standard
+    error is about 0.4% at the default, so a 2% error is a five-sigma event.
     """
     wh = _wh(spark, warehouse)
     insured = wh.patients.filter(F.col("insurance_provider").isNotNull()).select("patient_id", "insurance_provider")
     los = length_of_stay()
     stays = wh.admissions.select("patient_id", "readmission_flag", los.alias("los")).join(insured, "patient_id")
     g = stays.groupBy("insurance_provider").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_config_k)).alias("approx"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", lg_nominal_entries)).alias("p"),
         F.count(F.lit(1)).alias("n"),
         flag_count().alias("r"),
         F.sum("los").alias("s"),
         F.count("los").alias("c"),
     )
-    small = g.filter(F.col("approx") < exact_below).select("insurance_provider")
-    exact = (
-        stays.join(small, "insurance_provider", "left_semi")
-        .select("insurance_provider", "patient_id").distinct()
-        .groupBy("insurance_provider").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    g = g.join(exact, "insurance_provider", "left")
-    return _insurer_report(g, F.coalesce(F.col("exact"), F.col("approx")).cast("long"))
+    return _insurer_report(g, F.col("p").cast("long"))
 
 
 LAB_TIERS = [

@@ -21,7 +21,7 @@ from carelake.plans import pipeline
 from carelake.plans.dashboard import dashboard_refresh
 from carelake.sources.export import export_table, read_export
 from carelake.sources.raw import read_extract, read_extracts, stage_raw_extracts
-from carelake.warehouse import Warehouse, as_warehouse, conform, new_version_path, scratch_path
+from carelake.warehouse import Warehouse, as_warehouse, new_version_path, publish, run_folder, scratch_path
 
 
 def _target(spark: SparkSession, target: str | None, label: str) -> str:
@@ -71,40 +71,35 @@ def surrogate_keys_for_patient_extract(spark: SparkSession, folder: str) -> Data
 # ---------------------------------------------------------------- loading
 
 
-def _plan(spark: SparkSession, folder: str, target: str, now: dt.datetime) -> pipeline.LoadPlan:
-    wh = pipeline.loaded_warehouse(spark, folder, target)
-    raw = read_extracts(spark, folder)
+def _plan(spark: SparkSession, folder: str, target: str, now: dt.datetime, sources: list[str]) -> pipeline.LoadPlan:
+    """The load of the extracts in ``sources``, each cleaned and written once."""
+    raw = {source: read_extract(spark, folder, source) for source in sources}
     cleaned = pipeline.persist_cleaned(pipeline.clean_all(raw), new_version_path(f"{target}/cleaned", "run"))
-    return pipeline.plan_load(wh, raw, cleaned, now)
+    return pipeline.LoadPlan(pipeline.loaded_warehouse(spark, folder, target), cleaned, now)
 
 
 def quarantine_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write every rejected or unlinkable extract line, with its reason and delivered values, to a quarantine table."""
     out = _target(spark, target, "quarantine")
-    plan = _plan(spark, folder, out, dt.datetime.now())
+    plan = _plan(spark, folder, out, dt.datetime.now(), pipeline.SOURCES)
     path = new_version_path(f"{out}/quarantine", "q")
     plan.quarantine.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("source_name", "extract_seq", "rejection_reason")
 
 
 def _load(spark: SparkSession, folder: str, target: str | None, tables: list[str], label: str) -> DataFrame:
+    """Load ``tables``, published together; returns the rows added to the last one."""
     out = _target(spark, target, label)
-    now = dt.datetime.now().replace(microsecond=0)
-    plan = _plan(spark, folder, out, now)
-    rows = {"patients": plan.new_patients, "admissions": plan.new_admissions, "lab_results": plan.new_lab_results}
-    run = new_version_path("", "load").lstrip("/")
-    written = None
+    plan = _plan(spark, folder, out, dt.datetime.now().replace(microsecond=0), tables)
+    run = run_folder(out, new_version_path("", "load").lstrip("/"))
     for table in tables:
-        path = f"{out}/{table}/{run}"
-        conform(rows[table], table).write.mode("errorifexists").parquet(path)
-        written = spark.read.parquet(path)
-    if "admissions" in tables:
-        plan.resolved_stays.filter(F.col("orphan_reason").isNotNull()).write.mode("errorifexists").parquet(
-            f"{out}/quarantine/admissions-{run}")
-    if "lab_results" in tables:
-        plan.resolved_labs.filter(F.col("orphan_reason").isNotNull()).write.mode("errorifexists").parquet(
-            f"{out}/quarantine/lab_results-{run}")
-    return written
+        pipeline.write_part(getattr(plan, f"new_{table}"), run, table)
+    for table, resolved in (("admissions", "resolved_stays"), ("lab_results", "resolved_labs")):
+        if table in tables:
+            getattr(plan, resolved).filter(F.col("orphan_reason").isNotNull()).write.mode("errorifexists").parquet(
+                f"{run}/quarantine_{table}")
+    publish(spark, run)
+    return spark.read.parquet(f"{run}/{tables[-1]}")
 
 
 def load_patients_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

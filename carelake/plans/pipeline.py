@@ -2,14 +2,12 @@
 
 ``run_etl`` reads the three extracts, replaces the staging tables, cleans
 each extract once (written to the target folder, which also cuts the
-lineage), works out every new warehouse row, checks them, and only then
-appends patients, stays and lab results and records one audit row.  New
-rows are found by anti-joins on source ids, so a rerun adds nothing and a
-run that stopped after writing some tables resumes where it stopped.
-
-Appended rows go to ``<target>/<table>/<run id>``; the warehouse seen by
-later jobs is the base tables plus every committed part
-(:func:`carelake.warehouse.with_loaded_parts`).
+lineage), works out every new warehouse row and checks them.  New patients,
+stays and lab results, the quarantine and one audit row are written below
+one run folder, and a single marker then publishes the run
+(:func:`carelake.warehouse.publish`).  Readers see published runs only, so a
+load that fails or stops at any point adds nothing and can be run again.
+New rows are found by anti-joins on source ids, so a rerun adds nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +26,7 @@ from carelake.operators import loading
 from carelake.operators.cleaning import clean_admissions, clean_lab_results, cleaned_patients, transform_stats
 from carelake.schemas import RAW_COLUMNS, RAW_TABLES
 from carelake.sources.raw import read_extracts, stage_raw_extracts
-from carelake.warehouse import Warehouse, as_warehouse, conform, run_together, with_loaded_parts
+from carelake.warehouse import Warehouse, as_warehouse, conform, publish, run_folder, run_together, with_loaded_parts
 
 SOURCES = ["patients", "admissions", "lab_results"]
 DELIVERED = "delivered"
@@ -36,16 +34,36 @@ DELIVERED = "delivered"
 
 @dataclass
 class LoadPlan:
-    """Every table a load computes, as lazy DataFrames over written inputs."""
+    """The rows a load adds to ``wh``; each table is worked out when first asked for, with those it needs."""
 
-    raw: dict[str, DataFrame]
+    wh: Warehouse
     cleaned: dict[str, DataFrame]
-    new_patients: DataFrame
-    resolved_stays: DataFrame
-    new_admissions: DataFrame
-    resolved_labs: DataFrame
-    new_lab_results: DataFrame
-    quarantine: DataFrame
+    run_time: dt.datetime
+
+    @cached_property
+    def new_patients(self) -> DataFrame:
+        return loading.new_patients(self.cleaned["patients"], self.wh.patients, self.run_time)
+
+    @cached_property
+    def resolved_stays(self) -> DataFrame:
+        patients = self.wh.patients.unionByName(self.new_patients)
+        return loading.resolve_stays(self.cleaned["admissions"], patients, self.wh.doctors, self.wh.departments)
+
+    @cached_property
+    def new_admissions(self) -> DataFrame:
+        return loading.new_admissions(self.resolved_stays, self.wh.admissions, self.run_time)
+
+    @cached_property
+    def resolved_labs(self) -> DataFrame:
+        return loading.resolve_labs(self.cleaned["lab_results"], self.wh.admissions.unionByName(self.new_admissions))
+
+    @cached_property
+    def new_lab_results(self) -> DataFrame:
+        return loading.new_lab_results(self.resolved_labs, self.wh.lab_results, self.run_time)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return quarantine_lines(self.cleaned, self.resolved_stays, self.resolved_labs)
 
 
 def with_delivered(raw: DataFrame, source: str) -> DataFrame:
@@ -53,13 +71,12 @@ def with_delivered(raw: DataFrame, source: str) -> DataFrame:
     return raw.withColumn(DELIVERED, F.to_json(F.struct(*RAW_COLUMNS[source])))
 
 
+CLEANERS = {"patients": cleaned_patients, "admissions": clean_admissions, "lab_results": clean_lab_results}
+
+
 def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Cleaned frames of the three extracts, each carrying the delivered line."""
-    return {
-        "patients": cleaned_patients(with_delivered(raw["patients"], "patients"), carry=[DELIVERED]),
-        "admissions": clean_admissions(with_delivered(raw["admissions"], "admissions"), carry=[DELIVERED]),
-        "lab_results": clean_lab_results(with_delivered(raw["lab_results"], "lab_results"), carry=[DELIVERED]),
-    }
+    """Cleaned frames of the given extracts, each carrying the delivered line."""
+    return {source: CLEANERS[source](with_delivered(df, source), carry=[DELIVERED]) for source, df in raw.items()}
 
 
 def persist_cleaned(cleaned: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -92,27 +109,6 @@ def quarantine_lines(cleaned: dict[str, DataFrame], stays: DataFrame, labs: Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def plan_load(wh: Warehouse, raw: dict[str, DataFrame], cleaned: dict[str, DataFrame], run_time: dt.datetime) -> LoadPlan:
-    """Work out every row a load adds, against the warehouse as it is now; nothing is written."""
-    new_patients = loading.new_patients(cleaned["patients"], wh.patients, run_time)
-    patients_after = wh.patients.unionByName(new_patients)
-    stays = loading.resolve_stays(cleaned["admissions"], patients_after, wh.doctors, wh.departments)
-    new_admissions = loading.new_admissions(stays, wh.admissions, run_time)
-    admissions_after = wh.admissions.unionByName(new_admissions)
-    labs = loading.resolve_labs(cleaned["lab_results"], admissions_after)
-    new_labs = loading.new_lab_results(labs, wh.lab_results, run_time)
-    return LoadPlan(
-        raw=raw,
-        cleaned=cleaned,
-        new_patients=new_patients,
-        resolved_stays=stays,
-        new_admissions=new_admissions,
-        resolved_labs=labs,
-        new_lab_results=new_labs,
-        quarantine=quarantine_lines(cleaned, stays, labs),
-    )
-
-
 def validate_new_rows(plan: LoadPlan) -> list[str]:
     """Problems that would break the warehouse's keys or links; empty when the load may be written.
 
@@ -172,18 +168,17 @@ def audit_row(
 CLUSTER_BY = {"admissions": ["admission_date", "admission_id"], "lab_results": ["test_date", "lab_result_id"]}
 
 
-def _append(df: DataFrame, target: str, table: str, run_id: str) -> int:
-    """Append ``df`` as a new committed part of ``table``; returns the rows written (observed while writing).
+def write_part(df: DataFrame, folder: str, table: str) -> int:
+    """Write ``df`` as rows of ``table`` below a run's ``folder``; returns the rows written (observed while writing).
 
     Rows are sorted by the table's ``CLUSTER_BY`` columns within each task
     (no shuffle) before they are written.
     """
-    path = f"{target.rstrip('/')}/{table}/{run_id}"
-    written = Observation(f"append_{table}")
+    written = Observation(f"write_{table}")
     rows = conform(df, table)
     if table in CLUSTER_BY:
         rows = rows.sortWithinPartitions(*CLUSTER_BY[table])
-    rows.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    rows.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{folder}/{table}")
     return written.get["n"]
 
 
@@ -196,55 +191,61 @@ def run_etl(
     after_write: Callable[[str], None] | None = None,
     fmt: "str | dict[str, str]" = "parquet",
 ) -> DataFrame:
-    """Load the extracts in ``extracts_dir`` into the warehouse, appending below ``target``.
+    """Load the extracts in ``extracts_dir`` into the warehouse, adding a run below ``target``.
 
     Returns one row per source: rows extracted, dropped as duplicates,
     rejected, accepted and really loaded.  ``after_write`` is called with
-    each table name once its rows are committed (progress reporting).  Any
-    failure is logged as a FAILED audit row with zero counts and re-raised.
+    each table name once its rows are written (progress reporting).  Any
+    failure loads nothing; it is logged as a FAILED audit row with zero
+    counts and re-raised.
     """
     started = time.time()
     now = run_time or dt.datetime.now().replace(microsecond=0)
     run_id = f"run-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    base = as_warehouse(spark, warehouse)
-    wh = with_loaded_parts(base, target)
+    wh = with_loaded_parts(as_warehouse(spark, warehouse), target)
+    run = run_folder(target, run_id)
+
+    def wrote(table: str) -> None:
+        if after_write:
+            after_write(table)
+
     try:
         stage_raw_extracts(spark, extracts_dir, f"{target.rstrip('/')}/staging", now, fmt)
         raw = read_extracts(spark, extracts_dir, fmt)
         cleaned = persist_cleaned(clean_all(raw), f"{target.rstrip('/')}/cleaned/{run_id}")
-        plan = plan_load(wh, raw, cleaned, now)
+        plan = LoadPlan(wh, cleaned, now)
         problems = validate_new_rows(plan)
         if problems:
             raise ValueError("load refused: " + "; ".join(problems))
         written = {}
-        for table, rows in (("patients", plan.new_patients), ("admissions", plan.new_admissions),
-                            ("lab_results", plan.new_lab_results)):
-            written[table] = _append(rows, target, table, run_id)
-            if after_write:
-                after_write(table)
-        plan.quarantine.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/quarantine/{run_id}")
-        stats = transform_stats(raw, cleaned).collect()
-        rows = []
-        for s in stats:
-            rows.append((s.source_name, s.rows_extracted, s.rows_duplicate, s.rows_rejected, s.rows_accepted,
-                         written[s.source_name]))
+        for table, new in (("patients", plan.new_patients), ("admissions", plan.new_admissions),
+                           ("lab_results", plan.new_lab_results)):
+            written[table] = write_part(new, run, table)
+            wrote(table)
+        plan.quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
+        wrote("quarantine")
+        rows = [(s.source_name, s.rows_extracted, s.rows_duplicate, s.rows_rejected, s.rows_accepted,
+                 written[s.source_name]) for s in transform_stats(raw, cleaned).collect()]
         counts = {
             "extracted": sum(r[1] for r in rows),
             "rejected": sum(r[3] for r in rows),
             "transformed": sum(r[4] for r in rows),
             "loaded": sum(r[5] for r in rows),
         }
-        _append(audit_row(spark, wh.etl_run_log, now, counts, "SUCCESS", None, time.time() - started),
-                target, "etl_run_log", run_id)
-        return spark.createDataFrame(
-            rows,
-            "source_name string, rows_extracted bigint, rows_duplicate bigint, rows_rejected bigint, "
-            "rows_accepted bigint, rows_loaded bigint",
-        )
+        write_part(audit_row(spark, wh.etl_run_log, now, counts, "SUCCESS", None, time.time() - started),
+                   run, "etl_run_log")
+        wrote("etl_run_log")
+        publish(spark, run)
     except Exception as error:
         failed = audit_row(spark, wh.etl_run_log, now, {}, "FAILED", str(error), time.time() - started)
-        _append(failed, target, "etl_run_log", f"{run_id}-failed")
+        write_part(failed, f"{run}-failed", "etl_run_log")
+        publish(spark, f"{run}-failed")
         raise
+    return spark.createDataFrame(
+        rows,
+        "source_name string, rows_extracted bigint, rows_duplicate bigint, rows_rejected bigint, "
+        "rows_accepted bigint, rows_loaded bigint",
+    )
 
 
 def loaded_warehouse(spark: SparkSession, warehouse: "Warehouse | str", target: str) -> Warehouse:

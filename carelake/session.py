@@ -35,6 +35,8 @@ def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Rankings checkpoint their rows; the files go once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 

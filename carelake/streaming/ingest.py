@@ -8,10 +8,10 @@ batch, so a batch replayed after a failure supersedes its own partial
 output without deleting anything: no line is lost and none is counted twice.
 
 * :func:`ingest_labs` cleans each batch exactly as the batch cleaner does
-  (cleaning labs is row-local), appends accepted, linked results to
+  (cleaning labs is row-local), publishes accepted, linked results as rows of
   ``lab_results`` and quarantines rejected or unlinked lines.
-* :func:`ingest_stays` drops stay numbers already seen in any earlier batch,
-  keeping the first line of each stay number in Spark's state store.
+* :func:`ingest_stays` keeps the first line of each stay number in Spark's
+  state store, in whatever order lines arrive.
 * :func:`monthly_admissions_stream` keeps one running aggregate per
   admission month in Spark's state store, so stays loaded late for an
   earlier month update that month.
@@ -20,6 +20,8 @@ output without deleting anything: no line is lost and none is counted twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,18 @@ from carelake.operators import loading
 from carelake.operators.cleaning import ADMISSION_COLUMNS, LAB_COLUMNS, clean_admissions, clean_lab_results
 from carelake.schemas import WAREHOUSE_SCHEMAS, raw_schema
 from carelake.sources.raw import normalize_columns
-from carelake.warehouse import Warehouse, as_warehouse, conform, latest_version, list_subdirs, new_version_path
+from carelake.warehouse import (
+    Warehouse,
+    as_warehouse,
+    conform,
+    latest_version,
+    list_subdirs,
+    new_version_path,
+    publish,
+    published_runs,
+    run_folder,
+    with_loaded_parts,
+)
 
 
 def read_landing(spark: SparkSession, landing: str, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -105,8 +118,15 @@ def ingest_labs(
 ) -> DataFrame:
     """Clean, link and append lab lines as they arrive; returns every cleaned line so far.
 
-    Writes below ``output``: ``lines`` (cleaned lines, one per delivery),
-    ``lab_results`` (new warehouse rows), ``quarantine`` (rejected or
+    Lines are linked to the warehouse's stays and to those that loads have
+    published below ``output``, so load the extract's stays there first.  Each
+    batch publishes its new ``lab_results`` rows as a run below ``output``,
+    where :func:`carelake.warehouse.with_loaded_parts` finds them.  A batch
+    that was published before a stop is not repeated after it; the checkpoint
+    folder identifies the stream.
+
+    Also written below ``output``: ``lines`` (cleaned lines, one per
+    delivery), ``quarantine`` (rejected or
     unlinked lines), ``seen`` (per-content counts of linked lines, used to
     number re-delivered results across batches), ``keys`` (the largest key
     handed out after each batch) and ``held`` (per-content counts of the
@@ -120,9 +140,10 @@ def ingest_labs(
     ``seen_total``, so a batch reads one summed table and fewer than
     ``summarize_every`` batch parts, not every earlier part.
     """
-    wh = as_warehouse(spark, warehouse)
-    now = run_time or dt.datetime.now().replace(microsecond=0)
     out = output.rstrip("/")
+    wh = with_loaded_parts(as_warehouse(spark, warehouse), out)
+    now = run_time or dt.datetime.now().replace(microsecond=0)
+    stream_id = f"labs-{zlib.crc32(checkpoint.rstrip('/').encode()):08x}"
     base_labs = wh.lab_results
     held_path = new_version_path(f"{out}/held", "h")
     base_labs.groupBy(*loading.LAB_CONTENT).agg(F.count(F.lit(1)).alias("_held")).write.mode(
@@ -131,6 +152,9 @@ def ingest_labs(
     base_max = base_labs.agg(F.coalesce(F.max("lab_result_id"), F.lit(0)).alias("m")).first()["m"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        run_name = f"{stream_id}-{batch_id:010d}-"
+        if any(run.rsplit("/", 1)[-1].startswith(run_name) for run in published_runs(spark, out)):
+            return
         lines_path = _batch_dir(f"{out}/lines", batch_id)
         clean_lab_results(normalize_columns(batch)).write.mode("errorifexists").parquet(lines_path)
         lines = spark.read.parquet(lines_path)
@@ -149,7 +173,8 @@ def ingest_labs(
         fresh = loading.number_new_copies(incoming, held, prior)
         numbered = dense_keys(fresh, [F.col("extract_seq"), F.col("_k")], start, "lab_result_id")
         added = conform(numbered.withColumn("created_at", F.lit(now).cast("timestamp_ntz")), "lab_results")
-        added_path = _batch_dir(f"{out}/lab_results", batch_id)
+        run = run_folder(out, f"{run_name}{uuid.uuid4().hex[:8]}")
+        added_path = f"{run}/lab_results"
         added.write.mode("errorifexists").parquet(added_path)
         top = spark.read.parquet(added_path).agg(F.max("lab_result_id")).first()[0]
         spark.createDataFrame([(batch_id, int(top if top is not None else start))], "batch long, max_key long").write.mode(
@@ -161,6 +186,7 @@ def ingest_labs(
             "extract_seq", F.col("orphan_reason").alias("rejection_reason"))
         rejected.unionByName(orphans).withColumn("source_name", F.lit("lab_results")).write.mode(
             "errorifexists").parquet(_batch_dir(f"{out}/quarantine", batch_id))
+        publish(spark, run)
 
     stream = read_landing(spark, landing, "lab_results", files_per_batch)
     query = (
@@ -218,37 +244,23 @@ def ingest_stays(
     checkpoint: str,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Clean stay lines as they arrive, dropping stay numbers seen in any earlier batch.
-
-    A streaming aggregation keeps, in Spark's state store, the first line of
-    every stay number (``min`` over a struct led by ``extract_seq``) and the
-    latest sequence seen.  Lines arrive in delivery order, so a stay number
-    is new in a batch exactly when its first line's sequence is above every
-    sequence committed before the batch; the previous high mark is a
-    one-row table per batch (``progress``).  Each batch's work is
-    proportional to the batch, not to the history.  Returns every cleaned
-    line so far.
+    """Clean stay lines as they arrive, keeping the first line of every stay number; returns them so far.
+
+    A streaming aggregation keeps, in Spark's state store, the line with the
+    lowest ``extract_seq`` of every stay number.  Each batch writes the first
+    lines of the numbers it touched, so its work follows the batch and not the
+    history.  A late file may bring an earlier line of a known number; the
+    result takes the earliest of those written.
     """
     out = output.rstrip("/")
-    rest = [c for c in raw_schema("admissions").fieldNames() if c not in ("admission_id", "extract_seq")]
+    schema = raw_schema("admissions")
+    rest = [c for c in schema.fieldNames() if c not in ("admission_id", "extract_seq")]
     stream = normalize_columns(read_landing(spark, landing, "admissions", files_per_batch))
-    firsts = stream.groupBy("admission_id").agg(
-        F.min(F.struct("extract_seq", *rest)).alias("_first"), F.max("extract_seq").alias("_latest"))
+    firsts = stream.groupBy("admission_id").agg(F.min(F.struct("extract_seq", *rest)).alias("_first"))
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        # The batch's updated state rows are written once, then everything else reads that copy.
-        updates_path = _batch_dir(f"{out}/updates", batch_id)
-        updates.select("admission_id", "_first", "_latest").write.mode("errorifexists").parquet(updates_path)
-        changed = spark.read.parquet(updates_path)
-        progress = _read_parts(spark, f"{out}/progress", before=batch_id)
-        before = progress.agg(F.max("high_mark")).first()[0] if progress is not None else None
-        fresh = changed if before is None else changed.filter(F.col("_first.extract_seq") > F.lit(before))
-        lines = fresh.select("_first.extract_seq", "admission_id", *[f"_first.{c}" for c in rest])
-        clean_admissions(lines).write.mode("errorifexists").parquet(_batch_dir(f"{out}/lines", batch_id))
-        latest = changed.agg(F.max("_latest")).first()[0]
-        marks = [v for v in (before, latest) if v is not None]
-        spark.createDataFrame([(batch_id, max(marks) if marks else None)], "batch long, high_mark long").write.mode(
-            "errorifexists").parquet(_batch_dir(f"{out}/progress", batch_id))
+        updates.select("admission_id", "_first.*").write.mode("errorifexists").parquet(
+            _batch_dir(f"{out}/first_lines", batch_id))
 
     query = (
         firsts.writeStream.outputMode("update").foreachBatch(handle)
@@ -257,10 +269,9 @@ def ingest_stays(
         .start()
     )
     _run(query)
-    found = _read_parts(spark, f"{out}/lines")
-    if found is None:
-        return spark.createDataFrame([], clean_admissions(spark.createDataFrame([], raw_schema("admissions"))).schema)
-    return found.select(ADMISSION_COLUMNS)
+    found = _read_parts(spark, f"{out}/first_lines")
+    lines = spark.createDataFrame([], schema) if found is None else found.select(schema.fieldNames())
+    return clean_admissions(lines).select(ADMISSION_COLUMNS)
 
 
 # ---------------------------------------------------------------- monthly trend

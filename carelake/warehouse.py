@@ -136,17 +136,32 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 LOADED_TABLES = ["patients", "admissions", "lab_results", "etl_run_log"]
 
 
-def with_loaded_parts(warehouse: Warehouse, target: str, tables: list[str] | None = None) -> Warehouse:
-    """The warehouse plus every committed part that loads have appended below ``target``.
+PUBLISHED = "_PUBLISHED"
 
-    Appends go to ``<target>/<table>/<run>``; parts without a _SUCCESS
-    marker belong to a write that did not finish and are ignored.
-    """
+
+def run_folder(target: str, run_id: str) -> str:
+    """Where one run writes its tables, each as ``<folder>/<table>``."""
+    return f"{target.rstrip('/')}/runs/{run_id}"
+
+
+def publish(spark: SparkSession, folder: str) -> None:
+    """Make everything a run wrote below ``folder`` part of the warehouse, in one step."""
+    fs, marker = _fs_path(spark, f"{folder}/{PUBLISHED}")
+    fs.create(marker).close()
+
+
+def published_runs(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the runs below ``target`` that were published; others never finished and are ignored."""
+    return [run for run in list_subdirs(spark, f"{target.rstrip('/')}/runs") if path_exists(spark, f"{run}/{PUBLISHED}")]
+
+
+def with_loaded_parts(warehouse: Warehouse, target: str, tables: list[str] | None = None) -> Warehouse:
+    """The warehouse plus the rows of every run published below ``target``."""
     wh = warehouse
-    for name in tables or LOADED_TABLES:
-        for part in list_subdirs(wh.spark, f"{target.rstrip('/')}/{name}"):
-            if committed(wh.spark, part):
-                wh = wh.with_appended(name, part)
+    for run in published_runs(wh.spark, target):
+        for name in tables or LOADED_TABLES:
+            if path_exists(wh.spark, f"{run}/{name}"):
+                wh = wh.with_appended(name, f"{run}/{name}")
     return wh
 
 

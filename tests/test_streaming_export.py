@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import glob
 import os
 import shutil
@@ -13,10 +12,11 @@ from pyspark.sql import functions as F
 
 from carelake.operators.cleaning import clean_admissions, clean_lab_results
 from carelake.plans.analytics import monthly_trend_of
+from carelake.plans.jobs import load_admissions_incremental, load_lab_results_incremental
 from carelake.schemas import WAREHOUSE_SCHEMAS, raw_schema
 from carelake.sources.export import export_table, read_export
 from carelake.streaming.ingest import ingest_labs, ingest_stays, monthly_admissions_stream, read_stream_output
-from carelake.warehouse import Warehouse
+from carelake.warehouse import Warehouse, published_runs, with_loaded_parts
 from tests.conftest import data_dir
 
 
@@ -56,7 +56,7 @@ def test_lab_stream_restarts_without_loss(spark, scratch):
     drop_files(raw, landing, 4, scratch, 2, 4)
     got = ingest_labs(*args, files_per_batch=3, summarize_every=1)
     assert rows(got) == rows(clean_lab_results(raw))
-    added = read_stream_output(spark, f"{scratch}/out", "lab_results")
+    added = spark.read.parquet(*[f"{run}/lab_results" for run in published_runs(spark, f"{scratch}/out")])
     assert added.select("lab_result_id").distinct().count() == added.count()
     # Summed counts were written for the batches after the first.
     assert read_stream_output(spark, f"{scratch}/out", "seen_total") is not None
@@ -65,7 +65,12 @@ def test_lab_stream_restarts_without_loss(spark, scratch):
 def test_stay_stream_drops_numbers_seen_earlier(spark, scratch):
     raw = _raw(spark, "admissions")
     landing = f"{scratch}/landing"
-    drop_files(raw, landing, 5, scratch)
+    # The oldest lines come last, as from a late file.
+    drop_files(raw.withColumn("seq", F.col("extract_seq")).withColumn("extract_seq", -F.col("seq")).drop("seq"),
+               f"{scratch}/backwards", 5, scratch)
+    for name in (sorted(os.listdir(f"{scratch}/backwards"))):
+        late = spark.read.parquet(f"{scratch}/backwards/{name}").withColumn("extract_seq", -F.col("extract_seq"))
+        late.write.mode("append").parquet(landing)
     got = ingest_stays(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=2)
     assert rows(got) == rows(clean_admissions(raw))
 
@@ -93,19 +98,19 @@ def test_export_round_trip(spark, scratch, table, fmt):
 
 @pytest.mark.parametrize("pieces, summarize_every", [(3, 20), (5, 2)])
 def test_lab_stream_adds_what_a_batch_load_adds(spark, scratch, pieces, summarize_every):
-    from carelake.operators import loading
-
+    folder = data_dir("odd")
     raw = _raw(spark, "lab_results")
-    wh = Warehouse.at(spark, data_dir("odd"))
     landing = f"{scratch}/landing"
     drop_files(raw, landing, pieces, scratch)
-    ingest_labs(spark, landing, wh, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1,
+    load_admissions_incremental(spark, folder, f"{scratch}/out")
+    before = with_loaded_parts(Warehouse.at(spark, folder), f"{scratch}/out").lab_results
+    ingest_labs(spark, landing, folder, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1,
                 summarize_every=summarize_every)
-    streamed = read_stream_output(spark, f"{scratch}/out", "lab_results")
-    batch = loading.new_lab_results(loading.resolve_labs(clean_lab_results(raw), wh.admissions), wh.lab_results,
-                                    dt.datetime(2025, 1, 1))
-    cols = loading.LAB_CONTENT + ["is_abnormal"]
-    assert rows(streamed.select(cols)) == rows(batch.select(cols))
+    after = with_loaded_parts(Warehouse.at(spark, folder), f"{scratch}/out").lab_results
+    top = before.agg(F.max("lab_result_id")).first()[0]
+    streamed = after.filter(F.col("lab_result_id") > top)
+    assert after.count() == before.count() + streamed.count()
+    batch = load_lab_results_incremental(spark, folder, f"{scratch}/batch")
+    assert rows(streamed.select(batch.columns)) == rows(batch)
     ids = [r.lab_result_id for r in streamed.collect()]
-    top = wh.lab_results.agg(F.max("lab_result_id")).first()[0]
     assert sorted(ids) == list(range(top + 1, top + 1 + len(ids)))

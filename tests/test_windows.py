@@ -1,46 +1,34 @@
-"""Split per-group windows give the same answer as one window per group."""
+"""Windows cut into parts give the same answer as one window per group."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carelake.operators import loading
-from carelake.operators.windows import running_total_in_group
+from carelake.operators.windows import previous_in_group
 
 
 def _ordered(rows) -> list:
     """Rows sorted with nulls first, so lists holding nulls compare."""
-    return sorted(rows, key=lambda r: tuple((v is not None, "" if v is None else v) for v in r))
+    return sorted(map(tuple, rows), key=lambda r: tuple((v is not None, "" if v is None else v) for v in r))
 
 
-def _rows(seed: int) -> list[tuple]:
-    rng = random.Random(seed)
-    rows = []
-    seq = 0
-    for _ in range(400):
-        seq += rng.randint(1, 9)
-        # One hot group takes about a third of the rows; other keys include nulls.
-        group = ("hot", 1) if rng.random() < 0.35 else (rng.choice(["a", "b", None]), rng.choice([1, 2, None]))
-        rows.append((*group, seq, rng.randint(1, 5)))
-    rows.append(("hot", 1, None, 7))
-    return rows
-
-
-def test_split_running_total_matches_plain_window(spark):
-    df = spark.createDataFrame(_rows(3), "g1 string, g2 int, seq long, v long")
-    plain = Window.partitionBy("g1", "g2").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    want = _ordered(df.withColumn("t", F.sum("v").over(plain)).collect())
-    got = running_total_in_group(df, ["g1", "g2"], ["seq"], "v", "t", hot_rows=20, span=16)
-    assert _ordered(got.collect()) == want
-    # Every group split, ranges of a single value.
-    got = running_total_in_group(df, ["g1", "g2"], ["seq"], "v", "t", hot_rows=0, span=1)
-    assert _ordered(got.collect()) == want
-
-
-def test_lab_copies_numbered_alike_when_split(spark):
+def test_previous_row_across_months(spark):
+    rng = random.Random(3)
+    # One busy key takes a third of the rows; keys and values include nulls.
+    rows = [(1 if rng.random() < 0.35 else rng.choice([2, 3, None]), i,
+             dt.date(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 500)), rng.choice([None, rng.randint(1, 99)]))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "g long, id long, day date, v int")
+    want = df.withColumn("before", F.lag("v").over(Window.partitionBy("g").orderBy("day", "id")))
+    assert _ordered(previous_in_group(df, "g", ["day", "id"], "v", "before").collect()) == _ordered(want.collect())
+
+
+def test_lab_copies_are_numbered_across_ranges(spark, monkeypatch):
     # Made-up lab content rows for the test: one busy content delivered over many lines, with repeats.
     rng = random.Random(5)
     rows = []
@@ -51,7 +39,16 @@ def test_lab_copies_numbered_alike_when_split(spark):
     schema = ("admission_id long, test_name string, test_date string, result_value string, result_unit string, "
               "reference_min string, reference_max string, extract_seq long, is_abnormal boolean")
     incoming = spark.createDataFrame(rows, schema)
-    held = incoming.groupBy(*loading.LAB_CONTENT).agg((F.count(F.lit(1)) / 3).cast("long").alias("_held"))
-    plain = _ordered(loading.number_new_copies(incoming, held).collect())
-    split = _ordered(loading.number_new_copies(incoming, held, hot_lines=10).collect())
-    assert split == plain and len(plain) > 0
+    counts = incoming.groupBy(*loading.LAB_CONTENT).agg(F.count(F.lit(1)).alias("n"))
+    held = counts.withColumn("_held", F.floor(F.col("n") / 2))
+    prior = counts.withColumn("_prior", F.floor(F.col("n") / 3))
+
+    want, seen = [], {}
+    sizes = {tuple(r)[:7]: r.n for r in counts.collect()}
+    for row in rows:
+        seen[row[:7]] = seen.get(row[:7], sizes[row[:7]] // 3) + 1
+        if seen[row[:7]] > sizes[row[:7]] // 2:
+            want.append((*row, seen[row[:7]]))
+    assert _ordered(loading.number_new_copies(incoming, held, prior).collect()) == _ordered(want)
+    monkeypatch.setattr(loading, "DELIVERY_RANGE", 7)
+    assert _ordered(loading.number_new_copies(incoming, held, prior).collect()) == _ordered(want)
