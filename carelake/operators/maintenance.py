@@ -1,4 +1,4 @@
-"""Refreshing readmission flags from the stays themselves.
+"""Refreshing readmission flags from the stays themselves, and merging repeated patients.
 
 A stay is flagged when the same patient is admitted again 1 to 30 days
 after its admission.  Flags are only ever set, never cleared, and a missing
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.exprs import integral_div
+from carelake.warehouse import Warehouse, shared_work_dir
 
 
 def next_admission_gap(admissions: DataFrame, days: int = 30) -> DataFrame:
@@ -48,3 +49,28 @@ def refresh_readmission_flags(admissions: DataFrame, days: int = 30) -> DataFram
         else:
             cols.append(F.col(c))
     return joined.select(cols)
+
+
+def merge_duplicate_patients(wh: Warehouse, target: str) -> tuple[Warehouse, DataFrame]:
+    """Keep one record of patients who share both names and the date of birth, and give it all their stays.
+
+    The record with the lowest patient_id stays as it is.  Patients and
+    admissions are rewritten below ``target``.  Returns the new warehouse and,
+    per removed patient, the record kept and the number of stays moved.  The
+    groups and the list of removed patients are checkpointed, so adaptive
+    execution can split the joins when a name or a patient is very frequent.
+    """
+    shared_work_dir(wh.spark)
+    person = ["first_name", "last_name", "date_of_birth"]
+    repeated = wh.patients.groupBy(*person).agg(
+        F.min("patient_id").alias("kept_patient_id"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n").checkpoint()
+    removed = wh.patients.join(repeated, person).filter("patient_id > kept_patient_id").select(
+        F.col("patient_id").alias("removed_patient_id"), "kept_patient_id").checkpoint()
+    is_removed = F.col("patient_id") == F.col("removed_patient_id")
+    moved = wh.admissions.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
+    report = removed.join(moved, is_removed, "left").select(
+        "removed_patient_id", "kept_patient_id", F.coalesce("n", F.lit(0)).alias("stays_moved"))
+    stays = wh.admissions.join(removed, is_removed, "left").withColumn(
+        "patient_id", F.coalesce("kept_patient_id", "patient_id"))
+    merged = wh.rewrite("patients", wh.patients.join(removed, is_removed, "left_anti"), target)
+    return merged.rewrite("admissions", stays, target), report

@@ -160,6 +160,12 @@ def refresh_readmission_flags(
     return new_wh.admissions.select("admission_id", "readmission_flag", "days_to_readmission")
 
 
+def merge_duplicate_patients(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge patients stored more than once and move their stays to the record kept; one row per removed patient."""
+    _, removed = maintenance.merge_duplicate_patients(as_warehouse(spark, folder), _target(spark, target, "merge"))
+    return removed
+
+
 def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the eight tables breaking a declared rule: (table_name, row_id, rule)."""
     return integrity.check_row_constraints(as_warehouse(spark, folder))

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.ranking import dense_keys
 from carelake.schemas import RAW_COLUMNS, RAW_TABLES
 from carelake.warehouse import latest_version, new_version_path, path_exists, run_together
 
@@ -23,16 +25,24 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
+POSITION = ["_file", "_block", "_line"]
+
+
+def with_position(df: DataFrame) -> DataFrame:
+    """Lines just read from files, with the file, the block in it and the order inside the block."""
+    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_line"))
+
+
 def with_delivery_order(df: DataFrame) -> DataFrame:
-    """Add ``extract_seq`` when the extract has none.
+    """Number lines from 1 as ``extract_seq``, by file name and position, when the extract has no such column.
 
-    ``monotonically_increasing_id`` grows with the input split and the
-    position inside it, so for one read of the files it follows the order
-    of the lines as delivered.  Stage the result before using it twice.
+    ``df`` comes from :func:`with_position`.  How Spark packs files into tasks
+    does not change the numbers.
     """
     if "extract_seq" in df.columns:
-        return df
-    return df.withColumn("extract_seq", F.monotonically_increasing_id())
+        return df.drop(*POSITION)
+    return dense_keys(df, [F.col(c) for c in POSITION], 0, "extract_seq").drop(*POSITION)
 
 
 def conform_raw(df: DataFrame, source: str) -> DataFrame:
@@ -44,21 +54,34 @@ def conform_raw(df: DataFrame, source: str) -> DataFrame:
     return df.select(cols)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV as text; doubled quotes inside quoted values are unescaped, blank cells stay ``''``."""
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).na.fill("")
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Headed CSV files as text, values exactly as delivered; blank cells are ``''``.
+
+    Values may hold line breaks, so each file is read as a whole.  When none
+    does, ``multi_line=False`` lets Spark split large files.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    return with_position(reader.csv(path).na.fill(""))
 
 
-def read_raw_json(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
-    """JSON records as text, from arrays or from JSON Lines.
+def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
+    """JSON files as text; each holds either an array of records or one record per line.
 
-    Files are read line by line, in parallel, unless their text begins with a
-    bracket; ``multi_line`` overrides what that first character says.
+    Only array files have a line that begins with a bracket.  They are read as
+    a whole; files of lines are split.
     """
-    if multi_line is None:
-        first = spark.read.text(path).where(F.trim("value") != "").first()
-        multi_line = first is not None and first[0].lstrip().startswith("[")
-    return spark.read.option("multiLine", multi_line).option("primitivesAsString", True).json(path)
+    text = spark.read.text(path)
+    layouts = text.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.bool_or(F.ltrim("value").startswith("[")).alias("is_array")).collect()
+    parts = []
+    for is_array in (True, False):
+        files = [r["file"] for r in layouts if r["is_array"] == is_array]
+        if files:
+            reader = spark.read.option("multiLine", is_array).option("primitivesAsString", True)
+            parts.append(with_position(reader.json(files)))
+    if not parts:
+        raise FileNotFoundError(f"no JSON records at {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_extract(spark: SparkSession, folder: str, source: str, fmt: str = "parquet") -> DataFrame:
@@ -70,10 +93,10 @@ def read_extract(spark: SparkSession, folder: str, source: str, fmt: str = "parq
     """
     base = f"{folder.rstrip('/')}/{RAW_TABLES[source]}"
     path = f"{base}.{ 'parquet' if fmt == 'parquet' else fmt}"
-    if not path_exists(spark, path):
+    if not path_exists(spark, path) or not spark.read.text(path).inputFiles():
         raise FileNotFoundError(f"extract {source!r} not found at {path}")
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        df = with_position(spark.read.parquet(path))
     elif fmt == "csv":
         df = read_raw_csv(spark, path)
     elif fmt == "json":
@@ -93,6 +116,13 @@ def read_extracts(spark: SparkSession, folder: str, fmt: "str | dict[str, str]"
     return {source: read_extract(spark, folder, source, formats.get(source, "parquet")) for source in RAW_TABLES}
 
 
+def extract_lines(extracts: dict[str, DataFrame]) -> DataFrame:
+    """All lines of all extracts in one table: source_name, line_no and every field (null where a source lacks it)."""
+    parts = [df.select(F.lit(source).alias("source_name"), F.col("extract_seq").alias("line_no"), *RAW_COLUMNS[source])
+             for source, df in extracts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def staged(df: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Raw lines with the staging bookkeeping columns."""
     return df.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from carelake.operators.cleaning import clean_admissions, clean_lab_results, clean_patients
 from carelake.schemas import RAW_TABLES
@@ -37,17 +37,47 @@ def test_csv_and_json_extracts_clean_the_same(spark, scratch):
         json.dump([r.asDict() for r in labs.orderBy("extract_seq").collect()], out, indent=2)
     other = read_extracts(spark, scratch, {"patients": "csv", "admissions": "csv", "lab_results": "json"})
 
-    def blank_as_null(df):
-        return df.select([F.when(F.col(c) != "", F.col(c)).alias(c) if c != "extract_seq" else F.col(c)
-                          for c in df.columns])
+    def null_as_blank(df):
+        # CSV cannot tell a null from a blank.
+        return df.na.fill("")
 
     for source, cleaner in (("patients", clean_patients), ("admissions", clean_admissions),
                             ("lab_results", clean_lab_results)):
-        a = cleaner(blank_as_null(parquet[source]))
-        b = cleaner(blank_as_null(other[source]))
+        a = cleaner(null_as_blank(parquet[source]) if source != "lab_results" else parquet[source]).drop("extract_seq")
+        b = cleaner(other[source]).drop("extract_seq")
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), source
 
 
+def test_lines_are_numbered_by_file_and_position(spark, scratch):
+    # Made-up deliveries for the test: the first file is the smallest, and values hold quotes, breaks and blanks.
+    os.makedirs(f"{scratch}/patients_raw.csv")
+    cities = [["", ' "Ulm", \n old '], [f"c{i}" for i in range(5000)], ["null", "N/A"]]
+    for i, values in enumerate(cities):
+        _write_csv([{"patient_id": "P", "City": v} for v in values], ["patient_id", "City"],
+                   f"{scratch}/patients_raw.csv/part-{i}.csv")
+    got = read_extract(spark, scratch, "patients", "csv").orderBy("extract_seq").collect()
+    assert [r.extract_seq for r in got] == list(range(1, 5005))
+    assert [r.city for r in got] == [v for values in cities for v in values]
+
+
+def test_both_json_layouts_in_one_folder(spark, scratch):
+    # Made-up lab lines for the test.
+    os.makedirs(f"{scratch}/lab_results_raw.json")
+    records = [{"admission_id": f"A{i}", "test_name": None if i % 3 else "", "result_value": "[5]"} for i in range(60)]
+    for i in range(3):
+        part = records[20 * i:20 * i + 20]
+        with open(f"{scratch}/lab_results_raw.json/part-{i}.json", "w", encoding="utf-8") as out:
+            out.write(json.dumps(part, indent=1) if i == 1 else "\n".join(map(json.dumps, part)))
+    got = read_extract(spark, scratch, "lab_results", "json").orderBy("extract_seq").collect()
+    assert [(r.admission_id, r.test_name, r.result_value) for r in got] == [tuple(r.values()) for r in records]
+
+
+def test_extract_without_files_fails(spark, scratch):
+    os.makedirs(f"{scratch}/patients_raw.csv")
+    with pytest.raises(FileNotFoundError):
+        read_extract(spark, scratch, "patients", "csv")
+
+
 def test_column_names_are_normalised(spark):
     raw = read_extract(spark, data_dir("sf0.001"), "patients")
     assert "first_name" in raw.columns and "insurance_provider" in raw.columns
