@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import cleaning, integrity, loading, maintenance
 from carelake.plans import pipeline
 from carelake.plans.dashboard import dashboard_refresh
-from carelake.sources.export import export_table, read_export
+from carelake.sources.export import export_table
 from carelake.sources.raw import read_extract, read_extracts, stage_raw_extracts
 from carelake.warehouse import Warehouse, as_warehouse, new_version_path, publish, run_folder, scratch_path
 
@@ -210,9 +210,9 @@ def export_tables(
     rows = []
     for table in tables:
         for fmt in ("csv", "json"):
-            path = f"{out}/{table}.{fmt}"
-            export_table(wh.table(table), path, fmt)
-            rows.append((table, fmt, read_export(spark, path, fmt, table).count()))
+            written = Observation(f"export_{table}_{fmt}")
+            export_table(wh.table(table).observe(written, F.count(F.lit(1)).alias("n")), f"{out}/{table}.{fmt}", fmt)
+            rows.append((table, fmt, written.get["n"]))
     return spark.createDataFrame(rows, "table_name string, format string, rows_written bigint")
 
 
