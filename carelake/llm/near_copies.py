@@ -9,8 +9,8 @@ name candidates, and the full sets decide.
 Candidates grow with the documents, not with the square of a group's size.
 Equal sets are joined first.  Then every document of a band's group is held
 against the group's most central member, the one that shares most bands with
-others.  Documents still apart are held against the centres of finer groups,
-in which two or four neighbouring bands agree.
+others.  That settles groups of two.  Documents of larger groups are also held
+against the centres of finer groups, in which two or four bands agree.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ SLICE_BYTES = 2 << 20
 #: With these, a pair at similarity 0.85 shares a band with a probability of 0.99999.
 PERMUTATIONS = 50
 ROWS_PER_BAND = 5
+#: How many bands agree in a finer group, and how far apart they lie.
+FINER = [(2, 1), (4, 1), (4, 2), (4, 3), (4, 7)]
 
 
 def _shingle_sets(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,16 +149,16 @@ def link_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     keys = single.select("id", F.explode("bands").alias("key"))
     shared = settled(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     members = settled(keys.join(shared, "key"))
-    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"), F.max("n").alias("largest"))
     weighted = settled(weights.join(single, "id").withColumn("component", F.col("id")))
-    pairs = settled(_centre_pairs(members.select("key", "id").join(weighted.drop("bands"), "id")))
+    pairs = settled(_centre_pairs(members.select("key", "id").join(weighted.select("id", "weight", "component"), "id")))
     sets = settled(source.join(weighted.select("id"), "id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary"))
     links = settled(_confirmed(pairs, sets, percent))
 
     joined = connected_components(links)
-    apart = weighted.drop("component").join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = weighted.where("largest > 2").drop("component").join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     count = 2 * PERMUTATIONS // ROWS_PER_BAND
-    finer = [F.xxhash64(*(F.col("bands")[(i + j) % count] for j in range(n)), F.lit(i)) for n in (2, 4) for i in range(count)]
+    finer = [F.xxhash64(*(F.col("bands")[(i + j * step) % count] for j in range(n)), F.lit(i), F.lit(step)) for n, step in FINER for i in range(count)]
     groups = apart.select("id", "weight", "component", F.explode(F.array(*finer)).alias("key"))
     more = _confirmed(settled(_centre_pairs(groups)), sets, percent)
 
