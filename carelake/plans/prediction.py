@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,12 +93,11 @@ def predict_readmissions(
     share, kinds = training.agg(F.avg("label"), F.count_distinct("label")).first()
     if kinds == 2:
         inputs = [*NUMBERS, *[f"department_{i}" for i in DEPARTMENT_IDS]]
-        model = Pipeline(stages=[
-            VectorAssembler(inputCols=inputs, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(regParam=0.001, standardization=False),
-        ]).fit(training)
-        scored = model.transform(scored)
-        probability = vector_to_array("probability")[1]
+        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
+        model = LogisticRegression(regParam=0.001).fit(assembled)
+        # A plain expression of the coefficients: a fitted model refers to the session, which tasks may not receive.
+        weighted = [F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients)]
+        probability = 1 / (1 + F.exp(-sum(weighted, F.lit(float(model.intercept)))))
     else:
         probability = F.lit(float(share or 0.0))
     settled = F.col("discharge_date") <= F.lit(today - dt.timedelta(days=DAYS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from carelake.plans.prediction import predict_readmissions
@@ -53,3 +54,10 @@ def test_without_earlier_stays(spark, scratch):
     late = wh.rewrite("admissions", wh.admissions.filter(F.col("discharge_date") >= "2024-07-01"), scratch)
     late = late.rewrite("admissions", late.admissions.withColumn("created_at", F.lit("2025-01-01").cast("timestamp_ntz")), scratch)
     assert {r.readmission_probability for r in predict_readmissions(spark, late).collect()} == {0.0}
+
+
+def test_scores_after_a_load_counted_its_rows(spark):
+    written = Observation()
+    spark.range(3).observe(written, F.count(F.lit(1)).alias("n")).collect()
+    assert written.get["n"] == 3
+    assert predict_readmissions(spark, data_dir("odd")).agg(F.count_if(F.col("readmission_probability").isNull())).first()[0] == 0
