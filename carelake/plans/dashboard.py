@@ -12,7 +12,7 @@ from carelake.functions.exprs import flag_count, length_of_stay, pct, rounded_ra
 from carelake.plans import analytics, profiling, runlog
 from carelake.plans.analytics import _department_report, rate_by_department
 from carelake.schemas import DEPARTMENT_NAMES
-from carelake.warehouse import Warehouse, as_warehouse, new_version_path, scratch_path
+from carelake.warehouse import Warehouse, as_warehouse, new_version_path, run_together, scratch_path
 
 
 def executive_kpis(spark: SparkSession, warehouse: "Warehouse | str") -> DataFrame:
@@ -99,14 +99,20 @@ def dashboard_refresh(
     """Recompute every report dataset and write each as a Parquet table below ``output_dir``.
 
     Each refresh writes a new version folder, so readers of an earlier
-    refresh are never disturbed.  Returns one row per dataset with its
-    location and row count, read back from what was written.
+    refresh are never disturbed.  The datasets are written as concurrent
+    jobs.  Returns one row per dataset with its location and row count, read
+    back from what was written.
     """
     wh = as_warehouse(spark, warehouse)
     out = new_version_path((output_dir or scratch_path(spark, "dashboard")).rstrip("/"), "refresh")
-    rows = []
-    for name, build in dashboard_datasets().items():
-        path = f"{out}/{name}"
-        build(spark, wh).write.mode("errorifexists").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+
+    def write(name: str, build: Callable[[SparkSession, Warehouse], DataFrame]) -> Callable[[], int]:
+        def run() -> int:
+            build(spark, wh).write.mode("errorifexists").parquet(f"{out}/{name}")
+            return spark.read.parquet(f"{out}/{name}").count()
+
+        return run
+
+    counts = run_together({name: write(name, build) for name, build in dashboard_datasets().items()})
+    rows = [(name, f"{out}/{name}", count) for name, count in counts.items()]
     return spark.createDataFrame(rows, "dataset string, location string, row_count bigint")

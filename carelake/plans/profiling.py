@@ -141,12 +141,17 @@ def _tier_order() -> Column:
 
 
 def risk_tier_distribution(spark: SparkSession, warehouse: "Warehouse | str") -> DataFrame:
-    """Patients per tier of the notebook's risk score and their share of all scored patients."""
+    """Patients per tier of the notebook's risk score and their share of all scored patients.
+
+    The tiers are equal parts of all admitted patients, so their sizes follow
+    from the number of patients and nobody is ranked.
+    """
     adm = as_warehouse(spark, warehouse).admissions
-    tiers = notebook_risk_scores(adm).groupBy("risk_tier").agg(F.count(F.lit(1)).alias("patient_count"))
-    total = F.sum("patient_count").over(Window.partitionBy())
-    return tiers.select(
-        "risk_tier", "patient_count", rounded_ratio("patient_count", total, 1, factor=100).alias("share_pct")
+    total = adm.select("patient_id").distinct().agg(F.count(F.lit(1)).alias("total"))
+    tiers = total.select("total", F.posexplode(F.array(*[F.lit(t) for t in FREQUENCY_TIERS])).alias("place", "risk_tier"))
+    size = F.floor((F.col("total") + len(FREQUENCY_TIERS) - 1 - F.col("place")) / len(FREQUENCY_TIERS)).cast("long")
+    return tiers.withColumn("patient_count", size).filter("patient_count > 0").select(
+        "risk_tier", "patient_count", rounded_ratio("patient_count", "total", 1, factor=100).alias("share_pct")
     ).orderBy(_tier_order())
 
 
