@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from carelake.llm import near_copies
 from carelake.llm.components import connected_components
 from carelake.llm.near_copies import link_near_copies
 
@@ -49,6 +50,23 @@ def test_groups_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), want[i], want[i] == i) for i in range(len(texts))}
 
 
+def test_outlying_members_of_a_large_group_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 1 << 14)
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(302)], []
+    for _ in range(500):
+        words = list(base)
+        for place in rng.sample(range(302), rng.randrange(3, 10)):
+            words[place] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    sets = [shingles(t, 3) for t in texts]
+    edges = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    want = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in link_near_copies(docs, 3, 85).collect()}
+    assert got == {i: want.get(i, i) for i in range(len(texts))}
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (9, "a b c")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in link_near_copies(docs).collect()) == [(0, 0, True), (4, 4, True), (4, 4, True), (9, 4, False)]
