@@ -4,8 +4,8 @@ Pieces are dealt at random into groups that one task can hold, and each group
 is packed best-fit decreasing.  Dual feasible functions give a lower bound on
 the number of sequences that a group needs.  Where the result meets it, the
 group is done.  Groups with a gap give up their loosely filled sequences;
-those pieces meet pieces of other groups and are packed again, in fewer and
-fewer groups.
+those pieces meet pieces of other groups and are packed again, in groups of
+the same size, until that saves no more sequences.
 """
 
 from __future__ import annotations
@@ -66,14 +66,14 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset
 
 
-def _pack(capacity: int, last: bool):
+def _pack(capacity: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         lengths = table.column("length").to_numpy()
         sequence, offset = best_fit(lengths, capacity)
         filled = np.bincount(sequence, weights=lengths)
         gap = len(filled) > lower_bound(lengths, capacity)
-        again = np.zeros(len(lengths), dtype=bool) if last or not gap else (filled < capacity * (1 - LOOSE))[sequence]
+        again = (filled < capacity * (1 - LOOSE))[sequence] if gap else np.zeros(len(lengths), dtype=bool)
         name = (table.column("turn").to_numpy() << 56) + (table.column("deal").to_numpy() << 24) + sequence
         return (table.drop_columns(["turn", "deal"]).append_column("sequence_id", pa.array(name))
                 .append_column("offset", pa.array(offset)).append_column("again", pa.array(again)))
@@ -88,19 +88,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     another from offset 0 without gaps.
     """
     pieces = pieces.drop("sequence_id", "offset", "again", "turn", "deal")
-    left, turn, done = settled(pieces), 0, None
+    left, turn, done, before = settled(pieces), 0, None, None
     columns = [f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema]
-    groups = -(-left.count() // GROUP)
+    groups = max(1, -(-left.count() // GROUP))
     while True:
-        deal = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(max(1, groups)))
+        deal = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))
         dealt = left.withColumn("turn", F.lit(turn).cast("long")).withColumn("deal", deal)
-        packed = settled(dealt.groupBy("deal").applyInArrow(_pack(capacity, groups <= 1), ", ".join([*columns, "sequence_id long", "offset long", "again boolean"])))
-        part = packed.where("not again").drop("again")
-        done = part if done is None else done.union(part)
-        if groups <= 1:
+        packed = settled(dealt.groupBy("deal").applyInArrow(_pack(capacity), ", ".join([*columns, "sequence_id long", "offset long", "again boolean"])))
+        made = packed.where("offset = 0").agg(F.count(F.lit(1)).alias("all"), F.count_if("again").alias("again")).first()
+        if before is not None and made["all"] >= before[1]:
+            packed, groups = before[0], 1
+        part = packed if groups == 1 else packed.where("not again")
+        done = part.drop("again") if done is None else done.union(part.drop("again"))
+        if groups == 1 or not made["again"]:
             return done
-        left, turn = packed.where("again").drop("again", "sequence_id", "offset"), turn + 1
-        groups = min(-(-left.count() // GROUP), groups // 2)
+        opened = packed.where("again")
+        before, left, turn = (opened, made["again"]), opened.drop("again", "sequence_id", "offset"), turn + 1
+        groups = -(-left.count() // GROUP)
 
 
 def pack_documents(docs: DataFrame, ranks_path: str | None = None, capacity: int = 1024) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from carelake.llm import packing
 from carelake.llm.packing import best_fit, lower_bound, pack_documents, pack_pieces
 from carelake.llm.tokens import WordEncoder
 
@@ -53,6 +54,26 @@ def test_groups_exchange_pieces(spark):
     assert check(rows, 1024) <= 1.005 * lower_bound(np.array([r.length for r in rows]), 1024)
 
 
+def test_groups_stay_small_when_a_length_leaves_gaps(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 500)
+    large, pack = spark.sparkContext.accumulator(0), packing._pack
+
+    def watched(*options):
+        run = pack(*options)
+
+        def count(table):
+            large.add(int(table.num_rows > 1000))
+            return run(table)
+
+        return count
+
+    monkeypatch.setattr(packing, "_pack", watched)
+    pieces = spark.range(10_000).selectExpr("id as doc_id", "0 as piece", "if(id % 3 = 0, 350, 1 + pmod(xxhash64(id), 1024)) as length")
+    rows = pack_pieces(pieces).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(10_000)) and large.value == 0
+    check(rows, 1024)
+
+
 def test_documents_come_back_whole(spark):
     texts = ["word " * n for n in (0, 1, 30, 31, 32, 33, 100)] + [None, "", "a b"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "a", 1)], "doc_id long, text string, piece int")
