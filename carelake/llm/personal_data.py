@@ -2,7 +2,7 @@
 
 Four formats (email, IP address, payment card, phone) give certain finds.
 These seed a bootstrap.  The words around a find, together with the find's
-shape, are lexical patterns; patterns and the values seen in them form a
+shape or its coarse class, are lexical patterns; patterns and the values seen in them form a
 graph.  Spark scores both sides in turn: a pattern by the share of its values
 that belong to a kind, an unknown value by the patterns it stands in.
 Patterns that end up reliable turn the unknown values they hold into finds.
@@ -84,11 +84,19 @@ def _open_values(text: str, spans: list[Span]) -> list[Span]:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The value's shape with the word before, the two words before, and the word after it."""
+    """The value's shape with the word before, the two words before, and the word after it; and its class with two words.
+
+    The class is coarse, so that a value is found in a known place even if no
+    certain one is written like it.  It needs two words around it to be sure.
+    """
     shape = _DIGITS.sub(lambda m: f"9{len(m[0])}" if len(m[0]) > 4 else "9", re.sub("[^\\W\\d_]+", "a", text[start:end].lstrip("+")))
     before = _WORD.findall(text[max(0, start - 80) : start].lower())[-2:]
     after = _WORD.findall(text[end : end + 40].lower())[:1]
-    return [f"{' '.join(before[-n:])} <{shape}" for n in (1, 2) if len(before) >= n] + [f"{shape}> {w}" for w in after]
+    kind = "@" if "@" in text[start:end] else "long" if sum(map(str.isdigit, text[start:end])) > 13 else "number"
+    near = _WORD.findall(text[max(0, start - 80) : start].rstrip("(").lower())[-2:]
+    wide = [f"{' '.join(near)} <{kind}>"] if len(near) == 2 else []
+    wide += [f"{near[-1]} <{kind}> {w}" for w in after if near]
+    return [f"{' '.join(before[-n:])} <{shape}" for n in (1, 2) if len(before) >= n] + [f"{shape}> {w}" for w in after] + wide
 
 
 _FOUND = "doc_id long, spans array<struct<start:int,end:int,kind:string>>, seen array<struct<start:int,end:int,kind:string,value:string,patterns:array<string>>>"

@@ -36,3 +36,11 @@ def test_patterns_find_numbers_without_a_plus(spark):
     assert len(got) == 64 and got[3] == [(20, 37, "phone")]
     assert got[100] == [(18, 34, "phone")] and got[101] == got[102] == got[None] == []
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_national_numbers_are_found_where_international_ones_stand(spark):
+    rng = random.Random(2)
+    rows = [(i, f"please call me at +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} today") for i in range(60)]
+    rows += [(100, "please call me at 377-555-0271"), (101, "or call me at (377) 555-0271 then"), (102, "see order no 377-555-0271 there")]
+    got = {r.doc_id: [(s["start"], s["end"], s["kind"]) for s in r.spans] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[100] == [(18, 30, "phone")] and got[101] == [(15, 28, "phone")] and got[102] == []
