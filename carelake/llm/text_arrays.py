@@ -79,9 +79,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int)
             row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of words before each text (one more at the end)."""
-    inside = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of words before each text (one more at the end).
+
+    ``inside`` marks the bytes that belong to words, if they are not all but white space.
+    """
+    inside = ~_SPACE[data] if inside is None else inside
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -116,6 +119,14 @@ def window_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.
     return range_hashes(words, at, at + width), at
 
 
+def take_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given byte ranges of UTF-8 ``data`` as one string array."""
+    offsets = np.zeros(len(starts) + 1, dtype=np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    taken = data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(taken))).cast(pa.string())
+
+
 def pack_positions(positions: np.ndarray) -> bytes:
     """Ascending positions as one byte per gap; 255 means that the gap goes on in the next byte."""
     more, rest = np.divmod(np.diff(positions, prepend=0), 255)
