@@ -67,13 +67,13 @@ def _letters(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _count_words(batches: Iterable[pa.RecordBatch], least_length: int, slip_every: int) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterable[pa.RecordBatch], least_length: int, slip_every: int, slice_bytes: int) -> Iterator[pa.RecordBatch]:
     """Distinct lower-cased words of every slice of text with their counts.
 
     With ``slip_every``, a word loses one letter in every document where the
     CRC-32 of ``<id>:<word>`` is a multiple of it.
     """
-    for part in text_slices(batches, "text", SLICE_BYTES):
+    for part in text_slices(batches, "text", slice_bytes):
         data, offsets = flat_text(part.column("text"))
         data = np.where((data >= 65) & (data <= 90), data | 32, data)
         starts, ends, first = word_spans(data, offsets, _letters(data))
@@ -114,7 +114,8 @@ def count_words(docs: DataFrame, least_length: int = 5, least_count: int = 3, sl
     loses a letter, the same one wherever the document repeats it.
     """
     source = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), "text").where("text is not null")
-    counted = source.mapInArrow(lambda batches: _count_words(batches, least_length, slip_every), "word string, n long")
+    slice_bytes = SLICE_BYTES
+    counted = source.mapInArrow(lambda batches: _count_words(batches, least_length, slip_every, slice_bytes), "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
