@@ -31,7 +31,9 @@ SLICE_BYTES = 8 << 20
 #: Letters of a part at most; words of up to three parts' length have three.
 PART = 4
 #: Rows, six or more for each word, that one task searches together.
-BUCKET_ROWS = 400_000
+BUCKET_ROWS = 100_000
+#: Words that walk the list at once.
+QUERY_BLOCK = 1 << 14
 _LEAD = 0xC3  # first UTF-8 byte of the letters U+00C0 to U+00FF
 
 
@@ -136,11 +138,24 @@ def near_in_groups(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, g
         alike = alike[letters[starts[alike] + depth] == letters[starts[alike - 1] + depth]]
         shared[alike] += 1
         depth += 1
-    # One entry per query and range of the list that is still within one edit.  Cell k of its band
-    # counts the edits between the range's first `depth` letters and the query's first depth + k - 1.
-    query = np.arange(total)
+    cuts = [np.append(np.flatnonzero(shared <= depth), total) for depth in range(int(sizes.max()) if total else 0)]
     low, high = (np.repeat(edge, np.diff(groups)) for edge in (groups[:-1], groups[1:]))
-    band = np.tile(np.array([2, 0, 1], dtype=np.int8), (total, 1))
+    pairs = [(np.zeros(0, dtype=np.int64),) * 2]
+    for begin in range(0, total, QUERY_BLOCK):
+        block = slice(begin, begin + QUERY_BLOCK)
+        pairs += _walk(letters, starts, sizes, cuts, np.arange(total)[block], low[block], high[block])
+    return tuple(np.concatenate(side) for side in zip(*pairs))
+
+
+def _walk(letters, starts, sizes, cuts, query, low, high) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Search the ranges ``low`` to ``high`` of the sorted list for strings one edit from each query.
+
+    ``cuts[d]`` holds the places where the first d + 1 letters change.  One
+    entry is kept per query and range that is still within one edit.  Cell k
+    of its band counts the edits between the range's first ``depth`` letters
+    and the query's first depth + k - 1; 2 stands for more.
+    """
+    band = np.tile(np.array([2, 0, 1], dtype=np.int8), (len(query), 1))
     pairs = []
     depth = 0
     while len(query):
@@ -150,12 +165,15 @@ def near_in_groups(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, g
         at = at[band[at, cell[at]] == 1]
         pairs.append((query[at], low[at]))
         low = low + ends
-        cuts = np.append(np.flatnonzero(shared <= depth), total)
-        first = np.searchsorted(cuts, low)
-        count = np.searchsorted(cuts, high) - first
+        open_ = low < high
+        if not open_.any():
+            break
+        query, band, low, high = query[open_], band[open_], low[open_], high[open_]
+        first = np.searchsorted(cuts[depth], low)
+        count = np.searchsorted(cuts[depth], high) - first
         parent = np.repeat(np.arange(len(query)), count)
         child = np.arange(len(parent)) + np.repeat(first - np.cumsum(count) + count, count)
-        query, above, low, high = query[parent], band[parent], cuts[child], cuts[child + 1]
+        query, above, low, high = query[parent], band[parent], cuts[depth][child], cuts[depth][child + 1]
         letter = letters[starts[low] + depth]
         band = np.full((len(query), 3), 2, dtype=np.int8)
         for k in range(3):
@@ -171,7 +189,7 @@ def near_in_groups(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, g
         alive = band.min(axis=1) < 2
         query, low, high, band = query[alive], low[alive], high[alive], band[alive]
         depth += 1
-    return tuple(np.concatenate(side) for side in zip(*pairs)) if pairs else (query, query)
+    return pairs
 
 
 def _near_in_bucket(table: pa.Table) -> pa.Table:

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from carelake.llm import spelling
@@ -34,7 +35,7 @@ def expected(counts, ratio=2):
     return {(w, form[w], root(w), n, len(near[w]), counts[form[w]] if form[w] else None) for w, n in counts.items()}
 
 
-@pytest.mark.parametrize("bucket_rows", [400_000, 300])
+@pytest.mark.parametrize("bucket_rows", [100_000, 300])
 def test_links_equal_all_pairs(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(spelling, "BUCKET_ROWS", bucket_rows)
     rng = random.Random(3)
@@ -45,6 +46,19 @@ def test_links_equal_all_pairs(spark, monkeypatch, bucket_rows):
     assert {tuple(r) for r in got} == expected(counts) and len(got) == len(counts)
 
 
+def test_list_walked_in_blocks(monkeypatch):
+    monkeypatch.setattr(spelling, "QUERY_BLOCK", 7)
+    rng = random.Random(5)
+    groups = [sorted({"".join(rng.choice("ab") for _ in range(rng.randrange(5))) for _ in range(9)}) for _ in range(12)]
+    words = [w for group in groups for w in group]
+    sizes = np.array([len(w) for w in words])
+    letters = np.array([ord(c) for w in words for c in w + "\0"], dtype=np.uint32)
+    first = np.cumsum([0, *map(len, groups)])
+    found = spelling.near_in_groups(letters, np.cumsum(sizes + 1) - sizes - 1, sizes, first)
+    want = {(a + i, a + j) for a, group in zip(first, groups) for i, x in enumerate(group) for j, y in enumerate(group) if one_edit(x, y)}
+    assert set(zip(*found)) == want and len(found[0]) == len(want)
+
+
 def test_no_words(spark):
     assert spelling.link_variants(spark.createDataFrame([], "word string, n long")).count() == 0
 
