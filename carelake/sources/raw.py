@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.ranking import dense_keys
 from carelake.schemas import RAW_COLUMNS, RAW_TABLES
+from carelake.sources.records import POSITION, csv_records, json_records, with_position
 from carelake.warehouse import latest_version, new_version_path, path_exists, run_together
 
 
@@ -25,19 +26,10 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
-POSITION = ["_file", "_block", "_line"]
-
-
-def with_position(df: DataFrame) -> DataFrame:
-    """Lines just read from files, with the file, the block in it and the order inside the block."""
-    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_line"))
-
-
 def with_delivery_order(df: DataFrame) -> DataFrame:
     """Number lines from 1 as ``extract_seq``, by file name and position, when the extract has no such column.
 
-    ``df`` comes from :func:`with_position`.  How Spark packs files into tasks
+    ``df`` comes from :func:`carelake.sources.records.with_position`.  How Spark packs files into tasks
     does not change the numbers.
     """
     if "extract_seq" in df.columns:
@@ -57,31 +49,30 @@ def conform_raw(df: DataFrame, source: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Headed CSV files as text, values exactly as delivered; blank cells are ``''``.
 
-    Values may hold line breaks, so each file is read as a whole.  When none
-    does, ``multi_line=False`` lets Spark split large files.
+    Many tasks read one large file, also where quoted values hold line
+    breaks.  When none does, ``multi_line=False`` saves the search for them.
+    All files have the columns of the first, in its order.
     """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-    return with_position(reader.csv(path).na.fill(""))
+    if not multi_line:
+        return with_position(reader.csv(path)).na.fill("")
+    names = reader.csv(path).columns
+    schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    records = csv_records(spark, path).where("not is_first")
+    return records.select(F.from_csv("record", schema, {"escape": '"'}).alias("_fields"), *POSITION).select("_fields.*", *POSITION).na.fill("", names)
 
 
 def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON files as text; each holds either an array of records or one record per line.
+    """JSON files as text; each holds either an array of flat records or one record after another.
 
-    Only array files have a line that begins with a bracket.  They are read as
-    a whole; files of lines are split.
+    Many tasks read one large file in either layout.  A record that is not
+    valid JSON comes back without values.
     """
-    text = spark.read.text(path)
-    layouts = text.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.bool_or(F.ltrim("value").startswith("[")).alias("is_array")).collect()
-    parts = []
-    for is_array in (True, False):
-        files = [r["file"] for r in layouts if r["is_array"] == is_array]
-        if files:
-            reader = spark.read.option("multiLine", is_array).option("primitivesAsString", True)
-            parts.append(with_position(reader.json(files)))
-    if not parts:
+    records = json_records(spark, path).withColumn("_fields", F.from_json("record", "map<string,string>"))
+    names = [row["name"] for row in records.select(F.explode(F.map_keys("_fields")).alias("name")).distinct().orderBy("name").collect()]
+    if not names:
         raise FileNotFoundError(f"no JSON records at {path}")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return records.select(*[F.col("_fields")[name].alias(name) for name in names], *POSITION)
 
 
 def read_extract(spark: SparkSession, folder: str, source: str, fmt: str = "parquet") -> DataFrame:

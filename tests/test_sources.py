@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 
 import pytest
 
@@ -60,6 +61,34 @@ def test_lines_are_numbered_by_file_and_position(spark, scratch):
     assert [r.city for r in got] == [v for values in cities for v in values]
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, scratch):
+    # Made-up values for the test: line breaks, quotes, braces and commas inside values.
+    rng = random.Random(1)
+    piece = ["a", "b c", '"', "\n", "\r\n", "}", "{", ",", "[", "]", "\\", "é", "\n\n", '""', "\\\"", ""]
+    rows = [{"patient_id": f"P{i}", "city": "".join(rng.choice(piece) for _ in range(rng.randrange(12))), "state": "x" * rng.randrange(60)}
+            for i in range(3000)]
+    rows[1500]["city"] = "line\n" * 4000
+    _write_csv(rows, ["patient_id", "city", "state"], f"{scratch}/patients_raw.csv")
+    with open(f"{scratch}/admissions_raw.json", "w", encoding="utf-8") as out:
+        json.dump([{"patient_id": r["patient_id"], "department": r["city"]} for r in rows], out, ensure_ascii=False)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert len(spark.read.text(f"{scratch}/patients_raw.csv").select("_metadata.file_block_start").distinct().collect()) > 20
+        patients = read_extract(spark, scratch, "patients", "csv").orderBy("extract_seq").collect()
+        stays = read_extract(spark, scratch, "admissions", "json").orderBy("extract_seq").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r.extract_seq, r.patient_id, r.city, r.state) for r in patients] == [(i, *r.values()) for i, r in enumerate(rows, 1)]
+    assert [(r.patient_id, r.department) for r in stays] == [(r["patient_id"], r["city"]) for r in rows]
+
+
+def test_file_that_ends_inside_quotes_is_refused(spark, scratch):
+    with open(f"{scratch}/patients_raw.csv", "w", encoding="utf-8") as out:
+        out.write('patient_id,city\nP1,"Ulm\nP2,Bonn\n')
+    with pytest.raises(ValueError, match="ends inside a quoted value"):
+        read_extract(spark, scratch, "patients", "csv")
+
+
 def test_both_json_layouts_in_one_folder(spark, scratch):
     # Made-up lab lines for the test.
     os.makedirs(f"{scratch}/lab_results_raw.json")
