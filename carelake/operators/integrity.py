@@ -8,6 +8,7 @@ new table versions instead of changing files in place.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -169,11 +170,19 @@ class DeleteRefused(ValueError):
     """A delete would leave child rows pointing at a removed parent under a restrict rule."""
 
 
-def _rewrite_counted(wh: Warehouse, table: str, rows: DataFrame, target: str) -> tuple[Warehouse, int]:
-    """Rewrite ``table`` with ``rows``; also returns how many were written, counted while writing."""
+def _rewrite_touched(wh: Warehouse, table: str, column: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame],
+                     target: str) -> tuple[Warehouse, int]:
+    """Apply ``change`` to the files of ``table`` that hold a row whose ``column`` is in ``keys``; others stay as they are.
+
+    Also returns how many rows the change removed.
+    """
+    touched, others = wh.split_files(table, column, keys)
+    if not touched.locations[table]:
+        return wh, 0
     written = Observation(f"rewrite_{table}")
-    new_wh = wh.rewrite(table, rows.observe(written, F.count(F.lit(1)).alias("n")), target)
-    return new_wh, written.get["n"]
+    changed = change(touched.table(table)).observe(written, F.count(F.lit(1)).alias("n"))
+    new_wh = wh.rewrite(table, changed, target)
+    return new_wh.with_locations(table, (*others.locations[table], *new_wh.locations[table])), touched.table(table).count() - written.get["n"]
 
 
 def delete_rows(wh: Warehouse, table: str, keys: DataFrame, target: str, column: str | None = None) -> tuple[Warehouse, DataFrame]:
@@ -181,9 +190,8 @@ def delete_rows(wh: Warehouse, table: str, keys: DataFrame, target: str, column:
 
     Restrict rules refuse the delete when a child still points at a deleted
     row; cascade rules delete those children (recursively); set-null rules
-    clear the child's column.  Every changed table is rewritten as a new
-    version below ``target``, with one anti-join on the column that refers to
-    the deleted rows.  Returns the new warehouse and rows deleted and
+    clear the child's column.  Only files that hold such a row are rewritten,
+    below ``target``.  Returns the new warehouse and rows deleted and
     remaining per changed table.
     """
     column = column or PRIMARY_KEYS[table]
@@ -197,19 +205,19 @@ def delete_rows(wh: Warehouse, table: str, keys: DataFrame, target: str, column:
     for child, reference, rule in rules:
         if rule == "restrict" and not wh.table(child).join(gone, F.col(reference) == F.col("_gone"), "left_semi").isEmpty():
             raise DeleteRefused(f"{child}.{reference} still refers to rows being deleted from {table}")
-    before = wh.table(table).count()
-    new_wh, kept = _rewrite_counted(wh, table, wh.table(table).join(doomed, F.col(column) == F.col("_gone"), "left_anti"), target)
-    changes: list[tuple[str, int, int]] = [(table, before - kept, kept)]
+    new_wh, deleted = _rewrite_touched(wh, table, column, doomed, lambda rows: rows.join(doomed, F.col(column) == F.col("_gone"), "left_anti"), target)
+    changes: list[tuple[str, int, int]] = [(table, deleted, new_wh.table(table).count())]
     for child, reference, rule in rules:
         if rule == "cascade":
             new_wh, more = delete_rows(new_wh, child, gone, target, reference)
             changes.extend(tuple(r) for r in more.collect())
         elif rule == "set_null":
-            rows = new_wh.table(child)
-            cleared = rows.join(gone, rows[reference] == F.col("_gone"), "left").withColumn(
-                reference, F.when(F.col("_gone").isNull(), F.col(reference))).drop("_gone")
-            new_wh, n = _rewrite_counted(new_wh, child, cleared, target)
-            changes.append((child, 0, n))
+            def clear(rows: DataFrame, reference: str = reference) -> DataFrame:
+                return rows.join(gone.distinct(), rows[reference] == F.col("_gone"), "left").withColumn(
+                    reference, F.when(F.col("_gone").isNull(), F.col(reference))).drop("_gone")
+
+            new_wh, _ = _rewrite_touched(new_wh, child, reference, gone, clear, target)
+            changes.append((child, 0, new_wh.table(child).count()))
     return new_wh, wh.spark.createDataFrame(changes, "table_name string, rows_deleted bigint, rows_remaining bigint")
 
 

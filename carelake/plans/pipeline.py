@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import loading
 from carelake.operators.cleaning import clean_admissions, clean_lab_results, cleaned_patients, transform_stats
+from carelake.operators.compaction import CLUSTER_BY
 from carelake.schemas import RAW_COLUMNS, RAW_TABLES
 from carelake.sources.raw import read_extracts, stage_raw_extracts
 from carelake.warehouse import Warehouse, as_warehouse, conform, publish, run_folder, run_together, with_loaded_parts
@@ -163,11 +164,6 @@ def audit_row(
     return conform(row.crossJoin(start).withColumn("log_id", F.col("_m") + 1), "etl_run_log")
 
 
-# Columns each appended part is sorted by inside every file, so that date filters pushed to the
-# Parquet scan skip row groups by their min/max statistics.
-CLUSTER_BY = {"admissions": ["admission_date", "admission_id"], "lab_results": ["test_date", "lab_result_id"]}
-
-
 def write_part(df: DataFrame, folder: str, table: str) -> int:
     """Write ``df`` as rows of ``table`` below a run's ``folder``; returns the rows written (observed while writing).
 

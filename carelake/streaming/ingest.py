@@ -153,7 +153,7 @@ def ingest_labs(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_name = f"{stream_id}-{batch_id:010d}-"
-        if any(run.rsplit("/", 1)[-1].startswith(run_name) for run in published_runs(spark, out)):
+        if published_runs(spark, out, run_name):
             return
         lines_path = _batch_dir(f"{out}/lines", batch_id)
         clean_lab_results(normalize_columns(batch)).write.mode("errorifexists").parquet(lines_path)

@@ -9,14 +9,17 @@ failed job leaves every table readable and a rerun can pick up from there.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.schemas import WAREHOUSE_SCHEMAS
 
@@ -50,6 +53,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Bytes of every data file in the folder ``path``."""
+    fs, hpath = _fs_path(spark, path)
+    return [f.getLen() for f in fs.listStatus(hpath) if f.isFile() and f.getPath().getName()[0] not in "_."]
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
@@ -119,6 +128,16 @@ class Warehouse:
         conform(df, name).write.mode("errorifexists").parquet(path)
         return self.with_locations(name, (path,))
 
+    def split_files(self, name: str, column: str, keys: DataFrame) -> tuple["Warehouse", "Warehouse"]:
+        """The files of ``name`` with a row whose ``column`` is in ``keys`` (one column), and all its other files."""
+        rows = self.table(name).select(column, F.col("_metadata.file_path").alias("_path"))
+        found = rows.join(keys.toDF("_key"), F.col(column) == F.col("_key"), "left_semi").select("_path").distinct()
+        plain = lambda path: unquote(path).replace("file:///", "file:/", 1)
+        touched = {plain(row["_path"]) for row in found.collect()}
+        files = [plain(path) for path in self.table(name).inputFiles()]
+        return (self.with_locations(name, [f for f in files if f in touched]),
+                self.with_locations(name, [f for f in files if f not in touched]))
+
 
 def as_warehouse(spark: SparkSession, warehouse: "Warehouse | str") -> Warehouse:
     """Accept either a Warehouse or the folder that holds ``<name>.parquet`` tables."""
@@ -136,32 +155,72 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 LOADED_TABLES = ["patients", "admissions", "lab_results", "etl_run_log"]
 
 
-PUBLISHED = "_PUBLISHED"
-
-
 def run_folder(target: str, run_id: str) -> str:
     """Where one run writes its tables, each as ``<folder>/<table>``."""
     return f"{target.rstrip('/')}/runs/{run_id}"
 
 
-def publish(spark: SparkSession, folder: str) -> None:
-    """Make everything a run wrote below ``folder`` part of the warehouse, in one step."""
-    fs, marker = _fs_path(spark, f"{folder}/{PUBLISHED}")
-    fs.create(marker).close()
+def publish(spark: SparkSession, folder: str, replaces: dict[str, list[str]] | None = None) -> None:
+    """Make everything a run wrote below ``folder`` part of the warehouse, in one step.
 
-
-def published_runs(spark: SparkSession, target: str) -> list[str]:
+    The step creates one file, ``published/<run>.<table>.<table>...``, so that
+    readers learn of all runs and their tables from one listing.  ``replaces``
+    names, per table, the runs whose rows this one holds instead.
+    """
+    target, run_id = folder.rsplit("/runs/", 1)
+    tables = [path.rsplit("/", 1)[-1] for path in list_subdirs(spark, folder)]
+    name = ".".join([run_id, *(table for table in tables if table in WAREHOUSE_SCHEMAS)])
+    text = json.dumps(replaces).encode() if replaces else b""
+    fs, written = _fs_path(spark, f"{folder}/_marker")
+    out = fs.create(written)
+    out.write(text)
+    out.close()
+    _, marker = _fs_path(spark, f"{target}/published/{name}")
+    fs.mkdirs(marker.getParent())
+    if not fs.rename(written, marker):
+        raise OSError(f"could not publish {folder}")
+
+
+def _markers(spark: SparkSession, target: str, run_prefix: str = "") -> list:
+    fs, folder = _fs_path(spark, f"{target.rstrip('/')}/published")
+    found = fs.listStatus(folder) if fs.exists(folder) else []
+    return sorted((m for m in found if m.getPath().getName().startswith(run_prefix)), key=lambda m: m.getPath().getName())
+
+
+def published_runs(spark: SparkSession, target: str, run_prefix: str = "") -> list[str]:
     """Folders of the runs below ``target`` that were published; others never finished and are ignored."""
-    return [run for run in list_subdirs(spark, f"{target.rstrip('/')}/runs") if path_exists(spark, f"{run}/{PUBLISHED}")]
+    return [run_folder(target, m.getPath().getName().split(".")[0]) for m in _markers(spark, target, run_prefix)]
+
+
+def published_parts(spark: SparkSession, target: str) -> dict[str, list[str]]:
+    """Table -> ids of the published runs that hold its rows.
+
+    A run that replaces others counts only if all of them still hold rows, so
+    if two replaced the same ones, readers agree on the first by name.
+    """
+    parts: dict[str, list[str]] = {}
+    replacing = []
+    for marker in _markers(spark, target):
+        run_id, *tables = marker.getPath().getName().split(".")
+        if marker.getLen():
+            replacing.append((run_id, json.loads(spark.read.text(marker.getPath().toString(), wholetext=True).first()[0])))
+            continue
+        for table in tables:
+            parts.setdefault(table, []).append(run_id)
+    for run_id, replaced in replacing:
+        for table, runs in replaced.items():
+            live = parts.get(table, [])
+            if set(runs) <= set(live):
+                parts[table] = [run for run in live if run not in set(runs)] + [run_id]
+    return parts
 
 
 def with_loaded_parts(warehouse: Warehouse, target: str, tables: list[str] | None = None) -> Warehouse:
     """The warehouse plus the rows of every run published below ``target``."""
     wh = warehouse
-    for run in published_runs(wh.spark, target):
-        for name in tables or LOADED_TABLES:
-            if path_exists(wh.spark, f"{run}/{name}"):
-                wh = wh.with_appended(name, f"{run}/{name}")
+    for name, runs in published_parts(wh.spark, target).items():
+        if name in (tables or LOADED_TABLES):
+            wh = wh.with_locations(name, (*wh.locations.get(name, ()), *(f"{run_folder(target, run)}/{name}" for run in runs)))
     return wh
 
 

@@ -132,3 +132,18 @@ def test_delete_rules(spark, scratch):
     after, _ = integrity.delete_rows(wh, "doctors", spark.createDataFrame([(11,)], "k long"), scratch + "/c")
     assert after.doctors.count() == 1
     assert [r.prescribed_by for r in after.medications.collect()] == [None]
+
+
+def test_delete_rewrites_only_files_with_such_rows(spark, scratch):
+    wh = write_tables(spark, scratch + "/base", admissions=[], lab_results=[])
+    parts = []
+    for k in range(4):
+        # A blank in the folder's name must not hide its files.
+        parts.append(f"{scratch}/part {k}")
+        one = write_tables(spark, f"{scratch}/{k}", admissions=[_stay(10 * k + i, adm=D(2021 + k, 5, 1)) for i in range(1, 4)])
+        one.admissions.coalesce(1).write.parquet(parts[-1])
+    wh = wh.with_locations("admissions", parts)
+    after, summary = integrity.delete_rows(wh, "admissions", spark.createDataFrame([(21,), (99,)], "k long"), scratch + "/out")
+    assert sorted(r.admission_id for r in after.admissions.collect()) == [1, 2, 3, 11, 12, 13, 22, 23, 31, 32, 33]
+    assert {r.table_name: (r.rows_deleted, r.rows_remaining) for r in summary.collect()}["admissions"] == (1, 11)
+    assert len(set(after.admissions.inputFiles()) - set(wh.admissions.inputFiles())) == 1
