@@ -71,13 +71,13 @@ PATIENT_COLUMNS = [
 ]
 
 
-def cleaned_patients(raw: DataFrame, ignore_case: bool = False, carry: list[str] | None = None) -> DataFrame:
+def cleaned_patients(raw: DataFrame, ignore_case: bool = False, carry: list[str] | None = None, all_lines: bool = False) -> DataFrame:
     """Parsed, deduplicated patient lines with their decision, keeping the delivered contact columns.
 
     Duplicates are lines equal in first and last name as delivered and in
     the parsed birth date; the lowest ``extract_seq`` survives, before any
     rejection.  ``ignore_case=True`` also treats differently cased names as
-    the same patient.
+    the same patient, and ``all_lines=True`` keeps duplicates.
     """
     parsed = raw.select(
         "extract_seq",
@@ -91,7 +91,9 @@ def cleaned_patients(raw: DataFrame, ignore_case: bool = False, carry: list[str]
         "phone", "email", "address", "city", "state", "zip_code", "insurance_provider",
         *(carry or []),
     )
-    if ignore_case:
+    if all_lines:
+        survivors = parsed
+    elif ignore_case:
         parsed = parsed.withColumn("_fn", F.lower("first_name")).withColumn("_ln", F.lower("last_name"))
         survivors = keep_first(parsed, ["_fn", "_ln", "date_of_birth"]).drop("_fn", "_ln")
     else:
@@ -115,15 +117,15 @@ ADMISSION_COLUMNS = [
 ]
 
 
-def clean_admissions(raw: DataFrame, reconcile: bool = True, carry: list[str] | None = None) -> DataFrame:
-    """Cleaned stay lines, one per delivered stay number (lowest ``extract_seq`` wins).
+def clean_admissions(raw: DataFrame, reconcile: bool = True, carry: list[str] | None = None, all_lines: bool = False) -> DataFrame:
+    """Cleaned stay lines, one per delivered stay number (lowest ``extract_seq`` wins; ``all_lines=True`` keeps all).
 
     The flag is cleared when the day count is missing and the day count is
     dropped when the flag is false (``reconcile=False`` keeps both as parsed).
     A discharge before admission becomes null; codes are stored stripped and
     upper-cased.
     """
-    survivors = keep_first(raw, ["admission_id"])
+    survivors = raw if all_lines else keep_first(raw, ["admission_id"])
     flag = parse_flag("readmission_flag")
     days = parse_day_count("days_to_readmission")
     admitted = parse_date("admission_date")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.exprs import pct, to_date_param
+from carelake.plans.prediction import with_next_admission
 from carelake.warehouse import Warehouse, as_warehouse
 
 
@@ -64,3 +65,32 @@ def abnormal_labs_at_discharge(spark: SparkSession, warehouse: "Warehouse | str"
     return last.filter("l.r.is_abnormal").select(
         "admission_id", "patient_id", "discharge_date", "test_name", "l.test_date", "l.r.result_value",
         "l.r.reference_min", "l.r.reference_max")
+
+
+def readmission_free_curve(
+    spark: SparkSession, warehouse: "Warehouse | str", as_of: "str | dt.date" = dt.date(2025, 6, 30)
+) -> DataFrame:
+    """Kaplan-Meier estimate, per department and day after discharge, of the share of patients not yet back.
+
+    A stay is at risk until the patient's next admission or ``as_of``, so
+    recent discharges count for as long as they have been followed.  Stays
+    that ended with the patient's death are left out.  Stays are counted by
+    department and days followed before anything is ordered.
+    """
+    today = F.lit(to_date_param(as_of))
+    known = as_warehouse(spark, warehouse).admissions.filter(F.col("admission_date") <= today)
+    alive = F.coalesce(F.col("discharge_disposition") != "Expired", F.lit(True))
+    closed = known.filter(alive & F.col("discharge_date").between(F.col("admission_date"), today)).groupBy(
+        "patient_id", "department_id", "admission_date", "discharge_date").agg(F.count(F.lit(1)).alias("n"))
+    followed = with_next_admission(closed, known).groupBy(
+        "department_id", F.datediff(F.coalesce("next", today), "discharge_date").alias("day")).agg(
+        F.sum("n").alias("left"), F.sum(F.when(F.col("next").isNotNull(), F.col("n")).otherwise(0)).alias("returned"))
+    later = Window.partitionBy("department_id").orderBy(F.desc("day"))
+    days = followed.withColumn("at_risk", F.sum("left").over(later)).filter("returned > 0")
+    so_far = Window.partitionBy("department_id").orderBy("day")
+    staying = F.col("at_risk") - F.col("returned")
+    share = F.product(staying / F.col("at_risk")).over(so_far)
+    variance = F.sum(F.when(staying > 0, F.col("returned") / (F.col("at_risk") * staying))).over(so_far)
+    return days.withColumn("share_free", share).select(
+        "department_id", "day", "at_risk", "returned", "share_free",
+        F.when(F.col("share_free") > 0, F.col("share_free") * F.sqrt(variance)).alias("standard_error"))

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import cleaning, integrity, loading, maintenance
+from carelake.operators import cleaning, integrity, loading, maintenance, updates
 from carelake.plans import pipeline
 from carelake.plans.dashboard import dashboard_refresh
 from carelake.sources.export import export_table
@@ -160,6 +160,14 @@ def refresh_readmission_flags(
     return new_wh.admissions.select("admission_id", "readmission_flag", "days_to_readmission")
 
 
+def apply_extract_updates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Update stored patients and stays from later extract lines; one row per changed value."""
+    raw = {source: read_extract(spark, folder, source) for source in ("patients", "admissions")}
+    now = dt.datetime.now().replace(microsecond=0)
+    _, changes = updates.apply_updates(as_warehouse(spark, folder), raw, _target(spark, target, "updates"), now)
+    return changes
+
+
 def merge_duplicate_patients(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge patients stored more than once and move their stays to the record kept; one row per removed patient."""
     _, removed = maintenance.merge_duplicate_patients(as_warehouse(spark, folder), _target(spark, target, "merge"))

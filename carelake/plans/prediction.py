@@ -18,8 +18,8 @@ DEPARTMENT_IDS = [row[0] for row in DEPARTMENT_SEED]
 NUMBERS = ["earlier_stays", "recent_return", "age", "severity", "abnormal_share", "no_labs"]
 
 
-def with_outcome(stays: DataFrame, admissions: DataFrame) -> DataFrame:
-    """Closed ``stays`` with ``returned``: whether the patient was admitted again 0 to 30 days after the discharge.
+def with_next_admission(stays: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Closed ``stays`` with ``next``: the patient's first admission after this one that isn't before the discharge.
 
     Only the days on which a patient was admitted, and the days from which a
     next admission is sought, are ordered per patient, never single stays.
@@ -30,8 +30,13 @@ def with_outcome(stays: DataFrame, admissions: DataFrame) -> DataFrame:
     following = Window.partitionBy("patient_id").orderBy(F.unix_date("day")).rangeBetween(0, Window.unboundedFollowing)
     found = days.unionByName(wanted, allowMissingColumns=True).select(
         "patient_id", "day", F.min("next").over(following).alias("next")).distinct()
-    joined = stays.withColumn("day", since).join(found, ["patient_id", "day"], "left")
-    return joined.withColumn("returned", F.coalesce(F.datediff("next", "discharge_date") <= DAYS, F.lit(False))).drop("day", "next")
+    return stays.withColumn("day", since).join(found, ["patient_id", "day"], "left").drop("day")
+
+
+def with_outcome(stays: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Closed ``stays`` with ``returned``: whether the patient was admitted again 0 to 30 days after the discharge."""
+    joined = with_next_admission(stays, admissions)
+    return joined.withColumn("returned", F.coalesce(F.datediff("next", "discharge_date") <= DAYS, F.lit(False))).drop("next")
 
 
 def stay_features(stays: DataFrame, admissions: DataFrame, wh: Warehouse, known_before: dt.date | None = None) -> DataFrame:
@@ -103,3 +108,34 @@ def predict_readmissions(
     settled = F.col("discharge_date") <= F.lit(today - dt.timedelta(days=DAYS))
     return scored.select("admission_id", "patient_id", "discharge_date", F.when(settled, F.col("returned")).alias("readmitted"),
                          probability.alias("readmission_probability"))
+
+
+def forecast_admissions(
+    spark: SparkSession, warehouse: "Warehouse | str", as_of: "str | dt.date" = dt.date(2025, 5, 31), days: int = 30
+) -> DataFrame:
+    """Expected stays of every department for each of the ``days`` after ``as_of``, a range, and what really came.
+
+    The forecast is the department's daily mean over the last year times a
+    factor for the weekday, which is held near 1 until many stays support it.
+    The range runs between the 10th and 90th percentile of the last year's
+    days, so it should hold four days of five.
+    """
+    wh = as_warehouse(spark, warehouse)
+    today = to_date_param(as_of)
+    first, last = today - dt.timedelta(days=364), today + dt.timedelta(days=days)
+    counts = wh.admissions.filter(F.col("admission_date").between(F.lit(first), F.lit(last))).groupBy(
+        "department_id", F.col("admission_date").alias("forecast_date")).agg(F.count(F.lit(1)).alias("n"))
+    calendar = wh.departments.select("department_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("forecast_date"))
+    daily = calendar.join(counts, ["department_id", "forecast_date"], "left").select(
+        "department_id", "forecast_date", F.weekday("forecast_date").alias("weekday"), F.coalesce("n", F.lit(0)).alias("n"))
+    past = daily.filter(F.col("forecast_date") <= F.lit(today))
+    level = past.groupBy("department_id").agg(
+        F.avg("n").alias("mean"), F.percentile("n", F.lit(0.1)).alias("low"), F.percentile("n", F.lit(0.9)).alias("high"))
+    support = 200  # stays that weigh as much as the assumption that all weekdays are alike
+    usual = past.groupBy("department_id", "weekday").agg(F.sum("n").alias("seen"), F.count(F.lit(1)).alias("days")).join(
+        level.select("department_id", "mean"), "department_id").select(
+        "department_id", "weekday", ((F.col("seen") + support) / (F.col("mean") * F.col("days") + support)).alias("factor"))
+    expected = F.col("mean") * F.col("factor")
+    return daily.filter(F.col("forecast_date") > F.lit(today)).join(level, "department_id").join(usual, ["department_id", "weekday"]).select(
+        "department_id", "forecast_date", expected.alias("expected_admissions"), F.least("low", expected).alias("lower"),
+        F.greatest("high", expected).alias("upper"), F.col("n").alias("actual_admissions"))
