@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.grams import byte_grams, sums_per_text
+from carelake.llm.grams import char_grams, characters, sums_per_text
 from carelake.llm.text_arrays import flat_text, text_slices
 
 SLICE_BYTES = 1 << 20
@@ -41,13 +41,13 @@ def _gram_counts(bits: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for part in text_slices(batches, "text", SLICE_BYTES):
-            data, offsets = flat_text(part.column("text"))
+            letters, offsets = characters(*flat_text(part.column("text")))
             names, codes = np.unique(part.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
-            by_byte = np.repeat(codes * width, np.diff(offsets))
+            row_of = np.repeat(codes * width, np.diff(offsets))
             for name in names:
                 counts.setdefault(name, np.zeros((len(GRAM_SIZES), width), dtype=np.int64))
             for k, size in enumerate(GRAM_SIZES):
-                found = np.bincount(by_byte + byte_grams(data, offsets, size, bits, lower=True), minlength=len(names) * width)
+                found = np.bincount(row_of + char_grams(letters, offsets, size, bits, lower=True), minlength=len(names) * width)
                 for name, row, texts in zip(names, found.reshape(-1, width), np.bincount(codes)):
                     row[-1] = texts
                     counts[name][k] += row
@@ -99,8 +99,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             labels, scores = [UNKNOWN] * len(letters), np.zeros(len(letters))
             if model.languages:
                 totals = np.repeat(model.priors[:, None], len(letters), axis=1)
+                codes, offsets = characters(data, offsets)
                 for size, weights in zip(GRAM_SIZES, model.weights):
-                    buckets = byte_grams(data, offsets, size, bits, lower=True)
+                    buckets = char_grams(codes, offsets, size, bits, lower=True)
                     for row, values in zip(totals, weights):
                         row += sums_per_text(values[buckets], offsets)
                 best = totals.argmax(axis=0)

@@ -35,7 +35,11 @@ def _quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> list[tuple[int, int, float]]:
-    """The ``count`` vectors nearest to each query: (query id, id, Euclidean distance), in no order."""
+    """The ``count`` vectors nearest to each query: (query id, id, Euclidean distance), in no order.
+
+    ``ids`` ascend; of several vectors with one id the nearest counts.
+    """
+    leading = np.diff(ids, prepend=ids[:1] - 1) != 0
     q_codes, q_scale, q_lost = _quantised(queries)
     q_squares = ((q_codes * q_scale) ** 2).sum(axis=1)
     heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
@@ -49,17 +53,27 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
         total = q_squares[:, None] + squares
         about = np.sqrt(np.maximum(total - 2 * products * (q_scale * scale.T), 0))
         slack = q_lost[:, None] + lost + 1e-5 * np.sqrt(total)
-        if len(own_ids) > count and np.isinf(worst).any():
-            worst = np.minimum(worst, np.partition(about + slack, count, axis=1)[:, count])
-        rows, columns = np.nonzero((about - slack <= worst[:, None]) & (query_ids[:, None] != own_ids))
+        other = query_ids[:, None] != own_ids
+        if len(own_ids) >= count and np.isinf(worst).any():
+            # `count` different ids lie no farther than this.
+            farthest = np.where(other & leading[i : i + TILE], about + slack, np.inf)
+            worst = np.minimum(worst, np.partition(farthest, count - 1, axis=1)[:, count - 1])
+        rows, columns = np.nonzero((about - slack <= worst[:, None]) & other)
         for j in range(0, len(rows), TILE * 16):
             q, v = rows[j : j + TILE * 16], columns[j : j + TILE * 16]
             exact = np.sqrt(((tile[v] - queries[q]) ** 2).sum(axis=1))
             for row, entry in zip(q.tolist(), zip((-exact).tolist(), (-own_ids[v]).tolist())):
-                if len(heaps[row]) < count:
-                    heapq.heappush(heaps[row], entry)
-                elif entry > heaps[row][0]:
-                    heapq.heapreplace(heaps[row], entry)
+                heap = heaps[row]
+                if len(heap) == count and entry <= heap[0]:
+                    continue
+                same = next((k for k, held in enumerate(heap) if held[1] == entry[1]), None)
+                if same is not None:
+                    heap[same] = max(heap[same], entry)
+                    heapq.heapify(heap)
+                elif len(heap) < count:
+                    heapq.heappush(heap, entry)
+                else:
+                    heapq.heapreplace(heap, entry)
         worst = np.array([min(w, -heap[0][0]) if len(heap) == count else w for w, heap in zip(worst.tolist(), heaps)])
     return [(q, -v, -d) for q, heap in zip(query_ids.tolist(), heaps) for d, v in heap]
 
@@ -71,7 +85,7 @@ def _join_block(count: int) -> Callable[[pa.Table], pa.Table]:
         return table.column("vec_id").to_numpy(), values.flatten().to_numpy().reshape(len(table), -1)
 
     def run(table: pa.Table) -> pa.Table:
-        asked, offered = table.filter(table.column("asks")), table.filter(pc.invert(table.column("asks")))
+        asked, offered = table.filter(table.column("asks")), table.filter(pc.invert(table.column("asks"))).sort_by("vec_id")
         rows = nearest(*side(asked), *side(offered), count) if len(asked) and len(offered) else []
         return pa.table({"query_id": pa.array([r[0] for r in rows], pa.int64()), "vec_id": pa.array([r[1] for r in rows], pa.int64()),
                          "score": pa.array([r[2] for r in rows], pa.float64())})
@@ -95,17 +109,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 10) -> Da
     no part if vec_id is null, or if the vector is null, empty, zero or holds a
     null or non-finite number.  Vectors of another length, and rows with the
     query's own vec_id, are no neighbours.  A query that has no neighbour has
-    no row.
+    no row.  Repeated rows count once; if rows with one vec_id differ, the
+    smallest vector asks, and the nearest one is found.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
-        F.size("embedding").alias("dimensions"), is_query.alias("asks"))
+        F.size("embedding").alias("dimensions"), is_query.alias("asks")).distinct()
     total, asked = usable.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     blocks, shares = max(1, -(-asked // QUERY_BLOCK)), max(1, -(-total // VECTOR_SHARE))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    queries = usable.where("asks").withColumn("block", place(blocks)).withColumn("share", every(shares))
+    asking = usable.where("asks").groupBy("vec_id").agg(F.min("embedding").alias("embedding")).select("vec_id", "embedding", F.size("embedding").alias("dimensions"), F.lit(True).alias("asks"))
+    queries = asking.withColumn("block", place(blocks)).withColumn("share", every(shares))
     offered = usable.withColumn("asks", F.lit(False)).withColumn("share", place(shares)).withColumn("block", every(blocks))
     found = queries.unionByName(offered).groupBy("dimensions", "block", "share").applyInArrow(_join_block(count), "query_id long, vec_id long, score double")
     return found.groupBy("query_id").applyInPandas(_merged(count), "query_id long, rank int, vec_id long, score double")

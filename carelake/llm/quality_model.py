@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.grams import byte_grams, sums_per_text
+from carelake.llm.grams import char_grams, characters, sums_per_text
 from carelake.llm.text_arrays import flat_text, text_slices, word_hashes, word_spans
 
 SLICE_BYTES = 1 << 20
@@ -31,10 +31,11 @@ NOTHING = AGAIN + 1
 def _features(part: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
     """Feature buckets of all texts, each kind with the offset where every text's begin."""
     data, offsets = flat_text(part.column("text"))
+    codes, begins = characters(data, offsets)
     out = []
     for k, size in enumerate(GRAM_SIZES):
-        buckets = byte_grams(data, offsets, size, BITS)
-        out.append((np.where(buckets < 1 << BITS, buckets + (k << BITS), NOTHING), offsets))
+        buckets = char_grams(codes, begins, size, BITS)
+        out.append((np.where(buckets < 1 << BITS, buckets + (k << BITS), NOTHING), begins))
     starts, ends, first = word_spans(data, offsets)
     words = word_hashes(data, starts, ends)
     again = np.zeros(len(words), dtype=bool)

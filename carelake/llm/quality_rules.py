@@ -3,7 +3,8 @@
 Spark measures every whole text with built-in functions.  Quantile sketches of
 the measures, one set per language and source, give each group its own
 thresholds: a document goes when a measure lies far above the upper quartile
-of its group.  Sketches merge, so a small group borrows those of its language.
+of its group.  Sketches merge, so a group also leans on those of its language,
+the more the smaller it is.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def text_measures(text: Column) -> Column:
     ))
 
 
-def judge_quality(docs: DataFrame, carry: tuple[str, ...] = (), min_group: int = 200) -> DataFrame:
+def judge_quality(docs: DataFrame, carry: tuple[str, ...] = (), borrowed: int = 20) -> DataFrame:
     """Measures and verdict for every row of ``docs`` (doc_id, text, lang, source).
 
     Returns doc_id, the five measures, base_failed (fewer than 20 words, or
@@ -68,8 +69,9 @@ def judge_quality(docs: DataFrame, carry: tuple[str, ...] = (), min_group: int =
     passes the base rules is kept unless a share (symbols per character,
     repeated lines per ten words, repeated words per word) exceeds the upper
     quartile of its language and source by three interquartile ranges and the
-    tolerance in ``MEASURES``.  Groups of fewer than ``min_group`` documents
-    use their language's quartiles; null languages and sources form groups of
+    tolerance in ``MEASURES``.  A group's quartiles are averaged with
+    those of its language, which weigh as much as ``borrowed`` documents, so a
+    growing group passes over to its own without a jump; null languages and sources form groups of
     their own.  ``carry`` names columns of ``docs`` to return in a struct
     named ``row``.
     """
@@ -86,8 +88,8 @@ def judge_quality(docs: DataFrame, carry: tuple[str, ...] = (), min_group: int =
     merged = sketches.groupBy(F.col("lang").alias("of")).agg(*(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in shares))
 
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") < min_group, F.col(f"all_{name}")).otherwise(F.col(name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        quartile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        low, high = ((F.col("n") * quartile(name, q) + borrowed * quartile(f"all_{name}", q)) / (F.col("n") + borrowed) for q in (0.25, 0.75))
         return (high + 3 * (high - low) + MEASURES[name]).alias(f"max_{name}")
 
     limits = sketches.join(merged, F.col("lang").eqNullSafe(F.col("of"))).select(

@@ -27,6 +27,26 @@ def test_matches_brute_force(spark, monkeypatch):
     assert {q: sorted(x) for q, x in got.items()} == want
 
 
+def test_repeated_rows_count_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VECTOR_SHARE", 900)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(400, 6)).astype(np.float32).astype(float)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    other = (vectors[7] + 0.001).astype(np.float32).astype(float)
+    # Copies of queries and of their neighbours, and an id with many different vectors near a query.
+    rows += [rows[i] for i in range(0, 60) for _ in range(6)] + [(9, (other + k / 1000).astype(np.float32).tolist()) for k in range(30)]
+    got = {}
+    for r in neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id").isin(0, 7, 100), 10).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id, round(r.score, 9)))
+    for q in (0, 7, 100):
+        nearest = {}
+        for i, v in rows:
+            if i != q:
+                nearest[i] = min(nearest.get(i, np.inf), float(np.sqrt(((np.array(v, dtype=np.float32).astype(float) - vectors[q]) ** 2).sum())))
+        best = sorted(nearest, key=lambda i: (nearest[i], i))[:10]
+        assert sorted(got[q]) == [(k + 1, i, round(nearest[i], 9)) for k, i in enumerate(best)]
+
+
 def test_too_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in neighbours.nearest_vectors(table, F.col("vec_id") == 0).collect()] == [(0, 1)]

@@ -7,8 +7,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from carelake.llm.grams import char_grams, characters
 from carelake.llm.languages import fit_languages, identify_languages
 from carelake.llm.quality_model import fit_quality, score_quality
+from carelake.llm.text_arrays import flat_text
 
 SYLLABLES = {"xx": ["th", "en", "er", "ing"], "yy": ["sch", "ung", "ei", "er"], "zz": ["ção", "que", "é", "en"]}
 
@@ -42,3 +47,17 @@ def test_quality(spark):
     assert len(got) == len(rows + odd) and got[900] == got[901] and all(0 <= s <= 1 for s in got.values())
     assert {r.score for r in score_quality(docs, fit_quality(docs.limit(0))).collect()} == {0.5}
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0))).count() == 0
+
+
+def test_characters_and_their_grams():
+    texts = ["Привет, МИР", "", "漢字かな漢字かな", None, "naïve 😀😀 x", "É"]
+    codes, offsets = characters(*flat_text(pa.array(texts)))
+    joined = "".join(t or "" for t in texts)
+    assert "".join(map(chr, codes)) == joined and np.diff(offsets).tolist() == [len(t or "") for t in texts]
+    buckets = char_grams(codes, offsets, 2, 24, lower=True)
+    grams = {}
+    for text, first in zip(texts, offsets):
+        for i in range(len(text or "")):
+            grams.setdefault(text[i : i + 2].lower() if i + 2 <= len(text) else None, set()).add(int(buckets[first + i]))
+    assert grams.pop(None) == {1 << 24}
+    assert all(len(b) == 1 for b in grams.values()) and len(set.union(*grams.values())) == len(grams)
