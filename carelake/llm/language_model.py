@@ -1,17 +1,19 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-The model is a hierarchy of Chinese restaurants.  Each frequent word is a
-context with a restaurant of its own, all other words share one, and every
-context's restaurant sends its tables as customers to one parent, which draws
-from a uniform choice of words.  Gibbs sweeps seat the customers again given
-the tables of all others, and the predictive probabilities of several
-seatings are averaged.
-
-A word's counts, tables and probabilities need only the word itself and the
-totals of the restaurants.  So the rare words are dealt out by hash, seated
-and looked up there, and each document gets back sums.  Frequent words, of
-which there is a fixed number, are kept in one small table that all tasks
-hold.  Nothing else that is gathered at one place grows with the corpus.
+Every word is a context with a Chinese restaurant of its own, in which the
+words that follow it are seated.  Contexts send their tables as customers to a
+parent that they share with the other contexts of their group, and all parents
+draw from one base: the frequencies of frequent words, and an equal share of
+the rest for every other word.  Gibbs sweeps seat the customers again given the
+tables of all others, and the predictive probabilities of several seatings are
+averaged.
+
+Pairs of neighbouring words are dealt by the hash of the first, so a group
+holds whole restaurants and needs nothing from other groups.  The number of
+groups grows with the corpus, their size doesn't.  A context too large for one
+group is split by the word that follows: first the share of a class of words is
+predicted, then the word within its class.  Only the frequent words, of which
+there is a fixed number at most, are held by every task.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.frames import settled
 from carelake.llm.text_arrays import (
     distinct,
     flat_text,
@@ -37,15 +40,20 @@ from carelake.llm.text_arrays import (
 )
 
 SLICE_BYTES = 8 << 20
-#: Words with a restaurant of their own, at most.  Any word above two in this number of tokens is among them.
-FREQUENT = 1023
-#: Tokens of rare words that are seated in one group, about.
+#: Frequent words are those above one in this number of tokens.
+FREQUENT = 65_535
+#: Tokens in one group, about; a context with more than a quarter of that is split.
 GROUP_TOKENS = 2_000_000
 END = mix(np.array([1], dtype=np.uint64))[0]
-#: Discount and strength of the contexts' restaurants and of their parent.
+#: Discount and strength of the contexts' restaurants and of their parents.
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.8, 2.0
-ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 10.0
+PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 10.0
 SWEEPS, SAMPLES = 5, 3
+#: Kinds of groups: whole contexts, split contexts by class of word, and words that are only counted.
+WHOLE, SPLIT, COUNTED = 0, 1, 2
+
+_ONE = np.uint64(1)
+_WORD_BITS = np.uint64((1 << 31) - 1)
 
 
 def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -56,57 +64,63 @@ def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return words, first + np.arange(len(first))
 
 
-def _common(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Place of every word among the frequent ones, or ``FREQUENT``."""
-    if not len(frequent):
-        return np.full(len(words), FREQUENT)
-    places = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[places] == words, places, FREQUENT)
+def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Place of every value in the sorted ``table``, or -1."""
+    if not len(table):
+        return np.full(len(values), -1)
+    places = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return np.where(table[places] == values, places, -1)
 
 
-def _contexts(common: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
-    """The restaurant of every token: that of the word before it; a text begins after an end."""
-    before = np.concatenate([[end], common[:-1]])
-    before[first[:-1]] = end
-    return before
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches, "text", SLICE_BYTES):
+        words, places = distinct(_tokens(part)[0])
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(np.bincount(places))], names=["word", "n"])
 
 
-def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Misra-Gries summary of a task's words: none above one in ``FREQUENT`` tokens is missed."""
-    words, counts, total = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), 0
-    for part in text_slices(batches, "text", SLICE_BYTES):
-        tokens = _tokens(part)[0]
-        total += len(tokens)
-        words, places = distinct(np.concatenate([words, tokens]))
-        counts = np.bincount(places, weights=np.concatenate([counts, np.ones(len(tokens), dtype=np.int64)]), minlength=len(words)).astype(np.int64)
-        if len(words) > FREQUENT:
-            counts -= np.partition(counts, -FREQUENT - 1)[-FREQUENT - 1]
-            words, counts = words[counts > 0], counts[counts > 0]
-    if total:
-        yield pa.RecordBatch.from_arrays([pa.array([*words.view(np.int64).tolist(), None], pa.int64()), pa.array([*counts.tolist(), total], pa.int64())], names=["word", "n"])
+@dataclass
+class Vocabulary:
+    """Frequent words with their counts, by hash; all tokens and distinct words learned from."""
 
+    words: np.ndarray
+    counts: np.ndarray
+    tokens: int
+    distinct: int
 
-def _frequent_words(training: DataFrame) -> tuple[np.ndarray, int]:
-    counts = training.mapInArrow(_summaries, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
-    rows = counts.where((F.col("word").isNotNull()) & (F.col("n") * FREQUENT > total)).collect()
-    return np.sort(np.array([r.word for r in rows], dtype=np.int64).view(np.uint64)), total
+    def __post_init__(self):
+        every = self.tokens + self.distinct + 1
+        self.chances = (self.counts + 1) / every
+        #: Chance of each other word, one unseen word included.
+        self.other = (1 - self.chances.sum()) / (self.distinct + 1 - len(self.words))
+        order = np.argsort(self.words & _WORD_BITS, kind="stable")
+        self._short, self._order = (self.words & _WORD_BITS)[order], order
+        self.split = self.words[self.counts > GROUP_TOKENS // 4]
+        inside = int(self.counts[self.counts > GROUP_TOKENS // 4].sum())
+        #: Bits of a hash that name the group, by kind.
+        self.bits = [max(0, n // GROUP_TOKENS).bit_length() for n in (self.tokens - inside, inside, self.tokens - int(self.counts.sum()))]
 
+    def base(self, short: np.ndarray) -> np.ndarray:
+        """Chance of every word, given by the last 31 bits of its hash."""
+        places = _find(self._short, short)
+        return np.append(self.chances[self._order], self.other)[places]
 
-def _pair_counts(frequent: np.ndarray):
-    """How often each frequent word (or any rare one) follows each context, per task."""
+    def class_chance(self, group: int) -> float:
+        """Chance of all words whose hashes begin with the bits of a split group."""
+        inside = _top(self.words, self.bits[SPLIT]) == group
+        return float(self.chances[inside].sum() + (1 - self.chances.sum()) / 2 ** self.bits[SPLIT])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width, end = FREQUENT + 1, int(_common(np.array([END]), frequent)[0])
-        counts = np.zeros(width * width, dtype=np.int64)
-        for part in text_slices(batches, "text", SLICE_BYTES):
-            words, first = _tokens(part)
-            common = _common(words, frequent)
-            counts += np.bincount(_contexts(common, first, end) * width + common, minlength=width * width)
-        pairs = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts[pairs])], names=["pair", "n"])
 
-    return run
+def _top(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), dtype=np.int64)
+
+
+def _vocabulary(training: DataFrame) -> Vocabulary:
+    counts = settled(training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    rows = counts.where(F.col("n") * FREQUENT > tokens).toArrow()
+    hashes = rows.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Vocabulary(hashes[order], rows.column("n").to_numpy()[order], tokens, words)
 
 
 def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -128,148 +142,120 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random
     return out
 
 
-@dataclass
 class Restaurants:
-    """Seatings of some words: pairs (word place, context) with customers and, per sample, tables; and the parent's."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-    customers: np.ndarray
-    tables: list[np.ndarray]
-    sent: list[np.ndarray]
-    root_tables: list[np.ndarray]
+    """The restaurants of some contexts and their parent, seated by Gibbs sweeps.
 
-
-def seat_words(words: np.ndarray, place: np.ndarray, context: np.ndarray, customers: np.ndarray, context_totals: np.ndarray, seed: int) -> Restaurants:
-    """Gibbs sweeps over the given words' pairs of place and context.
-
-    Totals over all words are taken from these words in proportion, which only
-    steers the sampling: probabilities later use the exact totals.
+    ``pairs`` are distinct: a context in the upper half, a word in the lower;
+    ``customers`` says how often each occurs, ``base`` gives words' chances.
     """
-    rng = np.random.default_rng(seed)
-    out = Restaurants(words, place * (FREQUENT + 1) + context, customers, [], [], [])
-    own = np.bincount(context, weights=customers, minlength=FREQUENT + 1)
-    scale = context_totals / np.maximum(own, 1)
-    tables = np.ones(len(customers), dtype=np.int64)
-    root = np.ones(len(words), dtype=np.int64)
-    for sweep in range(SWEEPS):
-        total = np.bincount(context, weights=tables, minlength=FREQUENT + 1) * scale
-        everyone = max(1.0, total.sum())
-        sent = np.bincount(place, weights=tables, minlength=len(words)).astype(np.int64)
-        parent = np.maximum(sent - ROOT_DISCOUNT * root, 0.1) / everyone
-        tables = seat(customers, (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * total[context]) * parent[place], CONTEXT_DISCOUNT, rng)
-        sent = np.bincount(place, weights=tables, minlength=len(words)).astype(np.int64)
-        root = seat(sent, np.full(len(words), ROOT_DISCOUNT * root.sum() / max(1, len(words))), ROOT_DISCOUNT, rng)
-        if sweep >= SWEEPS - SAMPLES:
-            out.tables.append(tables)
-            out.sent.append(sent)
-            out.root_tables.append(root)
-    return out
 
-
-@dataclass
-class Totals:
-    """Customers per context, and per sample the tables per context and of the parent; words in all; tokens in all."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    root_tables: np.ndarray
-    vocabulary: int
-    tokens: int
-
-
-def predict(rooms: Restaurants, totals: Totals, place: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """Probability of each word (by its place; -1 for one never seen) after each context, averaged over the samples."""
-    pair = place * (FREQUENT + 1) + context
-    at = np.minimum(np.searchsorted(rooms.pairs, pair), max(0, len(rooms.pairs) - 1))
-    seen = (rooms.pairs[at] == pair) & (place >= 0) if len(rooms.pairs) else np.zeros(len(pair), dtype=bool)
-    out = np.zeros(len(pair))
-    for k in range(SAMPLES):
-        everyone = totals.tables[k].sum()
-        own = np.where(place >= 0, (rooms.sent[k] - ROOT_DISCOUNT * rooms.root_tables[k])[place], 0) if len(rooms.words) else 0.0
-        parent = (own + (ROOT_STRENGTH + ROOT_DISCOUNT * totals.root_tables[k]) / (totals.vocabulary + 1)) / (ROOT_STRENGTH + everyone)
-        direct = np.where(seen, (rooms.customers - CONTEXT_DISCOUNT * rooms.tables[k])[at], 0) if len(rooms.pairs) else 0.0
-        spare = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * totals.tables[k][context]
-        out += (direct + spare * parent) / (CONTEXT_STRENGTH + totals.customers[context])
-    return out / SAMPLES
-
-
-_DEALT = "bucket int, slice string, tokens binary, texts binary, ids array<long>, sums array<double>"
-
-
-def _deal(frequent: np.ndarray, bits: int, shared):
-    """Rare words by bucket: hash, context, and whether the text is learned from; and sums of the frequent words.
-
-    Without ``shared``, the table of the frequent words, only what is learned
-    from is dealt.
-    """
-    kinds = [("bucket", pa.int32()), ("slice", pa.string()), ("tokens", pa.binary()), ("texts", pa.binary()), ("ids", pa.list_(pa.int64())), ("sums", pa.list_(pa.float64()))]
+    def __init__(self, pairs: np.ndarray, customers: np.ndarray, base, seed: int):
+        rng = np.random.default_rng(seed)
+        self.pairs, self.customers, self.base = pairs, customers, base
+        self.words, self._word = distinct(pairs & _WORD_BITS)
+        self.contexts, self._context = distinct(pairs >> np.uint64(31))
+        self.seated = np.bincount(self._context, weights=customers, minlength=len(self.contexts))
+        self.samples = []
+        chances = base(self.words)
+        tables, parent = np.ones(len(pairs), dtype=np.int64), np.ones(len(self.words), dtype=np.int64)
+        for sweep in range(SWEEPS):
+            sent, total = self._sums(tables)
+            drawn = self._parent(sent, parent, sent.sum(), parent.sum(), chances)
+            tables = seat(customers, (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * total)[self._context] * drawn[self._word], CONTEXT_DISCOUNT, rng)
+            sent = self._sums(tables)[0]
+            parent = seat(sent, (PARENT_STRENGTH + PARENT_DISCOUNT * parent.sum()) * chances, PARENT_DISCOUNT, rng)
+            if sweep >= SWEEPS - SAMPLES:
+                self.samples.append((tables, parent))
+
+    def _sums(self, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tables of every word and of every context."""
+        return (np.bincount(self._word, weights=tables, minlength=len(self.words)).astype(np.int64),
+                np.bincount(self._context, weights=tables, minlength=len(self.contexts)))
+
+    @staticmethod
+    def _parent(sent, tables, all_sent, all_tables, chances):
+        return (sent - PARENT_DISCOUNT * tables + (PARENT_STRENGTH + PARENT_DISCOUNT * all_tables) * chances) / (PARENT_STRENGTH + all_sent)
+
+    def predict(self, pairs: np.ndarray) -> np.ndarray:
+        """Probability of each pair's word after its context, averaged over the samples."""
+        words = pairs & _WORD_BITS
+        # What was never seen has place -1, where the zero added to every array stands.
+        pair, word, context = _find(self.pairs, pairs), _find(self.words, words), _find(self.contexts, pairs >> np.uint64(31))
+        at = lambda values, places: np.append(values, 0)[places]
+        chances, out = self.base(words), np.zeros(len(pairs))
+        for tables, parent in self.samples:
+            sent, total = self._sums(tables)
+            drawn = self._parent(at(sent, word), at(parent, word), sent.sum(), parent.sum(), chances)
+            direct = at(self.customers - CONTEXT_DISCOUNT * tables, pair)
+            out += (direct + (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * at(total, context)) * drawn) / (CONTEXT_STRENGTH + at(self.seated, context))
+        return out / SAMPLES
+
+
+_DEALT = pa.schema([("kind", pa.int32()), ("bucket", pa.int64()), ("slice", pa.string()), ("tokens", pa.binary()), ("texts", pa.binary()),
+                    ("ids", pa.list_(pa.int64())), ("sums", pa.list_(pa.float64()))])
+
+
+def _deal(known: Vocabulary):
+    """All pairs of neighbours and all words that aren't frequent, by group; and sums of the frequent words by text."""
+
+    def rows(kind: int, name: str, bucket: np.ndarray, tokens: np.ndarray, text: np.ndarray) -> list[tuple]:
+        order = np.argsort(bucket, kind="stable")
+        bucket, tokens, text = bucket[order], tokens[order], text[order]
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        return [(kind, int(bucket[i]), name, tokens[i:j].tobytes(), pack_positions(text[i:j]), None, None) for i, j in zip(cuts, [*cuts[1:], len(bucket)])]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = int(_common(np.array([END]), frequent)[0])
         for number, part in enumerate(text_slices(batches, "text", SLICE_BYTES)):
+            name = f"{TaskContext.get().partitionId()}-{number}"
             words, first = _tokens(part)
-            common = _common(words, frequent)
-            context = _contexts(common, first, end)
+            before = np.concatenate([[END], words[:-1]])
+            before[first[:-1]] = END
             text = np.repeat(np.arange(part.num_rows), np.diff(first))
-            learned = part.column("learned").to_numpy(zero_copy_only=False)[text]
-            rare = common == FREQUENT
-            name, rows = f"{TaskContext.get().partitionId()}-{number}", []
-            if shared is not None:
-                logs, counts = shared.value
-                score = np.where(rare, 0, logs[context * (FREQUENT + 1) + common])
-                base = np.where(rare, 0, np.log10(counts[common] + 1))
-                sums = np.stack([np.diff(first), *(np.add.reduceat(x, first[:-1]) for x in ((~rare).astype(float), base, score))])
-                rows.append((-1 - number, name, None, None, part.column("id").to_pylist(), sums.ravel().tolist()))
-            else:
-                rare &= learned
-            bucket = (words[rare] >> np.uint64(64 - bits)).astype(np.uint16) if bits else np.zeros(int(rare.sum()), dtype=np.uint16)
-            order = np.argsort(bucket, kind="stable")
-            tokens = (words[rare] << np.uint64(bits)) & ~np.uint64(2 * FREQUENT + 1)
-            tokens = (tokens | (context[rare].astype(np.uint64) << np.uint64(1)) | learned[rare].astype(np.uint64))[order]
-            bucket, text = bucket[order], text[rare][order]
-            cuts = np.flatnonzero(np.diff(bucket.astype(np.int32), prepend=-1))
-            rows += [(int(bucket[i]), name, tokens[i:j].tobytes(), pack_positions(text[i:j]) if shared is not None else None, None, None)
-                     for i, j in zip(cuts, [*cuts[1:], len(bucket)])]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), kinds)], schema=pa.schema(kinds))
+            learned = part.column("learned").to_numpy(zero_copy_only=False)[text].astype(np.uint64)
+            place = _find(known.words, words)
+            rare = place < 0
+            base = np.log10(np.append(known.counts, 0)[place] + 1)
+            sums = np.stack([np.diff(first), *(np.add.reduceat(x, first[:-1]) for x in ((~rare).astype(float), base))])
+            pairs = (before >> _ONE << np.uint64(32)) | ((words & _WORD_BITS) << _ONE) | learned
+            split = _find(known.split, before) >= 0
+            out = [(-1, number, name, None, None, part.column("id").to_pylist(), sums.ravel().tolist())]
+            out += rows(WHOLE, name, _top(before[~split], known.bits[WHOLE]), pairs[~split], text[~split])
+            out += rows(SPLIT, name, _top(words[split], known.bits[SPLIT]), pairs[split], text[split])
+            out += rows(COUNTED, name, _top(words[rare], known.bits[COUNTED]), (words[rare] & ~_ONE) | learned[rare], text[rare])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _DEALT.types)], schema=_DEALT)
 
     return run
 
 
-def _seated(table: pa.Table, context_totals: np.ndarray) -> tuple[Restaurants, np.ndarray, np.ndarray]:
-    """Seat one bucket's learned words; also all its tokens and each word's count."""
-    tokens = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in table.column("tokens").to_pylist()])
-    pairs, at = distinct(tokens[(tokens & np.uint64(1)) == 1] >> np.uint64(1))
-    customers = np.bincount(at, minlength=len(pairs))
-    words, place = distinct(pairs >> np.uint64(10))
-    rooms = seat_words(words, place, (pairs & np.uint64(FREQUENT)).astype(np.int64), customers, context_totals, table.column("bucket")[0].as_py())
-    return rooms, tokens, np.bincount(place, weights=customers, minlength=len(words))
-
-
-def _bucket_totals(context_totals: np.ndarray):
-    def run(table: pa.Table) -> pa.Table:
-        rooms, _, _ = _seated(table, context_totals)
-        rows = [np.bincount(rooms.pairs % (FREQUENT + 1), weights=t, minlength=FREQUENT + 1).tolist() + [float(r.sum()), float(len(rooms.words))]
-                for t, r in zip(rooms.tables, rooms.root_tables)]
-        return pa.table({"sample": pa.array(range(SAMPLES), pa.int32()), "totals": pa.array(rows, pa.list_(pa.float64()))})
-
-    return run
+def _pair_scores(known: Vocabulary, kind: int, bucket: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of the distinct pairs of a group, and every token's place among them."""
+    pairs, at = distinct(tokens[(tokens & _ONE) == 1] >> _ONE)
+    share = known.class_chance(bucket) if kind == SPLIT else 1.0
+    rooms = Restaurants(pairs, np.bincount(at, minlength=len(pairs)), lambda words: known.base(words) / share, 2 * bucket + kind)
+    asked, at = distinct(tokens >> _ONE)
+    chance = rooms.predict(asked)
+    if kind == SPLIT:
+        order = np.argsort(known.words >> _ONE & np.uint64((1 << 32) - 1))
+        context = asked >> np.uint64(31)
+        everyone = known.counts[order][_find((known.words >> _ONE & np.uint64((1 << 32) - 1))[order], context)]
+        here = np.append(rooms.seated, 0)[_find(rooms.contexts, context)]
+        chance *= (here + CONTEXT_STRENGTH * share) / (everyone + CONTEXT_STRENGTH)
+    return np.log10(chance)[None], at
 
 
-def _bucket_scores(totals: Totals):
+def _group_scores(known: Vocabulary):
     def run(table: pa.Table) -> pa.Table:
         out = table.select(["slice", "texts", "ids", "sums"])
-        if table.column("bucket")[0].as_py() < 0:
+        kind, bucket = table.column("kind")[0].as_py(), table.column("bucket")[0].as_py()
+        if kind < 0:
             return out
-        rooms, tokens, counts = _seated(table, totals.customers)
-        asked, at = distinct(tokens >> np.uint64(1))
-        words = asked >> np.uint64(10)
-        place = np.minimum(np.searchsorted(rooms.words, words), max(0, len(rooms.words) - 1))
-        known = rooms.words[place] == words if len(rooms.words) else np.zeros(len(words), dtype=bool)
-        place = np.where(known, place, -1)
-        score = np.log10(predict(rooms, totals, place, (asked & np.uint64(FREQUENT)).astype(np.int64)))
-        values = np.stack([known.astype(float), np.log10(np.where(known, counts[place] if len(counts) else 0, 0) + 1), score])
+        tokens = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in table.column("tokens").to_pylist()])
+        if kind == COUNTED:
+            words, at = distinct(tokens >> _ONE)
+            counts = np.bincount(at, weights=(tokens & _ONE).astype(float), minlength=len(words))
+            values = np.stack([counts > 0, np.log10(counts + 1)])
+        else:
+            values, at = _pair_scores(known, kind, bucket, tokens)
         texts, sums, start = [], [], 0
         for packed in table.column("texts").to_pylist():
             own = unpack_positions(packed)
@@ -283,12 +269,14 @@ def _bucket_scores(totals: Totals):
 
 
 def _text_sums(table: pa.Table) -> pa.Table:
-    """Add up what the buckets found for the texts of one slice."""
+    """Add up what the groups found for the texts of one slice: known words and their base, or scores."""
     index = next(r for r in table.select(["ids", "sums"]).to_pylist() if r["ids"] is not None)
-    total = np.array(index["sums"]).reshape(4, -1)
+    total = np.vstack([np.array(index["sums"]).reshape(3, -1), np.zeros(len(index["ids"]))])
     for texts, sums in zip(table.column("texts").to_pylist(), table.column("sums")):
         if texts is not None:
-            total[1:, unpack_positions(texts)] += sums.values.to_numpy().reshape(3, -1)
+            places = unpack_positions(texts)
+            found = sums.values.to_numpy().reshape(-1, len(places))
+            total[3 if len(found) == 1 else slice(1, 3), places] += found[0] if len(found) == 1 else found
     return pa.table({"doc_id": pa.array(index["ids"], pa.int64()), "n_tokens": pa.array(total[0].astype(np.int64)), "n_known": pa.array(total[1].astype(np.int64)),
                      "counts": pa.array(total[2]), "score": pa.array(total[3])})
 
@@ -298,41 +286,20 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     ``docs`` needs doc_id and text; other columns are ignored.  Tokens are the
     words in lower case (A-Z only) and an end, so null and empty texts have
-    one token.  Returns doc_id, n_tokens, n_known (tokens seen in learning),
+    one token.  A repeated row is learned from and returned as often as it
+    occurs.  Returns doc_id, n_tokens, n_known (tokens seen in learning),
     train_tokens, base_score (add-one unigram estimate) and score.
+
+    Within a group, contexts are told apart by 32 bits of their hash and words
+    by 31, so about one in some thousands shares its place with another.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.coalesce(learn, F.lit(False)).alias("learned"))
-    training = source.where("learned")
-    frequent, tokens = _frequent_words(training)
-    width = FREQUENT + 1
-    pairs = training.mapInArrow(_pair_counts(frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    matrix = np.zeros(width * width, dtype=np.int64)
-    matrix[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    matrix = matrix.reshape(width, width)
-    customers = matrix.sum(axis=1)
-    bits = max(0, int(matrix[:, FREQUENT].sum()) // GROUP_TOKENS).bit_length()
-
-    place, context = np.nonzero(matrix[:, :FREQUENT].T)
-    rooms = seat_words(frequent, place, context, matrix[context, place], customers, -1 & 0xFFFF)
-    rare = training.mapInArrow(_deal(frequent, bits, None), _DEALT).groupBy("bucket").applyInArrow(_bucket_totals(customers), "sample int, totals array<double>")
-    sums = rare.select("sample", F.posexplode("totals")).groupBy("sample", "pos").agg(F.sum("col").alias("n")).toArrow()
-    found = np.zeros((SAMPLES, width + 2))
-    found[sums.column("sample").to_numpy(), sums.column("pos").to_numpy()] = sums.column("n").to_numpy()
-    tables = np.stack([np.bincount(context, weights=t, minlength=width) for t in rooms.tables]) + found[:, :width]
-    root_tables = np.array([r.sum() for r in rooms.root_tables]) + found[:, width]
-    totals = Totals(customers, tables, root_tables, len(frequent) + int(found[0, -1]), tokens)
-
-    every = np.arange(width * width)
-    known = every % width < len(frequent)
-    logs = np.zeros(width * width)
-    logs[known] = np.log10(predict(rooms, totals, every[known] % width, every[known] // width))
-    shared = spark.sparkContext.broadcast((logs, matrix.sum(axis=0)))
-    dealt = source.mapInArrow(_deal(frequent, bits, shared), _DEALT)
-    scored = dealt.groupBy("bucket").applyInArrow(_bucket_scores(totals), "slice string, texts binary, ids array<long>, sums array<double>")
+    known = _vocabulary(source.where("learned"))
+    dealt = source.mapInArrow(_deal(known), "kind int, bucket long, slice string, tokens binary, texts binary, ids array<long>, sums array<double>")
+    scored = dealt.groupBy("kind", "bucket").applyInArrow(_group_scores(known), "slice string, texts binary, ids array<long>, sums array<double>")
     summed = scored.groupBy("slice").applyInArrow(_text_sums, "doc_id long, n_tokens long, n_known long, counts double, score double")
-    base = F.col("counts") - F.col("n_tokens") * float(np.log10(tokens + totals.vocabulary + 1))
-    return summed.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    base = F.col("counts") - F.col("n_tokens") * float(np.log10(known.tokens + known.distinct + 1))
+    return summed.select("doc_id", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Base scores against plain counts, a proper distribution, and a better fit to held-out text."""
+"""Base scores against plain counts, scores against one-by-one Gibbs sampling, and proper distributions."""
 
 from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.llm import language_model as lm
@@ -27,7 +28,7 @@ def test_seating_opens_as_many_tables_as_one_by_one():
     assert np.allclose(tables, want, rtol=0.05)
 
 
-def test_scores(spark, monkeypatch):
+def test_scores(spark):
     rng = random.Random(3)
     follow = {w: rng.sample([f"w{i}" for i in range(300)], 6) for w in [f"w{i}" for i in range(300)]}
     texts = []
@@ -51,14 +52,94 @@ def test_scores(spark, monkeypatch):
     assert lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_probabilities_add_up_to_one():
+class PlainModel:
+    """Every customer is taken out and seated again on its own, in plain Python."""
+
+    def __init__(self, pairs, base, sweeps=40):
+        self.rng, self.base, self.asked = random.Random(4), base, defaultdict(float)
+        self.rooms, self.parent = defaultdict(lambda: defaultdict(list)), defaultdict(list)
+        for u, w in pairs:
+            self.enter(u, w)
+        for _ in range(sweeps):
+            for u, w in pairs:
+                if self.leave(self.rooms[u][w]):
+                    self.leave(self.parent[w])
+                self.enter(u, w)
+
+    def leave(self, tables):
+        i = self.rng.choices(range(len(tables)), tables)[0]
+        tables[i] -= 1
+        return tables[i] == 0 and tables.pop(i) == 0
+
+    def sit(self, tables, discount, new):
+        i = self.rng.choices(range(len(tables) + 1), [*(n - discount for n in tables), new])[0]
+        if i == len(tables):
+            tables.append(0)
+        tables[i] += 1
+        return tables[i] == 1
+
+    def drawn(self, w):
+        sent, tables = sum(map(sum, self.parent.values())), sum(map(len, self.parent.values()))
+        own = sum(self.parent[w]) - lm.PARENT_DISCOUNT * len(self.parent[w])
+        return (own + (lm.PARENT_STRENGTH + lm.PARENT_DISCOUNT * tables) * self.base[w]) / (lm.PARENT_STRENGTH + sent)
+
+    def enter(self, u, w):
+        new = lm.CONTEXT_STRENGTH + lm.CONTEXT_DISCOUNT * sum(map(len, self.rooms[u].values()))
+        if self.sit(self.rooms[u][w], lm.CONTEXT_DISCOUNT, new * self.drawn(w)):
+            self.sit(self.parent[w], lm.PARENT_DISCOUNT, (lm.PARENT_STRENGTH + lm.PARENT_DISCOUNT * sum(map(len, self.parent.values()))) * self.base[w])
+
+    def chance(self, u, w):
+        room = self.rooms[u]
+        own = sum(room[w]) - lm.CONTEXT_DISCOUNT * len(room[w])
+        new = lm.CONTEXT_STRENGTH + lm.CONTEXT_DISCOUNT * sum(map(len, room.values()))
+        return (own + new * self.drawn(w)) / (lm.CONTEXT_STRENGTH + sum(map(sum, room.values())))
+
+
+def test_scores_match_sampling_one_by_one(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 25}" for _ in range(12)) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    pairs = {i: list(zip(["", *t.split()], [*t.split(), ""])) for i, t in enumerate(texts)}
+    learned = [p for i in pairs if i % 4 for p in pairs[i]]
+    counts = Counter(w for _, w in learned)
+    base = defaultdict(lambda: 1 / (len(learned) + len(counts) + 1), {w: (n + 1) / (len(learned) + len(counts) + 1) for w, n in counts.items()})
+    plain = PlainModel(learned, base)
+    for i in pairs:
+        assert math.isclose(got[i], sum(math.log10(plain.chance(*p)) for p in pairs[i]), rel_tol=0.08)
+    assert math.isclose(sum(got.values()), sum(math.log10(plain.chance(*p)) for i in pairs for p in pairs[i]), rel_tol=0.01)
+
+
+@pytest.mark.parametrize("group_tokens", [10**6, 2000])
+def test_scores_do_not_depend_on_how_the_table_is_cut(spark, monkeypatch, group_tokens):
+    monkeypatch.setattr(lm, "GROUP_TOKENS", group_tokens)
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["a", f"w{rng.randrange(200)}"]) for _ in range(30)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, other = ({r.doc_id: r for r in lm.score_texts(d, F.col("doc_id") % 3 != 0).collect()} for d in (docs.coalesce(1), docs.repartition(5)))
+    for i, r in one.items():
+        assert math.isclose(r.score, other[i].score, rel_tol=1e-9) and math.isclose(r.base_score, other[i].base_score, rel_tol=1e-9)
+    assert len(one) == 300 and (r.n_tokens, r.train_tokens) == (31, 6200)
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_probabilities_add_up_to_one(monkeypatch, split):
+    monkeypatch.setattr(lm, "GROUP_TOKENS", 8000 if split else 10**6)
     rng = np.random.default_rng(5)
-    counts = rng.integers(0, 9, (30, 8))
-    place, context = np.nonzero(counts)
-    customers = np.zeros(lm.FREQUENT + 1, dtype=np.int64)
-    customers[:8] = counts.sum(axis=0)
-    rooms = lm.seat_words(np.arange(30), place, context, counts[place, context], customers, 1)
-    tables = np.stack([np.bincount(context, weights=t, minlength=lm.FREQUENT + 1) for t in rooms.tables])
-    totals = lm.Totals(customers, tables, np.array([r.sum() for r in rooms.root_tables]), 30, int(customers.sum()))
-    for c in (0, 7, 500):
-        assert math.isclose(lm.predict(rooms, totals, np.arange(-1, 30), np.full(31, c)).sum(), 1.0, rel_tol=1e-9)
+    words = np.sort(rng.integers(0, 2**63, 60, dtype=np.uint64) * np.uint64(2))
+    follow = words[np.minimum(rng.geometric(0.08, 30_000) - 1, 59)]
+    before = np.concatenate([follow[-1:], follow[:-1]])
+    known_words, counts = np.unique(follow, return_counts=True)
+    known = lm.Vocabulary(known_words, counts, len(follow), len(known_words))
+    context = known.words[np.argmax(known.counts)]
+    assert (context in known.split) == split
+    pack = lambda u, w, learned: (u >> np.uint64(1) << np.uint64(32)) | ((w & np.uint64(2**31 - 1)) << np.uint64(1)) | np.uint64(learned)
+    kind, bits = (lm.SPLIT, known.bits[lm.SPLIT]) if split else (lm.WHOLE, 0)
+    total = 0.0
+    for group in range(2**bits):
+        ours = lambda w: lm._top(w, bits) == group
+        taken = ours(follow) & np.isin(before, known.split if split else known.words)
+        asked = known.words[ours(known.words)]
+        scores, at = lm._pair_scores(known, kind, group, np.concatenate([pack(before[taken], follow[taken], 1), pack(np.full(len(asked), context), asked, 0)]))
+        total += (10 ** scores[0][at[len(at) - len(asked) :]]).sum()
+    assert math.isclose(total, 1.0, abs_tol=1e-3)
