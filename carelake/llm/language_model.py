@@ -12,7 +12,9 @@ Pairs of neighbouring words are dealt by the hash of the first, so a group
 holds whole restaurants and needs nothing from other groups.  The number of
 groups grows with the corpus, their size doesn't.  A context too large for one
 group is split by the word that follows: first the share of a class of words is
-predicted, then the word within its class.  Only the frequent words, of which
+predicted, then the word within its class.  Such a context's pairs may be very
+frequent too, so each slice of texts asks once for every distinct pair and keeps
+its occurrences at home.  Only the frequent words, of which
 there is a fixed number at most, are held by every task.
 """
 
@@ -23,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,18 +194,22 @@ class Restaurants:
         return out / SAMPLES
 
 
-_DEALT = pa.schema([("kind", pa.int32()), ("bucket", pa.int64()), ("slice", pa.string()), ("tokens", pa.binary()), ("texts", pa.binary()),
+_DEALT = pa.schema([("kind", pa.int32()), ("bucket", pa.int64()), ("slice", pa.string()), ("start", pa.int64()), ("tokens", pa.binary()), ("texts", pa.binary()),
                     ("ids", pa.list_(pa.int64())), ("sums", pa.list_(pa.float64()))])
 
 
 def _deal(known: Vocabulary):
-    """All pairs of neighbours and all words that aren't frequent, by group; and sums of the frequent words by text."""
+    """All pairs of neighbours and all words that aren't frequent, by group.
+
+    A slice's own row has sums of its frequent words by text, and its tokens after
+    split contexts as places among the distinct pairs that it asks for.
+    """
 
     def rows(kind: int, name: str, bucket: np.ndarray, tokens: np.ndarray, text: np.ndarray) -> list[tuple]:
         order = np.argsort(bucket, kind="stable")
         bucket, tokens, text = bucket[order], tokens[order], text[order]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        return [(kind, int(bucket[i]), name, tokens[i:j].tobytes(), pack_positions(text[i:j]), None, None) for i, j in zip(cuts, [*cuts[1:], len(bucket)])]
+        return [(kind, int(bucket[i]), name, None, tokens[i:j].tobytes(), pack_positions(text[i:j]), None, None) for i, j in zip(cuts, [*cuts[1:], len(bucket)])]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in enumerate(text_slices(batches, "text", SLICE_BYTES)):
@@ -218,21 +225,31 @@ def _deal(known: Vocabulary):
             sums = np.stack([np.diff(first), *(np.add.reduceat(x, first[:-1]) for x in ((~rare).astype(float), base))])
             pairs = (before >> _ONE << np.uint64(32)) | ((words & _WORD_BITS) << _ONE) | learned
             split = _find(known.split, before) >= 0
-            out = [(-1, number, name, None, None, part.column("id").to_pylist(), sums.ravel().tolist())]
+            asked, at = distinct(pairs[split] >> _ONE)
+            example = np.empty(len(asked), dtype=np.uint64)
+            example[at] = words[split]
+            bucket = _top(example, known.bits[SPLIT])
+            order = np.argsort(bucket, kind="stable")
+            place = np.empty(len(asked), dtype=np.uint32)
+            place[order] = np.arange(len(asked))
+            counts = np.bincount(at, weights=learned[split], minlength=len(asked)).astype(np.uint32)[order]
+            asked, bucket = asked[order], bucket[order]
+            cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            out = [(-1, number, name, None, place[at].tobytes(), pack_positions(text[split]), part.column("id").to_pylist(), sums.ravel().tolist())]
+            out += [(SPLIT, int(bucket[i]), name, int(i), asked[i:j].tobytes(), counts[i:j].tobytes(), None, None) for i, j in zip(cuts, [*cuts[1:], len(bucket)])]
             out += rows(WHOLE, name, _top(before[~split], known.bits[WHOLE]), pairs[~split], text[~split])
-            out += rows(SPLIT, name, _top(words[split], known.bits[SPLIT]), pairs[split], text[split])
             out += rows(COUNTED, name, _top(words[rare], known.bits[COUNTED]), (words[rare] & ~_ONE) | learned[rare], text[rare])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _DEALT.types)], schema=_DEALT)
 
     return run
 
 
-def _pair_scores(known: Vocabulary, kind: int, bucket: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of the distinct pairs of a group, and every token's place among them."""
-    pairs, at = distinct(tokens[(tokens & _ONE) == 1] >> _ONE)
+def _pair_scores(known: Vocabulary, kind: int, bucket: int, pairs: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of the distinct ``pairs`` of a group, each ``learned`` so often, and every pair's place among them."""
+    asked, at = distinct(pairs)
+    customers = np.bincount(at, weights=learned, minlength=len(asked)).astype(np.int64)
     share = known.class_chance(bucket) if kind == SPLIT else 1.0
-    rooms = Restaurants(pairs, np.bincount(at, minlength=len(pairs)), lambda words: known.base(words) / share, 2 * bucket + kind)
-    asked, at = distinct(tokens >> _ONE)
+    rooms = Restaurants(asked[customers > 0], customers[customers > 0], lambda words: known.base(words) / share, 2 * bucket + kind)
     chance = rooms.predict(asked)
     if kind == SPLIT:
         order = np.argsort(known.words >> _ONE & np.uint64((1 << 32) - 1))
@@ -245,17 +262,23 @@ def _pair_scores(known: Vocabulary, kind: int, bucket: int, tokens: np.ndarray)
 
 def _group_scores(known: Vocabulary):
     def run(table: pa.Table) -> pa.Table:
-        out = table.select(["slice", "texts", "ids", "sums"])
+        out = table.select(["slice", "start", "tokens", "texts", "ids", "sums"])
         kind, bucket = table.column("kind")[0].as_py(), table.column("bucket")[0].as_py()
         if kind < 0:
             return out
         tokens = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in table.column("tokens").to_pylist()])
+        if kind == SPLIT:
+            learned = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in table.column("texts").to_pylist()])
+            values, at = _pair_scores(known, kind, bucket, tokens, learned)
+            ends = np.cumsum([len(x) // 8 for x in table.column("tokens").to_pylist()])
+            found = pa.array(np.split(values[0][at], ends[:-1]), pa.list_(pa.float64()))
+            return out.set_column(2, "tokens", pa.nulls(len(out), pa.binary())).set_column(3, "texts", pa.nulls(len(out), pa.binary())).set_column(5, "sums", found)
         if kind == COUNTED:
             words, at = distinct(tokens >> _ONE)
             counts = np.bincount(at, weights=(tokens & _ONE).astype(float), minlength=len(words))
             values = np.stack([counts > 0, np.log10(counts + 1)])
         else:
-            values, at = _pair_scores(known, kind, bucket, tokens)
+            values, at = _pair_scores(known, kind, bucket, tokens >> _ONE, tokens & _ONE)
         texts, sums, start = [], [], 0
         for packed in table.column("texts").to_pylist():
             own = unpack_positions(packed)
@@ -263,20 +286,26 @@ def _group_scores(known: Vocabulary):
             texts.append(pack_positions(own[begins]))
             sums.append(np.add.reduceat(values[:, at[start : start + len(own)]], begins, axis=1).ravel())
             start += len(own)
-        return out.set_column(1, "texts", pa.array(texts, pa.binary())).set_column(3, "sums", pa.array(sums, pa.list_(pa.float64())))
+        return out.set_column(2, "tokens", pa.nulls(len(out), pa.binary())).set_column(3, "texts", pa.array(texts, pa.binary())).set_column(5, "sums", pa.array(sums, pa.list_(pa.float64())))
 
     return run
 
 
 def _text_sums(table: pa.Table) -> pa.Table:
     """Add up what the groups found for the texts of one slice: known words and their base, or scores."""
-    index = next(r for r in table.select(["ids", "sums"]).to_pylist() if r["ids"] is not None)
+    index = table.filter(pc.is_valid(table.column("ids"))).to_pylist()[0]
     total = np.vstack([np.array(index["sums"]).reshape(3, -1), np.zeros(len(index["ids"]))])
-    for texts, sums in zip(table.column("texts").to_pylist(), table.column("sums")):
-        if texts is not None:
+    at, text = np.frombuffer(index["tokens"], dtype=np.uint32), unpack_positions(index["texts"])
+    scores = np.zeros(int(at.max()) + 1 if len(at) else 0)
+    rest = table.filter(pc.is_null(table.column("ids")))
+    for start, texts, sums in zip(rest.column("start").to_pylist(), rest.column("texts").to_pylist(), rest.column("sums")):
+        if start is not None:
+            scores[start : start + len(sums)] = sums.values.to_numpy()
+        else:
             places = unpack_positions(texts)
             found = sums.values.to_numpy().reshape(-1, len(places))
             total[3 if len(found) == 1 else slice(1, 3), places] += found[0] if len(found) == 1 else found
+    total[3] += np.bincount(text, weights=scores[at], minlength=len(index["ids"]))
     return pa.table({"doc_id": pa.array(index["ids"], pa.int64()), "n_tokens": pa.array(total[0].astype(np.int64)), "n_known": pa.array(total[1].astype(np.int64)),
                      "counts": pa.array(total[2]), "score": pa.array(total[3])})
 
@@ -295,8 +324,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """
     source = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.coalesce(learn, F.lit(False)).alias("learned"))
     known = _vocabulary(source.where("learned"))
-    dealt = source.mapInArrow(_deal(known), "kind int, bucket long, slice string, tokens binary, texts binary, ids array<long>, sums array<double>")
-    scored = dealt.groupBy("kind", "bucket").applyInArrow(_group_scores(known), "slice string, texts binary, ids array<long>, sums array<double>")
+    dealt = source.mapInArrow(_deal(known), "kind int, bucket long, slice string, start long, tokens binary, texts binary, ids array<long>, sums array<double>")
+    scored = dealt.groupBy("kind", "bucket").applyInArrow(_group_scores(known), "slice string, start long, tokens binary, texts binary, ids array<long>, sums array<double>")
     summed = scored.groupBy("slice").applyInArrow(_text_sums, "doc_id long, n_tokens long, n_known long, counts double, score double")
     base = F.col("counts") - F.col("n_tokens") * float(np.log10(known.tokens + known.distinct + 1))
     return summed.select("doc_id", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

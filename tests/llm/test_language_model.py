@@ -133,13 +133,13 @@ def test_probabilities_add_up_to_one(monkeypatch, split):
     known = lm.Vocabulary(known_words, counts, len(follow), len(known_words))
     context = known.words[np.argmax(known.counts)]
     assert (context in known.split) == split
-    pack = lambda u, w, learned: (u >> np.uint64(1) << np.uint64(32)) | ((w & np.uint64(2**31 - 1)) << np.uint64(1)) | np.uint64(learned)
+    pack = lambda u, w: (u >> np.uint64(1) & np.uint64(2**32 - 1)) << np.uint64(31) | w & np.uint64(2**31 - 1)
     kind, bits = (lm.SPLIT, known.bits[lm.SPLIT]) if split else (lm.WHOLE, 0)
     total = 0.0
     for group in range(2**bits):
         ours = lambda w: lm._top(w, bits) == group
         taken = ours(follow) & np.isin(before, known.split if split else known.words)
         asked = known.words[ours(known.words)]
-        scores, at = lm._pair_scores(known, kind, group, np.concatenate([pack(before[taken], follow[taken], 1), pack(np.full(len(asked), context), asked, 0)]))
+        scores, at = lm._pair_scores(known, kind, group, np.concatenate([pack(before[taken], follow[taken]), pack(np.full(len(asked), context), asked)]), np.repeat([1, 0], [taken.sum(), len(asked)]))
         total += (10 ** scores[0][at[len(at) - len(asked) :]]).sum()
     assert math.isclose(total, 1.0, abs_tol=1e-3)
