@@ -4,8 +4,9 @@ Four formats (email, IP address, payment card, phone) give certain finds.
 These seed a bootstrap.  The words around a find, together with the find's
 shape or its coarse class, are lexical patterns; patterns and the values seen in them form a
 graph.  Spark scores both sides in turn: a pattern by the share of its values
-that belong to a kind, an unknown value by the patterns it stands in.
-Patterns that end up reliable turn the unknown values they hold into finds.
+that belong to a kind, an unknown value by the patterns it stands in, each as
+heavy as its certain values are many.  A pattern whose share is surely high,
+given how few values speak for it, turns the unknown values it holds into finds.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.frames import settled
@@ -73,12 +74,17 @@ def certain_spans(text: str) -> list[Span]:
 
 
 def _open_values(text: str, spans: list[Span]) -> list[Span]:
-    """Values without a certain kind: long numbers and words with an @ that touch no certain span."""
+    """Values without a certain kind: long numbers and words with an @ that touch no certain span.
+
+    Numbers as long as a card's are left out if their check digit is wrong.
+    """
     out = []
     for pattern in (_NUMBER, _AT):
         for match in pattern.finditer(text):
             start, end = match.span()
-            if (pattern is _AT or sum(map(str.isdigit, match[0])) >= 7) and not any(a < end and start < b for a, b, _ in spans):
+            digits = "".join(_DIGITS.findall(match[0])) if pattern is _NUMBER else ""
+            fits = pattern is _AT or 7 <= len(digits) <= 13 or (14 <= len(digits) <= 19 and passes_luhn(digits))
+            if fits and not any(a < end and start < b for a, b, _ in spans):
                 out.append((start, end, ""))
     return out
 
@@ -118,7 +124,13 @@ def _read_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), named(certain, span), named(values, seen), *row], names=["doc_id", "spans", "seen", "row"][: 3 + len(row)])
 
 
-def _reliable_patterns(seen: DataFrame, rounds: int, least_seeds: int, confidence: float) -> DataFrame:
+def _surely(share: Column, n: Column, z: float = 1.28) -> Column:
+    """What a share seen in ``n`` values reaches with a certainty of nine in ten (Wilson's lower bound)."""
+    spread = F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))
+    return (share + z * z / (2 * n) - z * spread) / (1 + z * z / n)
+
+
+def _reliable_patterns(seen: DataFrame, rounds: int, confidence: float) -> DataFrame:
     """Patterns whose values are of one kind: pattern, kind."""
     seeds = [F.max((F.coalesce("kind", F.lit("")) == k).cast("double")).alias(k) for k in KINDS]
     edges = settled(seen.select("value", "kind", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").agg(*seeds))
@@ -127,26 +139,28 @@ def _reliable_patterns(seen: DataFrame, rounds: int, least_seeds: int, confidenc
     for _ in range(rounds):
         values = edges if scores is None else edges.join(scores, "value", "left").select(
             "pattern", "value", "known", *(F.when(F.col("known"), F.col(k)).otherwise(F.coalesce(f"new_{k}", F.lit(0.0))).alias(k) for k in KINDS))
-        patterns = settled(values.groupBy("pattern").agg(*(F.avg(k).alias(f"p_{k}") for k in KINDS), *(F.sum((F.col("known") & (F.col(k) == 1)).cast("long")).alias(f"n_{k}") for k in KINDS)))
-        scores = settled(edges.where("not known").select("pattern", "value").join(patterns, "pattern").groupBy("value").agg(*(F.avg(f"p_{k}").alias(f"new_{k}") for k in KINDS)))
-    kinds = F.array(*(F.when((F.col(f"p_{k}") >= confidence) & (F.col(f"n_{k}") >= least_seeds), F.lit(k)) for k in KINDS))
+        shares = values.groupBy("pattern").agg(*(F.avg(k).alias(f"p_{k}") for k in KINDS), F.sum(F.col("known").cast("long")).alias("certain"))
+        patterns = settled(shares.where("certain > 0"))
+        held = edges.where("not known").select("pattern", "value").join(patterns, "pattern").groupBy("value")
+        scores = settled(held.agg(*((F.sum(F.col(f"p_{k}") * F.col("certain")) / F.sum("certain")).alias(f"new_{k}") for k in KINDS)))
+    kinds = F.array(*(F.when(_surely(F.col(f"p_{k}"), F.col("certain")) >= confidence, F.lit(k)) for k in KINDS))
     return settled(patterns.select(F.col("pattern").alias("reliable"), F.explode(F.array_compact(kinds)).alias("found")))
 
 
-def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = (), rounds: int = 3, least_seeds: int = 10, confidence: float = 0.8) -> DataFrame:
+def find_personal_data(docs: DataFrame, carry: tuple[str, ...] = (), rounds: int = 3, confidence: float = 0.7) -> DataFrame:
     """Personal data of every whole text: doc_id, certain and spans.
 
     Both are arrays of (start, end, kind) in code points, the end exclusive, by
     start and then kind.  ``certain`` follows from the formats alone; ``spans``
-    adds values found through patterns that hold at least ``least_seeds``
-    certain values and score ``confidence``.  Null and empty texts have none.
+    adds values found through patterns in which a kind's share of the values is
+    surely at least ``confidence``; four certain values and no other suffice.  Null and empty texts have none.
     ``carry`` names columns of ``docs`` to return in a struct named ``row``.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *([F.struct(*carry).alias("row")] if carry else []))
     schema = _FOUND + (f", row {source.schema['row'].dataType.simpleString()}" if carry else "")
     read = settled(source.mapInArrow(_read_texts, schema).withColumn("row_id", F.monotonically_increasing_id()))
     seen = read.select("row_id", F.explode("seen").alias("s")).select("row_id", "s.*")
-    patterns = _reliable_patterns(seen, rounds, least_seeds, confidence)
+    patterns = _reliable_patterns(seen, rounds, confidence)
     open_ = seen.where("kind is null").select("row_id", "start", "end", F.explode("patterns").alias("reliable")).join(patterns, "reliable")
     more = open_.select("row_id", F.struct("start", "end", F.col("found").alias("kind")).alias("span")).groupBy("row_id").agg(F.collect_set("span").alias("more"))
     place = lambda s: F.struct(s["start"], F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]), s["end"], s["kind"].alias("kind"))

@@ -44,3 +44,27 @@ def test_national_numbers_are_found_where_international_ones_stand(spark):
     rows += [(100, "please call me at 377-555-0271"), (101, "or call me at (377) 555-0271 then"), (102, "see order no 377-555-0271 there")]
     got = {r.doc_id: [(s["start"], s["end"], s["kind"]) for s in r.spans] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[100] == [(18, 30, "phone")] and got[101] == [(15, 28, "phone")] and got[102] == []
+
+
+def test_few_certain_numbers_teach_where_others_stand(spark):
+    rng = random.Random(6)
+    words = "river stone green walked over under morning quiet paper window garden seven lights along never found".split()
+    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    last = lambda: f"{rng.randrange(200, 999)}-555-{rng.randrange(1000, 9999)}"
+    places = ["reach me on", "my mobile is", "please ring", "text me at"]
+    rows, hidden = [], set()
+    for i in range(400):
+        place, kind = rng.choice(places), rng.randrange(8)
+        if kind == 0:
+            text = f"{prose(9)} {place} +1 {last()} {prose(5)}"
+        elif kind == 1 and rng.random() < 0.4:
+            text = f"{prose(9)} {place} {last()} {prose(5)}"
+            hidden.add(i)
+        elif kind in (2, 3):
+            text = f"{prose(9)} {rng.choice(['order no', 'invoice number'])} {last()} {prose(5)}"
+        else:
+            text = f"{prose(8)} {rng.choice([last(), '+1 ' + last(), '10.20.30.40', '4111111111111112'])} {prose(8)}"
+        rows.append((i, text))
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("size(spans) > size(certain)")
+    got = {r.doc_id for r in found.select("doc_id").collect()}
+    assert len(hidden) > 10 and len(got & hidden) >= 0.9 * len(hidden) and len(got - hidden) <= 0.1 * len(got), (len(hidden), len(got & hidden), len(got - hidden))
