@@ -235,7 +235,7 @@ def _deal(known: Vocabulary):
             counts = np.bincount(at, weights=learned[split], minlength=len(asked)).astype(np.uint32)[order]
             asked, bucket = asked[order], bucket[order]
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            out = [(-1, number, name, None, place[at].tobytes(), pack_positions(text[split]), part.column("id").to_pylist(), sums.ravel().tolist())]
+            out = [(-1, TaskContext.get().partitionId() << 32 | number, name, None, place[at].tobytes(), pack_positions(text[split]), part.column("id").to_pylist(), sums.ravel().tolist())]
             out += [(SPLIT, int(bucket[i]), name, int(i), asked[i:j].tobytes(), counts[i:j].tobytes(), None, None) for i, j in zip(cuts, [*cuts[1:], len(bucket)])]
             out += rows(WHOLE, name, _top(before[~split], known.bits[WHOLE]), pairs[~split], text[~split])
             out += rows(COUNTED, name, _top(words[rare], known.bits[COUNTED]), (words[rare] & ~_ONE) | learned[rare], text[rare])

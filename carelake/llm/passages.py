@@ -20,7 +20,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import hash_buckets
 from carelake.llm.text_arrays import (
     flat_text,
     pack_positions,
@@ -33,14 +32,16 @@ from carelake.llm.text_arrays import (
 
 #: Bytes of text that are hashed and merged together.
 SLICE_BYTES = 8 << 20
+#: Bytes of text whose windows share one hash bucket, about.
+BUCKET_BYTES = 16 << 20
 
-_SLICE_ROWS = "bucket int, slice string, hashes binary, positions binary, ids array<long>, digests array<long>, first array<long>"
+_SLICE_ROWS = "bucket long, slice string, hashes binary, positions binary, ids array<long>, digests array<long>, first array<long>"
 _FOUND_ROWS = "slice string, positions binary, ids array<long>, digests array<long>, first array<long>"
 
 
 def _slice_windows(width: int, bits: int):
     """Per slice of text: its distinct window hashes by bucket, and one row that says where its documents lie."""
-    schema = pa.schema([("bucket", pa.int32()), ("slice", pa.string()), ("hashes", pa.binary()), ("positions", pa.binary()),
+    schema = pa.schema([("bucket", pa.int64()), ("slice", pa.string()), ("hashes", pa.binary()), ("positions", pa.binary()),
                         ("ids", pa.list_(pa.int64())), ("digests", pa.list_(pa.int64())), ("first", pa.list_(pa.int64()))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +70,7 @@ def _slice_windows(width: int, bits: int):
             name = f"{TaskContext.get().partitionId()}-{number}"
             rows = [(int(bucket[i]), name, sent[i:j].tobytes(), pack_positions(places[i:j]), None, None, None)
                     for i, j in zip(cuts, [*cuts[1:], len(bucket)])]
-            rows.append((-1 - number, name, None, pack_positions(at[repeated]), ids, digests, first.tolist()))
+            rows.append((-1 - (TaskContext.get().partitionId() << 32 | number), name, None, pack_positions(at[repeated]), ids, digests, first.tolist()))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return run
@@ -143,9 +144,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     words, texts below ``window`` words lose none, and repeated rows count as
     occurrences of each other.
     """
-    buckets = hash_buckets(docs.sparkSession)
     source = docs.select(F.col("doc_id").cast("long").alias("id"), "text").withColumn("digest", F.xxhash64("text"))
-    windows = source.where("text is not null").mapInArrow(_slice_windows(window, buckets.bit_length() - 1), _SLICE_ROWS)
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    windows = source.where("text is not null").mapInArrow(_slice_windows(window, max(1, (size // BUCKET_BYTES).bit_length())), _SLICE_ROWS)
     found = windows.groupBy("bucket").applyInArrow(_repeated_in_bucket, _FOUND_ROWS)
     cuts = (
         found.groupBy("slice").applyInArrow(_intervals(window), "id long, digest long, cuts array<long>")
