@@ -113,7 +113,7 @@ def _read_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = pa.struct([*span, ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
     for part in text_slices(batches, "text", SLICE_BYTES):
         data, offsets = flat_text(part.column("text"))
-        marked = np.diff(np.concatenate([[0], np.cumsum(_MARKS[data])])[offsets]) > 0
+        marked = np.diff(np.searchsorted(np.flatnonzero(_MARKS[data]), offsets)) > 0
         certain, values = [[] for _ in marked], [[] for _ in marked]
         for i in np.flatnonzero(marked).tolist():
             text = part.column("text")[i].as_py()
