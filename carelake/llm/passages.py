@@ -33,7 +33,7 @@ from carelake.llm.text_arrays import (
 #: Bytes of text that are hashed and merged together.
 SLICE_BYTES = 8 << 20
 #: Bytes of text whose windows share one hash bucket, about.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 
 _SLICE_ROWS = "bucket long, slice string, hashes binary, positions binary, ids array<long>, digests array<long>, first array<long>"
 _FOUND_ROWS = "slice string, positions binary, ids array<long>, digests array<long>, first array<long>"
