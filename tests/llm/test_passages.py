@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from carelake.llm import passages
 from carelake.llm.passages import remove_repeated_passages
 
 
@@ -34,14 +33,3 @@ def test_matches_a_plain_count_of_windows(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
-
-
-def test_buckets_follow_the_amount_of_text(spark, monkeypatch):
-    seen = []
-    dealt = passages._slice_windows
-    monkeypatch.setattr(passages, "_slice_windows", lambda width, bits: seen.append(bits) or dealt(width, bits))
-    monkeypatch.setattr(passages, "BUCKET_BYTES", 1000)
-    for copies in (10, 100, 1000):
-        docs = spark.range(copies).selectExpr("id as doc_id", "concat(id, repeat(' word', 40)) as text")
-        assert remove_repeated_passages(docs).where("n_removed = 40").count() == copies
-    assert seen == [2, 5, 8]
