@@ -48,7 +48,8 @@ class _Slice:
         self.document = np.repeat(np.arange(part.num_rows), np.diff(first))
         names, lang = np.unique(np.array(self.langs.to_pylist(), dtype=object), return_inverse=True)
         seeds = np.array([hash_text(name) for name in names], dtype=np.uint64)
-        self.codes = mix(word_hashes(data, starts, ends) + seeds[lang][self.document])
+        # Words count three times, so that "es" in texts of "de" differs from "de" in texts of "es".
+        self.codes = mix(word_hashes(data, starts, ends) * np.uint64(3) + seeds[lang][self.document])
         breaks = np.concatenate([[0], np.cumsum(_BREAK[data])])
         self.joined = np.zeros(len(starts), dtype=bool)
         self.joined[:-1] = (breaks[starts[1:]] == breaks[starts[:-1]]) & (self.document[1:] == self.document[:-1])
@@ -230,7 +231,7 @@ def find_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
     )
     best = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut")).select("lang", "phrase", "cut.*")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:

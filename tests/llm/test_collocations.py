@@ -50,6 +50,13 @@ def test_equals_a_plain_count(spark, monkeypatch, slice_bytes, filter_bits):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 80
 
 
+def test_words_that_are_also_names_of_languages(spark):
+    rows = [("de", "es war de es war"), ("es", "casa de es casa de la")] * 6
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    got = collocations.find_collocations(docs, least=4)
+    assert {tuple(r) for r in got.collect()} == expected(rows, 5, 4, 2000) and dict(got.dtypes)["rank"] == "bigint"
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     counts = spark.createDataFrame([("en", "a b", 3 * 10**12), ("en", "a", 7 * 10**12), ("en", "b", 5 * 10**12)], "lang string, phrase string, n long")
     totals = spark.createDataFrame([("en", 9 * 10**15 + 1)], "lang string, n long")
