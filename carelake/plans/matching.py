@@ -46,7 +46,9 @@ def match_people(new: DataFrame, known: DataFrame) -> DataFrame:
     ``new`` has extract_seq, ``known`` patient_id, both the three fields; a
     null agrees with nothing.  Birth dates nearly agree with day and month
     swapped.  Every way to agree is one equality join, so no group of people
-    who share a name is compared pair by pair.
+    who share a name is compared pair by pair.  Both sides are sorted and
+    merged: they grow with the population, and the shortened names take far
+    more room than Spark expects when it decides to broadcast a table.
 
     A pair's probability is learned from the tables: chance alone would let
     so many pairs agree in the same fields, given how frequent each value is,
@@ -55,7 +57,7 @@ def match_people(new: DataFrame, known: DataFrame) -> DataFrame:
     """
     shared_work_dir(new.sparkSession)
     new = new.select("extract_seq", *FIELDS).distinct()
-    theirs = known.select("patient_id", *[F.col(c).alias(f"_{c}") for c in FIELDS])
+    theirs = known.select("patient_id", *[F.col(c).alias(f"_{c}") for c in FIELDS]).hint("merge")
     first, last, born = FIELDS
     same = {c: F.col(c) == F.col(f"_{c}") for c in FIELDS}
     swapped = F.try_to_date(F.date_format(born, "yyyy-dd-MM"), "yyyy-MM-dd")
@@ -64,9 +66,9 @@ def match_people(new: DataFrame, known: DataFrame) -> DataFrame:
     found = found.union(new.withColumn("_swapped", swapped).filter(F.col("_swapped") != F.col(born)).join(
         theirs, same[first] & same[last] & (F.col("_swapped") == F.col(f"_{born}"))).select(pair(born)))
     for near, equal in ((first, last), (last, first)):
-        present = theirs.join(new.select(equal, born).distinct(), same[equal] & same[born], "left_semi")
+        present = theirs.join(new.select(equal, born).distinct().hint("merge"), same[equal] & same[born], "left_semi")
         spelled = present.withColumn("_part", F.explode(_shortened(f"_{near}")))
-        met = new.withColumn("part", F.explode(_shortened(near))).join(spelled, same[equal] & same[born] & (F.col("part") == F.col("_part")))
+        met = new.withColumn("part", F.explode(_shortened(near))).join(spelled.hint("merge"), same[equal] & same[born] & (F.col("part") == F.col("_part")))
         found = found.union(met.filter(_one_slip(near, f"_{near}")).select(pair(near)).distinct())
     found = found.checkpoint()
 
@@ -74,7 +76,7 @@ def match_people(new: DataFrame, known: DataFrame) -> DataFrame:
         """Share of all pairs of a new and a known person that agree in ``field``."""
         ours = new.groupBy(field).agg(F.count(F.lit(1)).alias("n"))
         other = theirs.groupBy(f"_{field}").agg(F.count(F.lit(1)).alias("m"))
-        return ours.join(other, same[field]).agg(F.coalesce(F.sum(F.col("n").cast("double") * F.col("m")), F.lit(0.0))).first()[0] / pairs
+        return ours.join(other.hint("merge"), same[field]).agg(F.coalesce(F.sum(F.col("n").cast("double") * F.col("m")), F.lit(0.0))).first()[0] / pairs
 
     pairs = max(1.0, float(new.count()) * known.count())
     shares = {field: by_chance(field) for field in FIELDS}

@@ -63,6 +63,18 @@ def test_close_people_are_matched(spark):
     assert all(0.5 <= r.match_probability <= 1 for r in got)
 
 
+def test_people_are_matched_without_broadcasts(spark):
+    # Made-up people for the test.  No table may be broadcast, as the driver would have to hold it.
+    fields = "first_name string, last_name string, date_of_birth date"
+    new = spark.createDataFrame([(1, "jose", "garca", D(1980, 3, 4))], "extract_seq long, " + fields)
+    known = spark.createDataFrame([(10, "jose", "garcia", D(1980, 3, 4))], "patient_id long, " + fields)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert [tuple(r)[:2] for r in match_people(new, known).collect()] == [(1, 10)]
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_extract_patients_are_matched(spark):
     folder = data_dir("odd")
     lines = {(r.extract_seq, _plain(r.first_name), _plain(r.last_name), r.date_of_birth)
