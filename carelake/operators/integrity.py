@@ -126,25 +126,21 @@ def check_unique_keys(wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def missing_parents(child: DataFrame, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Distinct non-null foreign-key values of ``child`` with no parent row.
+def check_foreign_keys(wh: Warehouse) -> DataFrame:
+    """Child rows whose non-null foreign key has no parent, over the eight declared relationships.
 
-    The child's keys are reduced to distinct values first (partial
-    aggregation absorbs a key shared by millions of rows), so the anti-join
-    compares key sets, not rows.
+    Each relationship is one anti-join of the child's row ids and foreign keys
+    with the parent's keys.  Where the parents grow with the data, both sides
+    are dealt by key and a task holds its share of the parents' keys only;
+    child rows, which are many more, pass by without being sorted.
     """
-    keys = child.filter(F.col(fk).isNotNull()).select(F.col(fk).alias("_k")).distinct()
-    parents = parent.select(F.col(parent_key).alias("_k"))
-    return keys.join(parents, "_k", "left_anti")
-
-
-def check_foreign_keys(wh: Warehouse) -> DataFrame:
-    """Child rows whose non-null foreign key has no parent, over the eight declared relationships."""
     parts = []
     for child_table, fk, parent_table in FOREIGN_KEYS:
         child = wh.table(child_table)
-        missing = missing_parents(child, fk, wh.table(parent_table), PRIMARY_KEYS[parent_table])
-        orphans = child.join(missing.withColumnRenamed("_k", fk), fk, "left_semi")
+        parents = wh.table(parent_table).select(F.col(PRIMARY_KEYS[parent_table]).alias("_parent"))
+        if parent_table in ("patients", "admissions"):
+            parents = parents.hint("shuffle_hash")
+        orphans = child.filter(F.col(fk).isNotNull()).join(parents, F.col(fk) == F.col("_parent"), "left_anti")
         parts.append(orphans.select(
             F.lit(child_table).alias("child_table"),
             F.col(PRIMARY_KEYS[child_table]).cast("long").alias("child_id"),

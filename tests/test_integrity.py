@@ -102,6 +102,15 @@ def test_delete_cascade_and_truncate(spark, scratch):
     assert rows["admissions"] == 0 and rows["lab_results"] == 0 and rows["departments"] == 1 and rows["etl_run_log"] == 1
 
 
+def test_foreign_keys_hold_only_parent_keys(spark, scratch):
+    found = integrity.check_foreign_keys(write_tables(spark, scratch, admissions=[_stay(1), _stay(2, patient=None)]))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # Patients and stays as parents: their keys are dealt to tasks, and child rows are never sorted.
+    assert plan.count("ShuffledHashJoin") == 4 and "SortMergeJoin" not in plan
+    assert sorted((r.fk_column, r.missing_value) for r in found.collect()) == [
+        ("department_id", 1), ("department_id", 1), ("doctor_id", 10), ("doctor_id", 10), ("patient_id", 1)]
+
+
 def test_row_constraints_cover_all_tables(spark, scratch):
     wh = write_tables(
         spark, scratch,
