@@ -11,11 +11,13 @@ from carelake.functions.exprs import integral_div, length_of_stay
 from carelake.warehouse import Warehouse, as_warehouse, scratch_path
 
 OLDEST = 90
+#: 128 bits of a hash: short to store, and no two of billions are alike.
+ID_DIGITS = 32
 
 
 def _without_rare(rows: DataFrame, code: str, hidden: list[str], least: int) -> DataFrame:
     """Null the ``hidden`` columns of rows whose ``code`` fewer than ``least`` patients have."""
-    frequent = rows.select(F.col(code).alias("_code"), "research_id").distinct().groupBy("_code").agg(F.count(F.lit(1)).alias("n")).filter(
+    frequent = rows.select(F.col(code).alias("_code"), "patient_id").distinct().groupBy("_code").agg(F.count(F.lit(1)).alias("n")).filter(
         F.col("n") >= least).select("_code")
     joined = rows.join(frequent, F.col(code) == F.col("_code"), "left")
     return joined.withColumns({c: F.when(F.col("_code").isNotNull(), F.col(c)) for c in hidden}).drop("_code")
@@ -40,30 +42,32 @@ def release_research_data(
     wh = as_warehouse(spark, warehouse)
     out = (target or scratch_path(spark, "research")).rstrip("/")
     secret = secrets.token_hex(32)
-    made = lambda kind, key: F.sha2(F.concat_ws(":", F.lit(secret), F.lit(kind), key), 256)
+    made = lambda kind, key: F.substring(F.sha2(F.concat_ws(":", F.lit(secret), F.lit(kind), key), 256), 1, ID_DIGITS)
+    ids = [made("patient", "patient_id").alias("research_id"), made("stay", "admission_id").alias("research_stay_id")]
     first = wh.admissions.groupBy("patient_id").agg(F.min("admission_date").alias("first_day"))
     people = wh.patients.select("patient_id", "date_of_birth", "gender").join(first, "patient_id")
+    keys = ["patient_id", "admission_id"]
     since = lambda day: F.datediff(day, "first_day")
-    stays = wh.admissions.join(people, "patient_id").withColumns({
-        "research_id": made("patient", "patient_id"), "research_stay_id": made("stay", "admission_id")})
-    links = stays.select("admission_id", "research_id", "research_stay_id", "first_day")
+    stays = wh.admissions.join(people, "patient_id")
+    links = stays.select("admission_id", "patient_id", "first_day")
     stays = _without_rare(stays, "primary_diagnosis_code", ["primary_diagnosis_code"], min_patients).select(
-        "research_id", "research_stay_id", "gender",
+        *keys, "gender",
         F.when(F.col("date_of_birth") <= F.col("admission_date"), F.least(_completed_years("date_of_birth", "admission_date"), F.lit(OLDEST))).alias("age"),
         since("admission_date").alias("days_since_first"), length_of_stay().alias("length_of_stay"), "department_id",
         "admission_type", "discharge_disposition", "primary_diagnosis_code", "readmission_flag")
-    ids = ["research_id", "research_stay_id"]
     diagnoses = _without_rare(wh.diagnoses.join(links, "admission_id"), "icd10_code", ["icd10_code", "icd10_description"], min_patients)
     tables = {
         "stays": stays,
-        "diagnoses": diagnoses.select(*ids, "icd10_code", "icd10_description", "diagnosis_type", since("diagnosis_date").alias("diagnosis_day"), "severity"),
+        "diagnoses": diagnoses.select(*keys, "icd10_code", "icd10_description", "diagnosis_type", since("diagnosis_date").alias("diagnosis_day"), "severity"),
         "medications": wh.medications.join(links, "admission_id").select(
-            *ids, "medication_name", "dosage", "frequency", since("start_date").alias("start_day"), since("end_date").alias("end_day")),
+            *keys, "medication_name", "dosage", "frequency", since("start_date").alias("start_day"), since("end_date").alias("end_day")),
         "lab_results": wh.lab_results.join(links, "admission_id").select(
-            *ids, "test_name", since("test_date").alias("test_day"), "result_value", "result_unit", "reference_min", "reference_max", "is_abnormal"),
+            *keys, "test_name", since("test_date").alias("test_day"), "result_value", "result_unit", "reference_min", "reference_max", "is_abnormal"),
     }
     for name, rows in tables.items():
-        # Rows are dealt and sorted by a hash of the made-up ids, so that their order tells nothing either.
-        order = F.xxhash64(*rows.columns)
-        rows.repartition(order).sortWithinPartitions(order).write.mode("errorifexists").parquet(f"{out}/{name}")
+        # Rows are dealt and sorted by a hash of what is released, so that their order tells nothing either.
+        # They travel with the short stored ids; the made-up ones take their place when a row is written.
+        released = [*ids, *rows.columns[len(keys):]]
+        dealt = rows.withColumn("_order", F.xxhash64(*released)).repartition("_order").sortWithinPartitions("_order")
+        dealt.select(released).write.mode("errorifexists").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/stays")

@@ -77,6 +77,8 @@ def test_research_copy_names_nobody(spark, scratch):
     assert sorted(map(str, (tuple(r)[2:] for r in stays))) == sorted(str(row(r)) for r in source)
     assert len({r.research_stay_id for r in stays}) == len({r.admission_id for r in source})
     assert len({r.research_id for r in stays}) == len({r.patient_id for r in source})
+    # 32 digits: 128 random-looking bits, which hardly compress, on every row of every table.
+    assert {len(i) for r in stays for i in (r.research_id, r.research_stay_id)} == {32}
     known = {r.research_stay_id: r.research_id for r in stays}
     for name in ("diagnoses", "medications", "lab_results"):
         copy = spark.read.parquet(f"{scratch}/{name}")
