@@ -11,10 +11,42 @@ from carelake.warehouse import LOADED_TABLES, conform, file_sizes, new_version_p
 #: A file of this size is large enough to be left alone.
 FULL_FILE = 128 << 20
 
+#: A task sorts this share of a full file at once, as rows take some twenty times their room in a file.
+PIECES = 4
+
 # Rows of a merged table are dealt to files and sorted by these columns, so that date filters skip files.
 CLUSTER_BY = {"admissions": ["admission_date", "admission_id"], "lab_results": ["test_date", "lab_result_id"]}
 
 
+def _piece_sizes(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """Number and bytes of every part that Spark's tasks wrote to ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted((int(f.getPath().getName().split("-")[1]), f.getLen()) for f in found if f.getPath().getName().startswith("part-"))
+
+
+def _merged(spark: SparkSession, rows: DataFrame, order: list[str], size: int, pieces: str) -> DataFrame:
+    """``rows`` in one partition for each file to write, each with a range of ``order``.
+
+    Large tables are first sorted into many ``pieces``.  Their sizes tell how
+    many full files they fill, and neighbouring pieces are then joined without
+    sorting again; as this saves some room, each file gets twice a full one's.
+    """
+    count = 1 + PIECES * size // FULL_FILE
+    if count == 1:
+        return rows.repartition(1).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    ranged.withColumn("_piece", F.spark_partition_id()).write.mode("errorifexists").parquet(pieces)
+    places, place, filled = [0] * count, 0, 0
+    for piece, length in _piece_sizes(spark, pieces):
+        if filled >= 2 * FULL_FILE:
+            place, filled = place + 1, 0
+        places[piece] = place
+        filled += length
+    number = F.get(F.array(*map(F.lit, places)), F.col("_piece"))
+    return spark.read.parquet(pieces).repartitionById(place + 1, number).drop("_piece")
+
+
 def compact_loads(spark: SparkSession, target: str, tables: list[str] | None = None) -> DataFrame:
     """Merge small files of the runs published below ``target``: table_name, row_count, files_before, files_after.
 
@@ -36,14 +68,11 @@ def compact_loads(spark: SparkSession, target: str, tables: list[str] | None = N
         total = sum(map(sum, small.values()))
         if sum(map(len, small.values())) <= 1 + total // FULL_FILE:
             continue
-        # Merged files compress better; four times the size keeps them full.
-        files = 1 + total // (4 * FULL_FILE)
         order = CLUSTER_BY.get(table, [PRIMARY_KEYS[table]])
         rows = conform(spark.read.parquet(*[f"{run_folder(target, part)}/{table}" for part in small]), table)
-        dealt = rows.repartitionByRange(files, *order) if files > 1 else rows.repartition(1)
         written = Observation(f"compact_{table}")
-        merged = dealt.sortWithinPartitions(*order).observe(written, F.count(F.lit(1)).alias("n"))
-        merged.write.mode("errorifexists").parquet(f"{run}/{table}")
+        merged = _merged(spark, rows, order, total, f"{run}/sorted-{table}")
+        merged.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{run}/{table}")
         if written.get["n"] != rows.count():
             raise RuntimeError(f"merging {table} changed its number of rows")
         replaces[table] = list(small)

@@ -40,6 +40,19 @@ def test_merges_into_few_files(spark, scratch, monkeypatch):
     assert published_parts(spark, scratch) == parts and [r.files_after for r in again] == [r.files_after for r in got.values()]
 
 
+def test_tasks_sort_pieces_of_a_file(spark, scratch, monkeypatch):
+    rows = as_warehouse(spark, data_dir("odd")).lab_results
+    _load(spark, scratch, "load-0", rows.repartition(30), "lab_results")
+    monkeypatch.setattr(compaction, "FULL_FILE", 1_000_000)
+    monkeypatch.setattr(compaction, "PIECES", 20)
+    got = {r.table_name: r for r in compact_loads(spark, scratch).collect()}["lab_results"]
+    assert (got.row_count, got.files_after) == (rows.count(), 1)
+    assert _rows(with_loaded_parts(Warehouse(spark), scratch).lab_results) == _rows(rows)
+    (run,) = published_parts(spark, scratch)["lab_results"]
+    pieces = spark.read.parquet(f"{run_folder(scratch, run)}/sorted-lab_results")
+    assert len(pieces.inputFiles()) > 5
+
+
 def test_loads_and_merges_that_run_meanwhile(spark, scratch, monkeypatch):
     rows = as_warehouse(spark, data_dir("odd")).patients.limit(40).cache()
     for k in range(3):
