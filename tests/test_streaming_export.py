@@ -114,3 +114,10 @@ def test_lab_stream_adds_what_a_batch_load_adds(spark, scratch, pieces, summariz
     assert rows(streamed.select(batch.columns)) == rows(batch)
     ids = [r.lab_result_id for r in streamed.collect()]
     assert sorted(ids) == list(range(top + 1, top + 1 + len(ids)))
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_exports_are_compressed(spark, scratch, fmt):
+    export_table(spark.range(1000), f"{scratch}/numbers", fmt)
+    files = spark.read.text(f"{scratch}/numbers").inputFiles()
+    assert files and all(name.endswith(f".{fmt}.gz") for name in files)
