@@ -219,16 +219,20 @@ def number_new_copies(incoming: DataFrame, held: DataFrame, prior: DataFrame | N
     return repeat_rows(ranged, "_first", "_last", "_k").select(*LAB_CONTENT, "extract_seq", "is_abnormal", "_k")
 
 
-def held_copies(incoming: DataFrame, lab_results: DataFrame) -> DataFrame:
-    """How many rows ``lab_results`` holds of each content, for stays and days that ``incoming`` touches.
+def on_touched_days(rows: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``rows`` of every stay and day (``admission_id`` and ``test_date``) that ``incoming`` touches.
 
     The incoming dates bound the scan, so row groups outside them are skipped.
     """
     days = incoming.agg(F.min("test_date").alias("first"), F.max("test_date").alias("last")).first()
     touched = incoming.select("admission_id", "test_date").distinct()
-    near = lab_results.filter(F.col("test_date").between(F.lit(days["first"]), F.lit(days["last"])))
-    return near.join(touched, ["admission_id", "test_date"], "left_semi").groupBy(*LAB_CONTENT).agg(
-        F.count(F.lit(1)).alias("_held"))
+    near = rows.filter(F.col("test_date").between(F.lit(days["first"]), F.lit(days["last"])))
+    return near.join(touched, ["admission_id", "test_date"], "left_semi")
+
+
+def held_copies(incoming: DataFrame, lab_results: DataFrame) -> DataFrame:
+    """How many rows ``lab_results`` holds of each content, for stays and days that ``incoming`` touches."""
+    return on_touched_days(lab_results, incoming).groupBy(*LAB_CONTENT).agg(F.count(F.lit(1)).alias("_held"))
 
 
 def new_lab_results(resolved: DataFrame, lab_results: DataFrame, run_time: dt.datetime) -> DataFrame:

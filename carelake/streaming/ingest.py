@@ -126,16 +126,16 @@ def ingest_labs(
     folder identifies the stream.
 
     Also written below ``output``: ``lines`` (cleaned lines, one per
-    delivery), ``quarantine`` (rejected or
-    unlinked lines), ``seen`` (per-content counts of linked lines, used to
-    number re-delivered results across batches), ``keys`` (the largest key
-    handed out after each batch) and ``held`` (per-content counts of the
-    table before the stream, computed once when the stream starts).
-
-    Each batch only touches rows that share content with the batch: the
-    held and seen counts are semi-joined on the batch's contents, and the
-    next key comes from the newest batch's one-row ``keys`` part (keys only
-    grow), so a batch's work does not grow with the size of ``lab_results``.
+    delivery), ``resolved`` (accepted lines with their stay, if found),
+    ``quarantine`` (rejected or unlinked lines), ``seen`` (per-content counts
+    of linked lines, used to number re-delivered results across batches) and
+    ``keys`` (the largest key handed out after each batch).
+
+    Each batch is linked once and counts copies only for the stays and days
+    that it touches.  For that it reads the rows of ``lab_results`` between
+    its first and last test date, so starting or resuming a stream does not
+    count the whole table.  The next key comes from the newest batch's
+    one-row ``keys`` part (keys only grow).
     Every ``summarize_every`` batches the seen counts so far are summed into
     ``seen_total``, so a batch reads one summed table and fewer than
     ``summarize_every`` batch parts, not every earlier part.
@@ -145,10 +145,6 @@ def ingest_labs(
     now = run_time or dt.datetime.now().replace(microsecond=0)
     stream_id = f"labs-{zlib.crc32(checkpoint.rstrip('/').encode()):08x}"
     base_labs = wh.lab_results
-    held_path = new_version_path(f"{out}/held", "h")
-    base_labs.groupBy(*loading.LAB_CONTENT).agg(F.count(F.lit(1)).alias("_held")).write.mode(
-        "errorifexists").parquet(held_path)
-    held_all = spark.read.parquet(held_path)
     base_max = base_labs.agg(F.coalesce(F.max("lab_result_id"), F.lit(0)).alias("m")).first()["m"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -158,14 +154,16 @@ def ingest_labs(
         lines_path = _batch_dir(f"{out}/lines", batch_id)
         clean_lab_results(normalize_columns(batch)).write.mode("errorifexists").parquet(lines_path)
         lines = spark.read.parquet(lines_path)
-        resolved = loading.resolve_labs(lines, wh.admissions)
+        resolved_path = _batch_dir(f"{out}/resolved", batch_id)
+        loading.resolve_labs(lines, wh.admissions).write.mode("errorifexists").parquet(resolved_path)
+        resolved = spark.read.parquet(resolved_path)
         incoming = loading.lab_rows(resolved)
-        contents = incoming.select(*loading.LAB_CONTENT).distinct()
-        held = _matching(held_all, contents)
+        held = loading.held_copies(incoming, base_labs)
         seen = _seen_before(spark, out, batch_id, summarize_every)
         prior = None
         if seen is not None:
-            prior = _matching(seen, contents).groupBy(*loading.LAB_CONTENT).agg(F.sum("n").alias("_prior"))
+            prior = loading.on_touched_days(seen, incoming).groupBy(*loading.LAB_CONTENT).agg(
+                F.sum("n").alias("_prior"))
         keys = _committed_batches(spark, f"{out}/keys", before=batch_id)
         start = base_max
         if keys:
@@ -228,12 +226,6 @@ def _seen_before(spark: SparkSession, out: str, batch_id: int, summarize_every:
     return seen
 
 
-def _matching(counts: DataFrame, contents: DataFrame) -> DataFrame:
-    """Rows of ``counts`` whose content equals one of ``contents`` (nulls equal)."""
-    cond = [counts[c].eqNullSafe(contents[c]) for c in loading.LAB_CONTENT]
-    return counts.join(contents, cond, "left_semi")
-
-
 # ---------------------------------------------------------------- stays
 
 

@@ -7,6 +7,7 @@ import os
 import shutil
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,26 @@ def test_lab_stream_adds_what_a_batch_load_adds(spark, scratch, pieces, summariz
     assert sorted(ids) == list(range(top + 1, top + 1 + len(ids)))
 
 
+def test_lab_stream_writes_by_its_lines_not_by_the_table(spark, scratch):
+    # Made up for the test: one stay with the same result on each of 500 days, and three delivered lines.
+    spark.createDataFrame([(1, "A1")], "admission_id long, source_admission_id string").write.parquet(
+        f"{scratch}/wh/admissions.parquet")
+    spark.range(500).selectExpr(
+        "id + 1 as lab_result_id", "1L as admission_id", "'Sodium' as test_name",
+        "date_add(date'2024-01-01', cast(id as int)) as test_date", "cast(140 as decimal(10,3)) as result_value",
+    ).write.parquet(f"{scratch}/wh/lab_results.parquet")
+    for deliveries in ([(1, "2024-01-05")], [(2, "2024-01-05"), (3, "2024-01-06")]):
+        lines = spark.createDataFrame(deliveries, "extract_seq long, test_date string").selectExpr(
+            "*", "'A1' as admission_id", "'Sodium' as test_name", "'140' as result_value")
+        lines.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        ingest_labs(spark, f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/out", f"{scratch}/ckpt")
+    added = spark.read.parquet(*[f"{run}/lab_results" for run in published_runs(spark, f"{scratch}/out")])
+    # Only the second copy of 5 January is new; the table holds the others.
+    assert [(r.lab_result_id, str(r.test_date)) for r in added.collect()] == [(501, "2024-01-05")]
+    written = glob.glob(f"{scratch}/out/**/*.parquet", recursive=True)
+    assert sum(pq.read_metadata(path).num_rows for path in written if os.path.isfile(path)) < 50
+
+
 @pytest.mark.parametrize("fmt", ["csv", "json"])
 def test_exports_are_compressed(spark, scratch, fmt):
     export_table(spark.range(1000), f"{scratch}/numbers", fmt)
